@@ -68,3 +68,25 @@ def location_label(lat: Column, lon: Column) -> Column:
 def usable(value: Column) -> Column:
     """True when a double is neither null nor NaN."""
     return value.isNotNull() & ~F.isnan(value)
+
+
+_UNIT_SECONDS = {
+    "microsecond": 1e-6,
+    "millisecond": 1e-3,
+    "second": 1.0,
+    "minute": 60.0,
+    "hour": 3600.0,
+    "day": 86400.0,
+    "week": 604800.0,
+}
+
+
+def interval_seconds(interval: str) -> float:
+    """Length in seconds of an interval written like '2 minutes' or '1 hour'."""
+    amount, _, unit = interval.strip().partition(" ")
+    unit = unit.strip().lower()
+    if unit.endswith("s"):
+        unit = unit[:-1]
+    if unit not in _UNIT_SECONDS:
+        raise ValueError(f"unsupported interval {interval!r}")
+    return float(amount) * _UNIT_SECONDS[unit]
