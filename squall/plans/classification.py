@@ -72,3 +72,25 @@ def city_alert_summary(spark: SparkSession, data_dir: str, radius: float = DEFAU
         F.count_if(F.col("risk_level") == "MEDIUM").alias("medium"),
         F.round(F.avg("confidence"), 2).alias("mean_confidence"),
     )
+
+
+def _model_loader(spark: SparkSession, data_dir: str, load_model):
+    from squall.operators.inference import LexiconModelLoader
+
+    return load_model or LexiconModelLoader(lexicon(spark, data_dir))
+
+
+def model_analyze_batch(spark: SparkSession, data_dir: str, load_model=None, batch_size: int = 32,
+                        max_chars: int | None = 2000) -> DataFrame:
+    """Classify batch requests with a model run on the executors, 32 texts per call.
+
+    Pass `load_model` (e.g. `OnnxZeroShotLoader(...)`) to use a pretrained
+    multilingual zero-shot model; without one, the folder's label-cue lexicon
+    stands in as the model so the batched path can run.
+    """
+    from squall.operators.inference import analyze_batch_with_model
+    from squall.schemas import LABELS
+
+    use_utc(spark)
+    requests = read_table(spark, data_dir, "analyze_requests")
+    return analyze_batch_with_model(requests, _model_loader(spark, data_dir, load_model), LABELS, batch_size, max_chars)
