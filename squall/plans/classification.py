@@ -81,7 +81,7 @@ def _model_loader(spark: SparkSession, data_dir: str, load_model):
 
 
 def model_analyze_batch(spark: SparkSession, data_dir: str, load_model=None, batch_size: int = 32,
-                        max_chars: int | None = 2000) -> DataFrame:
+                        max_chars: int | None = None) -> DataFrame:
     """Classify batch requests with a model run on the executors, 32 texts per call.
 
     Pass `load_model` (e.g. `OnnxZeroShotLoader(...)`) to use a pretrained

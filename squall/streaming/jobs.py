@@ -107,7 +107,7 @@ def start_enrich(
 
 
 def model_enriched_records(
-    alerts: DataFrame, load_model, labels=LABELS, batch_size: int = 32, max_chars: int | None = 2000
+    alerts: DataFrame, load_model, labels=LABELS, batch_size: int = 32, max_chars: int | None = None
 ) -> DataFrame:
     """Alert messages -> enriched records scored by a model on the executors."""
     parsed = filter_alerts(parse_alerts(alerts))
