@@ -18,123 +18,106 @@ from squall import schemas
 from squall.functions.columns import event_time_from_text, pseudonym
 
 _UNREADABLE = "_unreadable"
-_DOC = "_doc"
 
 # Spark reads NaN and Infinity as numbers; the strict object check below does
 # not, so they are swapped for a plain number before that check runs.
 _NON_NUMERIC_TOKEN = r"\b(NaN|Infinity)\b"
 
+READING_KEYS = ("sensor_id", "timestamp", "location", "temperature", "humidity", "wind_speed", "alert")
+ALERT_KEYS = ("sensor_id_hash", "timestamp", "location", "temperature", "humidity", "wind_speed", "alert")
+ENRICHED_KEYS = ALERT_KEYS + ("predicted_event", "risk_level", "confidence")
+
 
 def payload_text(value: Column) -> Column:
     """The payload as a string column (binary Kafka values are cast)."""
     return value.cast("string")
 
 
-def with_document(df: DataFrame, schema: T.StructType, value: str = "value") -> DataFrame:
-    """Add `_doc` (the parsed object, fields nulled when unreadable) and `is_corrupt`.
+def _sub_schema(schema: T.StructType, keys) -> T.StructType:
+    wanted = set(keys) if keys is not None else None
+    return T.StructType([f for f in schema.fields if wanted is None or f.name in wanted])
+
+
+def parse_document(
+    df: DataFrame, schema: T.StructType, value: str = "value", keys=None
+) -> DataFrame:
+    """Add one column per declared key (null when unreadable) and `is_corrupt`.
 
-    One JSON parse per row.  Spark flags both malformed text and mere
-    wrong-typed values in its corrupt-record column; only the rows it flags are
-    parsed a second time, by a strict object check, to tell the two apart.
-    Catalyst prunes the parsed schema to the fields a query actually uses.
+    Only `keys` (default: all of `schema`) are decoded, so long texts a query
+    does not need are never materialized.  The parse runs once per row: it
+    sits behind a generator, which keeps the optimizer from copying it into
+    filters on the parsed fields.  Spark flags both malformed text and mere
+    wrong-typed values in its corrupt-record column; only the rows it flags
+    are checked a second time, by a strict object test, to tell them apart.
     """
-    text = payload_text(F.col(value)) if dict(df.dtypes)[value] == "binary" else F.col(value)
-    parse_schema = T.StructType(schema.fields + [T.StructField(_UNREADABLE, T.StringType())])
+    fields = _sub_schema(schema, keys)
+    raw = F.col(value)
+    text = payload_text(raw) if dict(df.dtypes)[value] == "binary" else raw
+    parse_schema = T.StructType(fields.fields + [T.StructField(_UNREADABLE, T.StringType())])
     doc = F.from_json(
-        text,
+        F.col("_text"),
         parse_schema,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE, "allowNonNumericNumbers": "true"},
     )
-    staged = df.withColumn("_text", text).withColumn(_DOC, doc)
+    staged = df.withColumn("_text", text).select("*", F.inline_outer(F.array(doc)))
     is_object = F.json_object_keys(F.regexp_replace(F.col("_text"), _NON_NUMERIC_TOKEN, "0")).isNotNull()
     readable = (
         F.col("_text").isNotNull()
         & (F.length(F.col("_text")) > 0)
         & F.is_valid_utf8(F.col("_text"))
-        & F.col(_DOC).isNotNull()
-        & F.when(F.col(f"{_DOC}.{_UNREADABLE}").isNull(), F.lit(True)).otherwise(is_object)
-    )
-    fields = [F.when(readable, F.col(f"{_DOC}.{f.name}")).alias(f.name) for f in schema.fields]
-    return (
-        staged.withColumn("is_corrupt", ~F.coalesce(readable, F.lit(False)))
-        .withColumn(_DOC, F.struct(*fields))
-        .drop("_text")
+        & F.when(F.col(_UNREADABLE).isNull(), F.lit(True)).otherwise(is_object)
     )
+    flagged = staged.withColumn("_readable", F.coalesce(readable, F.lit(False)))
+    cleaned = [F.when(F.col("_readable"), F.col(f.name)).alias(f.name) for f in fields.fields]
+    base = [c for c in df.columns if c not in fields.fieldNames()]
+    return flagged.select(*base, *cleaned, (~F.col("_readable")).alias("is_corrupt"))
+
+
+def _flat(parsed: DataFrame, keys, time_from: str | None = "timestamp") -> list:
+    """Output columns of a parsed document: location flattened, event_time added."""
+    cols = []
+    for k in keys:
+        if k == "location":
+            cols += [F.col("location.lat").alias("lat"), F.col("location.lon").alias("lon")]
+        else:
+            cols.append(F.col(k))
+        if k == "timestamp" and time_from:
+            cols.append(event_time_from_text(F.col("timestamp")).alias("event_time"))
+    return cols
+
+
+def _parse(messages: DataFrame, schema: T.StructType, all_keys, keys, value: str) -> DataFrame:
+    chosen = [k for k in all_keys if keys is None or k in keys]
+    keep = [c for c in messages.columns if c != value]
+    parsed = parse_document(messages, schema, value, chosen)
+    return parsed.select(*keep, *_flat(parsed, chosen), "is_corrupt")
 
 
-def parse_readings(messages: DataFrame, value: str = "value") -> DataFrame:
+def parse_readings(messages: DataFrame, value: str = "value", keys=None) -> DataFrame:
     """Raw reading messages -> typed readings with event time and corruption flag.
 
-    Keeps every message, one row each, with the message's own columns first.
-    Output fields: sensor_id, timestamp, event_time, lat, lon, temperature,
-    humidity, wind_speed, alert, is_corrupt.
+    Keeps every message, one row each, with the message's own columns first,
+    then the decoded keys (all by default: sensor_id, timestamp, event_time,
+    lat, lon, temperature, humidity, wind_speed, alert) and is_corrupt.
     """
-    keep = [c for c in messages.columns if c != value]
-    parsed = with_document(messages, schemas.READING, value)
-    d = F.col(_DOC)
-    return parsed.select(
-        *keep,
-        d["sensor_id"].alias("sensor_id"),
-        d["timestamp"].alias("timestamp"),
-        event_time_from_text(d["timestamp"]).alias("event_time"),
-        d["location"]["lat"].alias("lat"),
-        d["location"]["lon"].alias("lon"),
-        d["temperature"].alias("temperature"),
-        d["humidity"].alias("humidity"),
-        d["wind_speed"].alias("wind_speed"),
-        d["alert"].alias("alert"),
-        "is_corrupt",
-    )
+    return _parse(messages, schemas.READING, READING_KEYS, keys, value)
 
 
-def parse_alerts(messages: DataFrame, value: str = "value") -> DataFrame:
+def parse_alerts(messages: DataFrame, value: str = "value", keys=None) -> DataFrame:
     """Alert messages -> alert records with event time parsed from `timestamp`.
 
     A payload's own `event_time` key is ignored: it is recomputed from the
     timestamp text so that every stage agrees on one parsing rule.
     """
-    keep = [c for c in messages.columns if c != value]
-    parsed = with_document(messages, schemas.ALERT, value)
-    d = F.col(_DOC)
-    return parsed.select(
-        *keep,
-        d["sensor_id_hash"].alias("sensor_id_hash"),
-        d["timestamp"].alias("timestamp"),
-        event_time_from_text(d["timestamp"]).alias("event_time"),
-        d["location"]["lat"].alias("lat"),
-        d["location"]["lon"].alias("lon"),
-        d["temperature"].alias("temperature"),
-        d["humidity"].alias("humidity"),
-        d["wind_speed"].alias("wind_speed"),
-        d["alert"].alias("alert"),
-        "is_corrupt",
-    )
+    return _parse(messages, schemas.ALERT, ALERT_KEYS, keys, value)
 
 
-def parse_enriched(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Classifier output messages -> flat prediction rows (plus message columns).
+def parse_enriched(messages: DataFrame, value: str = "value", keys=None) -> DataFrame:
+    """Classifier output messages -> flat prediction fields (plus message columns).
 
     Values are stored as sent: labels and levels are not checked here.
     """
-    keep = [c for c in messages.columns if c != value]
-    parsed = with_document(messages, schemas.ENRICHED, value)
-    d = F.col(_DOC)
-    return parsed.select(
-        *keep,
-        d["sensor_id_hash"].alias("sensor_id_hash"),
-        event_time_from_text(d["timestamp"]).alias("event_time"),
-        d["temperature"].alias("temperature"),
-        d["humidity"].alias("humidity"),
-        d["wind_speed"].alias("wind_speed"),
-        d["alert"].alias("alert"),
-        d["predicted_event"].alias("predicted_event"),
-        d["risk_level"].alias("risk_level"),
-        d["confidence"].alias("confidence"),
-        d["location"]["lat"].alias("lat"),
-        d["location"]["lon"].alias("lon"),
-        d["timestamp"].alias("timestamp"),
-        "is_corrupt",
-    )
+    return _parse(messages, schemas.ENRICHED, ENRICHED_KEYS, keys, value)
 
 
 def filter_alerts(df: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ one task.  These operators avoid that:
 
 * `long_gaps` finds silences longer than a limit from per-(key, time bucket)
   minima and maxima, an aggregate that combines map-side.
-* `consecutive_pairs` and `running_max_before` range-partition the rows by
-  their sort order, so a hot key is split across many tasks, work inside each
-  slice, and stitch slice boundaries together from a table with one row per
-  (slice, key) - at most `partitions` rows per key.
+* `consecutive_pairs` and `running_max_before` cut the time axis into slices
+  of about equal row counts (approximate quantiles), so a hot key is split
+  across many tasks; they work inside each slice and stitch slice boundaries
+  together from a table with one row per (slice, key) - at most `partitions`
+  rows per key.  Slices are a pure function of the time value, so every
+  branch of a plan, and every retry of a task, agrees on them.
 """
 
 from __future__ import annotations
@@ -57,9 +59,24 @@ def long_gaps(df: DataFrame, key: str, time: str, max_gap_seconds: float) -> Dat
     return gaps.where(F.unix_micros("gap_end") - F.unix_micros("gap_start") > F.lit(width))
 
 
-def _slices(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
+def time_slices(df: DataFrame, time: str, partitions: int | None = None) -> DataFrame:
+    """Add `_slice`: which of about `partitions` equal-count time ranges a row is in.
+
+    Boundaries are approximate quantiles of the time column (one sketch pass;
+    only the `partitions - 1` boundaries reach the driver) applied with a
+    binary-search `Bucketizer`.  Equal times always share a slice.
+    """
+    from pyspark.ml.feature import Bucketizer
+
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    staged = df.withColumn("_t", F.unix_micros(F.col(time)).cast("double"))
+    probabilities = [i / n for i in range(1, n)]
+    cuts = staged.where(F.col("_t").isNotNull()).approxQuantile("_t", probabilities, 1.0 / (4 * n)) if n > 1 else []
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    if len(splits) < 3:
+        return staged.withColumn("_slice", F.lit(0)).drop("_t")
+    bucketed = Bucketizer(splits=splits, inputCol="_t", outputCol="_slice_d", handleInvalid="keep").transform(staged)
+    return bucketed.withColumn("_slice", F.col("_slice_d").cast("int")).drop("_t", "_slice_d")
 
 
 def consecutive_pairs(
@@ -67,13 +84,13 @@ def consecutive_pairs(
 ) -> DataFrame:
     """Each row with `_prev`, the previous `time` of the same key in time order.
 
-    The first row of a key gets null.  Rows are range-partitioned on
-    (keys, time); inside a slice a window over (slice, key) finds the
-    predecessor, and a slice's first row takes the last time of the key's
-    previous slice.  Rows with null `time` are ignored.
+    The first row of a key gets null.  Inside a time slice a window over
+    (slice, key) finds the predecessor; a slice's first row takes the last
+    time of the key's previous non-empty slice.  Rows with null `time` are
+    ignored.
     """
     rows = df.where(F.col(time).isNotNull())
-    ranged = _slices(rows, [*keys, time], partitions)
+    ranged = time_slices(rows, time, partitions)
     inner = ranged.withColumn(
         "_inner_prev", F.lag(time).over(Window.partitionBy("_slice", *keys).orderBy(time))
     )
@@ -92,11 +109,12 @@ def running_max_before(
 ) -> DataFrame:
     """Add `name`: the largest `value` among all rows strictly earlier in `order`.
 
-    A global prefix maximum without a single-task window: each range slice
-    computes its own running maximum, and the maxima of all earlier slices
-    (one row per slice, so at most `partitions` rows) are broadcast back.
+    A global prefix maximum without a single-task window.  `order[0]` must be a
+    timestamp; rows are sliced on it, each slice computes its own running
+    maximum, and the maxima of all earlier slices (one row per slice, so at
+    most `partitions` rows) are broadcast back.
     """
-    ranged = _slices(df, list(order), partitions)
+    ranged = time_slices(df, order[0], partitions)
     within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(within))
     per_slice = ranged.groupBy("_slice").agg(F.max(value).alias("_slice_max"))

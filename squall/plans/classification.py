@@ -62,7 +62,8 @@ def city_alert_summary(spark: SparkSession, data_dir: str, radius: float = DEFAU
     broadcast join.
     """
     use_utc(spark)
-    readings = filter_alerts(parse_readings(read_table(spark, data_dir, "reading_messages")))
+    messages = read_table(spark, data_dir, "reading_messages")
+    readings = filter_alerts(parse_readings(messages, keys=("location", "alert")))
     scored = classify.enrich_alerts(readings.select("alert", "lat", "lon"), lexicon(spark, data_dir))
     confident = filter_confidence(scored)
     in_city = geo.assign_city(confident, read_table(spark, data_dir, "cities"), radius)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from squall import schemas
 from squall.functions.columns import risk_level, usable
-from squall.operators.parsing import with_document
+from squall.operators.parsing import parse_document
 from squall.plans.readings import dedup_messages
 from squall.session import run_folder, use_utc
 from squall.sources.tables import read_table
@@ -26,18 +26,18 @@ def enriched_problem(messages: DataFrame) -> DataFrame:
     the risk rule's level for its label), bad_confidence (null, NaN or outside
     0.2 to 1).
     """
-    parsed = with_document(messages, schemas.ENRICHED)
-    d = F.col("_doc")
-    event = d["predicted_event"]
-    conf = d["confidence"]
+    keys = ("alert", "predicted_event", "risk_level", "confidence")
+    parsed = parse_document(messages, schemas.ENRICHED, keys=keys)
+    event = F.col("predicted_event")
+    conf = F.col("confidence")
     reason: Column = (
         F.when(F.col("is_corrupt"), F.lit("not_json"))
-        .when(d["alert"].isNull(), F.lit("no_alert"))
+        .when(F.col("alert").isNull(), F.lit("no_alert"))
         .when(event.isNull() | ~event.isin(*schemas.LABELS), F.lit("bad_label"))
-        .when(d["risk_level"].isNull() | (d["risk_level"] != risk_level(event)), F.lit("bad_risk"))
+        .when(F.col("risk_level").isNull() | (F.col("risk_level") != risk_level(event)), F.lit("bad_risk"))
         .when(~usable(conf) | (conf < F.lit(0.2)) | (conf > F.lit(1.0)), F.lit("bad_confidence"))
     )
-    return parsed.withColumn("reason", reason).drop("_doc")
+    return parsed.withColumn("reason", reason).drop(*keys, "is_corrupt")
 
 
 def invalid_enriched_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -28,18 +28,19 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reading_messages")
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_reading_messages(_messages(spark, data_dir))
+def _readings(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:
+    """Parsed reading messages; only `keys` of the payload are decoded."""
+    return parse_reading_messages(_messages(spark, data_dir), keys=keys)
 
 
-def _hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hashed(spark: SparkSession, data_dir: str, keys=("sensor_id", "timestamp")) -> DataFrame:
     """Readings with a sensor id, keyed by its pseudonym."""
-    rows = _readings(spark, data_dir).where(F.col("sensor_id").isNotNull())
+    rows = _readings(spark, data_dir, keys).where(F.col("sensor_id").isNotNull())
     return rows.withColumn("sensor_id_hash", pseudonym(F.col("sensor_id")))
 
 
-def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _readings(spark, data_dir).where(F.col("event_time").isNotNull())
+def _timed(spark: SparkSession, data_dir: str, keys=("timestamp",)) -> DataFrame:
+    return _readings(spark, data_dir, keys).where(F.col("event_time").isNotNull())
 
 
 def _in_cities(df: DataFrame, spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -85,11 +86,14 @@ def reading_problem(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+_CHECKED_KEYS = ("sensor_id", "timestamp", "location", "temperature", "humidity", "wind_speed")
+
+
 def split_reading_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantined, passed): messages with a reason, and the others unchanged."""
     # Keep the raw bytes beside the parsed fields.
     staged = messages.withColumn("_raw", F.col("value"))
-    parsed = reading_problem(parse_reading_messages(staged).withColumnRenamed("_raw", "value"))
+    parsed = reading_problem(parse_reading_messages(staged, keys=_CHECKED_KEYS).withColumnRenamed("_raw", "value"))
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "kafka_partition", "kafka_offset", "value", "reason"
     )
@@ -145,7 +149,7 @@ def records_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival minute: messages, timed messages and their mean and max lag in seconds."""
-    rows = _readings(spark, data_dir).withColumn(
+    rows = _readings(spark, data_dir, ("timestamp",)).withColumn(
         "lag", seconds_between(F.col("event_time"), F.col("kafka_ts"))
     )
     return rows.groupBy(F.window("kafka_ts", "1 minute").start.alias("minute_start")).agg(
@@ -177,9 +181,12 @@ def watermark_late_readings(spark: SparkSession, data_dir: str, delay: str = "2
 
 # -- windows of weather ----------------------------------------------------
 
+_WEATHER_KEYS = ("timestamp", "temperature", "humidity", "wind_speed", "alert")
+
+
 def window_aggregates(spark: SparkSession, data_dir: str, size: str = "5 minutes") -> DataFrame:
     """Tumbling event-time windows over all readings: counts and min/mean/max per measurement."""
-    return window_summary(_timed(spark, data_dir), size)
+    return window_summary(_timed(spark, data_dir, _WEATHER_KEYS), size)
 
 
 def window_summary(readings: DataFrame, size: str = "5 minutes") -> DataFrame:
@@ -203,7 +210,7 @@ def window_summary(readings: DataFrame, size: str = "5 minutes") -> DataFrame:
 
 def city_window_aggregates(spark: SparkSession, data_dir: str, size: str = "5 minutes") -> DataFrame:
     """Per city and event-time window: readings, alerts, mean temperature, strongest wind."""
-    rows = _in_cities(_timed(spark, data_dir), spark, data_dir)
+    rows = _in_cities(_timed(spark, data_dir, ("timestamp", "location", "temperature", "wind_speed", "alert")), spark, data_dir)
     return rows.groupBy("city", F.window("event_time", size).start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("alert").alias("alerts"),
@@ -214,7 +221,7 @@ def city_window_aggregates(spark: SparkSession, data_dir: str, size: str = "5 mi
 
 def city_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and UTC hour: readings and mean temperature, humidity and wind speed."""
-    rows = _in_cities(_timed(spark, data_dir), spark, data_dir)
+    rows = _in_cities(_timed(spark, data_dir, ("timestamp", "location", "temperature", "humidity", "wind_speed")), spark, data_dir)
     return rows.groupBy("city", F.window("event_time", "1 hour").start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         _mean_usable("temperature").alias("mean_temperature"),
@@ -224,7 +231,7 @@ def city_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _timed(spark, data_dir).where(usable(F.col("temperature")))
+    rows = _timed(spark, data_dir, ("sensor_id", "timestamp", "location", "temperature")).where(usable(F.col("temperature")))
     return quality.with_residual(_in_cities(rows, spark, data_dir, extra=("base_temp",)))
 
 
@@ -246,7 +253,7 @@ def temperature_spikes(spark: SparkSession, data_dir: str, threshold: float = 2.
 
 def range_violations(spark: SparkSession, data_dir: str, bounds: dict | None = None) -> DataFrame:
     """Missing, below-range and above-range counts of humidity and wind speed."""
-    readable = _readings(spark, data_dir).where(~F.col("is_corrupt"))
+    readable = _readings(spark, data_dir, ("humidity", "wind_speed")).where(~F.col("is_corrupt"))
     return quality.range_violations(readable, bounds or quality.DEFAULT_BOUNDS)
 
 
@@ -256,7 +263,7 @@ def temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     percentile_approx keeps a bounded sketch per group (rank error 1/accuracy)
     and merges sketches map-side, so a city's readings are never sorted whole.
     """
-    rows = _readings(spark, data_dir).where(usable(F.col("temperature")))
+    rows = _readings(spark, data_dir, ("location", "temperature")).where(usable(F.col("temperature")))
     q = F.percentile_approx("temperature", [0.5, 0.9, 0.99], accuracy)
     return (
         _in_cities(rows, spark, data_dir)
@@ -268,7 +275,7 @@ def temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 def approx_active_sensors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per city and UTC hour: exact reading count and approximate distinct sensors (HLL++)."""
-    rows = _timed(spark, data_dir).where(F.col("sensor_id").isNotNull())
+    rows = _timed(spark, data_dir, ("sensor_id", "timestamp", "location")).where(F.col("sensor_id").isNotNull())
     return (
         _in_cities(rows, spark, data_dir)
         .groupBy("city", F.window("event_time", "1 hour").start.alias("hour_start"))
@@ -289,7 +296,7 @@ def sensor_gaps(spark: SparkSession, data_dir: str, max_gap: str = "60 minutes")
 
 def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per sensor: counts, first/last event, longest silence, missing and out-of-range values."""
-    rows = _hashed(spark, data_dir)
+    rows = _hashed(spark, data_dir, ("sensor_id", "timestamp", "temperature", "humidity", "wind_speed", "alert"))
     counts = rows.groupBy("sensor_id_hash").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("alert").alias("alerts"),
@@ -310,7 +317,7 @@ def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest reading (ties: latest arrival, then highest partition and offset)."""
-    rows = _hashed(spark, data_dir).where(F.col("event_time").isNotNull())
+    rows = _hashed(spark, data_dir, None).where(F.col("event_time").isNotNull())
     payload = ["lat", "lon", "temperature", "humidity", "wind_speed", "alert"]
     latest = F.max(
         F.struct("event_time", "kafka_ts", "kafka_partition", "kafka_offset", *payload)
@@ -340,7 +347,7 @@ def silent_sensors(
 
 def roaming_sensor_ids(spark: SparkSession, data_dir: str, spread: float = 1.0) -> DataFrame:
     """Sensor ids reported from places more than `spread` degrees apart."""
-    rows = _hashed(spark, data_dir).where(usable(F.col("lat")) & usable(F.col("lon")))
+    rows = _hashed(spark, data_dir, ("sensor_id", "location")).where(usable(F.col("lat")) & usable(F.col("lon")))
     spans = rows.groupBy("sensor_id_hash").agg(
         F.count(F.lit(1)).alias("readings"),
         (F.max("lat") - F.min("lat")).alias("lat_span"),
@@ -367,7 +374,7 @@ def clock_skew_sensors(spark: SparkSession, data_dir: str, slack: str = "1 minut
 
 def busiest_sensors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k sensor ids with the most readings and their share of all readings."""
-    rows = _readings(spark, data_dir).where(F.col("sensor_id").isNotNull())
+    rows = _readings(spark, data_dir, ("sensor_id",)).where(F.col("sensor_id").isNotNull())
     per_sensor = rows.groupBy(pseudonym(F.col("sensor_id")).alias("sensor_id_hash")).agg(
         F.count(F.lit(1)).alias("readings")
     )

@@ -180,7 +180,8 @@ def windowed_readings(messages: DataFrame, size: str = "5 minutes", delay: str =
     In append mode each window is emitted once, when the watermark passes its
     end, and its state is then dropped.
     """
-    readings = parse_readings(messages).where(F.col("event_time").isNotNull())
+    keys = ("timestamp", "temperature", "humidity", "wind_speed", "alert")
+    readings = parse_readings(messages, keys=keys).where(F.col("event_time").isNotNull())
     return window_summary(readings.withWatermark("event_time", delay), size)
 
 
@@ -213,7 +214,8 @@ def deduplicated_readings(messages: DataFrame, horizon: str = "10 minutes") -> D
     Messages without a readable event time cannot be placed on the event-time
     axis; they pass through unchanged rather than being lost.
     """
-    parsed = parse_readings(messages.withColumn("_raw", F.col("value"))).withColumnRenamed("_raw", "value")
+    staged = messages.withColumn("_raw", F.col("value"))
+    parsed = parse_readings(staged, keys=("timestamp",)).withColumnRenamed("_raw", "value")
     columns = ["kafka_partition", "kafka_offset", "kafka_ts", "value", "event_time"]
     timed = parsed.where(F.col("event_time").isNotNull())
     kept = timed.withWatermark("event_time", horizon).dropDuplicatesWithinWatermark(["value"])
