@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squall.functions.columns import risk_level, round_confidence
+from squall.operators.fence import fence
 from squall.sources.tables import small_enough
 
 # A lexicon is a small dimension; beyond this many rows it is not a lexicon.
@@ -71,12 +72,11 @@ class LexiconScorer:
         ]
         return cls(labels)
 
-    def logits(self, text: Column) -> list[Column]:
-        """One logit column per label, in candidate order.
+    def logits(self, lowered: Column) -> list[Column]:
+        """One logit expression per label, in candidate order, over lower-cased text.
 
         A null or empty text finds no cue and scores the priors alone.
         """
-        lowered = F.lower(text)
         out = []
         for lab in self.labels:
             logit = F.lit(lab.prior)
@@ -88,19 +88,37 @@ class LexiconScorer:
         return out
 
 
-def softmax(logits: list[Column]) -> list[Column]:
-    """Softmax across label columns, shifted by the max for stability."""
-    top = F.greatest(*logits) if len(logits) > 1 else logits[0]
-    exps = [F.exp(lg - top) for lg in logits]
+def with_logits(df: DataFrame, text: str, scorer: LexiconScorer) -> tuple[DataFrame, list[str]]:
+    """Add one logit column per label (`_logit0`, ...), each computed once per row.
+
+    The text is lower-cased once, and the logits are separate columns so the
+    softmax and arg-max that read them many times do not repeat the cue
+    search.
+    """
+    names = [f"_logit{i}" for i in range(len(scorer.labels))]
+    lowered = df.withColumn("_lowered", F.lower(F.col(text)))
+    staged = lowered.withColumns(dict(zip(names, scorer.logits(F.col("_lowered"))))).drop("_lowered")
+    return staged, names
+
+
+def _greatest(cols: list[Column]) -> Column:
+    return F.greatest(*cols) if len(cols) > 1 else cols[0]
+
+
+def with_softmax(df: DataFrame, logit_cols: list[str]) -> tuple[DataFrame, list[Column]]:
+    """Add `_top` (max logit) and `_total` (sum of shifted exponents); return score columns."""
+    staged = df.withColumn("_top", _greatest([F.col(c) for c in logit_cols]))
+    exps = [F.exp(F.col(c) - F.col("_top")) for c in logit_cols]
     total = exps[0]
     for e in exps[1:]:
         total = total + e
-    return [e / total for e in exps]
+    staged = staged.withColumn("_total", total)
+    return staged, [F.exp(F.col(c) - F.col("_top")) / F.col("_total") for c in logit_cols]
 
 
-def best_label(names: list[str], logits: list[Column]) -> Column:
+def best_label(names: list[str], logits: list[Column], top: Column | None = None) -> Column:
     """Name of the highest logit; ties go to the earlier label."""
-    top = F.greatest(*logits) if len(logits) > 1 else logits[0]
+    top = top if top is not None else _greatest(logits)
     choice = F.when(logits[0] == top, F.lit(names[0]))
     for name, lg in zip(names[1:], logits[1:]):
         choice = choice.when(lg == top, F.lit(name))
@@ -109,44 +127,34 @@ def best_label(names: list[str], logits: list[Column]) -> Column:
 
 def score_labels(df: DataFrame, text: str, scorer: LexiconScorer, prefix: str = "") -> DataFrame:
     """Add one softmax score column per label (named after the label, spaces as '_')."""
-    scores = softmax(scorer.logits(F.col(text)))
-    return df.withColumns(
-        {prefix + name.replace(" ", "_"): s for name, s in zip(scorer.names, scores)}
-    )
-
-
-def classify_columns(text: Column, scorer: LexiconScorer) -> dict[str, Column]:
-    """predicted_event, risk_level and confidence (3 decimals) for a text column."""
-    logits = scorer.logits(text)
-    top = F.greatest(*logits) if len(logits) > 1 else logits[0]
-    total = F.exp(logits[0] - top)
-    for lg in logits[1:]:
-        total = total + F.exp(lg - top)
-    event = best_label(scorer.names, logits)
-    return {
-        "predicted_event": event,
-        "risk_level": risk_level(event),
-        # The winning label's shifted exponent is exp(0) = 1.
-        "confidence": round_confidence(F.lit(1.0) / total),
-    }
+    staged, logit_cols = with_logits(df, text, scorer)
+    staged, scores = with_softmax(staged, logit_cols)
+    named = {prefix + name.replace(" ", "_"): sc for name, sc in zip(scorer.names, scores)}
+    return fence(staged.withColumns(named).drop(*logit_cols, "_top", "_total"), list(named))
 
 
 def enrich_alerts(df: DataFrame, scorer: LexiconScorer, text: str = "alert") -> DataFrame:
     """Add (or replace) predicted_event, risk_level and confidence for each alert.
 
-    predicted_event is computed once and the risk rule reads it, so the three
-    columns always agree.
+    predicted_event is the best label (ties to the earlier label), confidence
+    its softmax score rounded to 3 decimals (the winner's shifted exponent is
+    exp(0) = 1, so the score is 1 / total), and risk_level the risk rule
+    applied to predicted_event, so the three columns always agree.
     """
-    cols = classify_columns(F.col(text), scorer)
-    staged = df.withColumns(
-        {"predicted_event": cols["predicted_event"], "confidence": cols["confidence"]}
-    )
-    return staged.withColumn("risk_level", risk_level(F.col("predicted_event")))
+    staged, logit_cols = with_logits(df.drop("predicted_event", "risk_level", "confidence"), text, scorer)
+    staged, _ = with_softmax(staged, logit_cols)
+    event = best_label(scorer.names, [F.col(c) for c in logit_cols], F.col("_top"))
+    out = staged.withColumns(
+        {"predicted_event": event, "confidence": round_confidence(F.lit(1.0) / F.col("_total"))}
+    ).withColumn("risk_level", risk_level(F.col("predicted_event")))
+    return fence(out.drop(*logit_cols, "_top", "_total"), ["predicted_event", "confidence", "risk_level"])
 
 
 def lexicon_event(df: DataFrame, scorer: LexiconScorer, text: str, name: str) -> DataFrame:
     """Add the lexicon's best label for a text column under `name`."""
-    return df.withColumn(name, best_label(scorer.names, scorer.logits(F.col(text))))
+    staged, logit_cols = with_logits(df, text, scorer)
+    event = best_label(scorer.names, [F.col(c) for c in logit_cols])
+    return fence(staged.withColumn(name, event).drop(*logit_cols), [name])
 
 
 def explode_requests(requests: DataFrame, alerts: str = "alerts") -> DataFrame:

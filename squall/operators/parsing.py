@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from squall import schemas
 from squall.functions.columns import event_time_from_text, pseudonym
+from squall.operators.fence import fence
 
 _UNREADABLE = "_unreadable"
 
@@ -43,6 +44,19 @@ def parse_document(
 ) -> DataFrame:
     """Add one column per declared key (null when unreadable) and `is_corrupt`.
 
+    See `_decode`; the decoded columns are fenced, so filters on them do not
+    repeat the decoding.
+    """
+    decoded = _decode(df, schema, value, keys)
+    added = [c for c in decoded.columns if c not in df.columns or c in _sub_schema(schema, keys).fieldNames()]
+    return fence(decoded, added)
+
+
+def _decode(
+    df: DataFrame, schema: T.StructType, value: str = "value", keys=None
+) -> DataFrame:
+    """Add one column per declared key (null when unreadable) and `is_corrupt`.
+
     Only `keys` (default: all of `schema`) are decoded, so long texts a query
     does not need are never materialized.  The parse runs once per row: it
     sits behind a generator, which keeps the optimizer from copying it into
@@ -89,8 +103,9 @@ def _flat(parsed: DataFrame, keys, time_from: str | None = "timestamp") -> list:
 def _parse(messages: DataFrame, schema: T.StructType, all_keys, keys, value: str) -> DataFrame:
     chosen = [k for k in all_keys if keys is None or k in keys]
     keep = [c for c in messages.columns if c != value]
-    parsed = parse_document(messages, schema, value, chosen)
-    return parsed.select(*keep, *_flat(parsed, chosen), "is_corrupt")
+    decoded = _decode(messages, schema, value, chosen)
+    flat = decoded.select(*keep, *_flat(decoded, chosen), "is_corrupt")
+    return fence(flat, [c for c in flat.columns if c not in keep])
 
 
 def parse_readings(messages: DataFrame, value: str = "value", keys=None) -> DataFrame:

@@ -15,7 +15,7 @@ from squall.operators.filters import filter_confidence
 from squall.operators.parsing import filter_alerts, parse_readings
 from squall.schemas import DEFAULT_CITY_RADIUS
 from squall.session import use_utc
-from squall.sources.tables import read_table
+from squall.sources.tables import read_messages, read_table
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> classify.LexiconScorer:
@@ -62,7 +62,7 @@ def city_alert_summary(spark: SparkSession, data_dir: str, radius: float = DEFAU
     broadcast join.
     """
     use_utc(spark)
-    messages = read_table(spark, data_dir, "reading_messages")
+    messages = read_messages(spark, data_dir, "reading_messages")
     readings = filter_alerts(parse_readings(messages, keys=("location", "alert")))
     scored = classify.enrich_alerts(readings.select("alert", "lat", "lon"), lexicon(spark, data_dir))
     confident = filter_confidence(scored)

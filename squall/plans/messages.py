@@ -10,13 +10,13 @@ from squall.functions.columns import risk_level, usable
 from squall.operators.parsing import parse_document
 from squall.plans.readings import dedup_messages
 from squall.session import run_folder, use_utc
-from squall.sources.tables import read_table
+from squall.sources.tables import read_messages, read_table
 
 
 def dedup_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert messages with replays removed, keeping the first arrival of each payload."""
     use_utc(spark)
-    return dedup_messages(read_table(spark, data_dir, "alert_messages"))
+    return dedup_messages(read_messages(spark, data_dir, "alert_messages"))
 
 
 def enriched_problem(messages: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def invalid_enriched_messages(spark: SparkSession, data_dir: str, quarantine: st
     Parquet table (`quarantine` or a fresh folder under the work root).
     """
     use_utc(spark)
-    checked = enriched_problem(read_table(spark, data_dir, "enriched_messages"))
+    checked = enriched_problem(read_messages(spark, data_dir, "enriched_messages"))
     bad = checked.where(F.col("reason").isNotNull()).select("kafka_partition", "kafka_offset", "value", "reason")
     target = quarantine or run_folder(spark, "quarantine-enriched")
     bad.write.mode("append").parquet(target)

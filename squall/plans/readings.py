@@ -20,12 +20,12 @@ from squall.operators.ranking import top_k
 from squall.operators.sequence import consecutive_pairs, long_gaps, running_max_before, seconds_between
 from squall.schemas import DEFAULT_CITY_RADIUS
 from squall.session import run_folder, use_utc
-from squall.sources.tables import read_table
+from squall.sources.tables import read_messages, read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "reading_messages")
+    return read_messages(spark, data_dir, "reading_messages")
 
 
 def _readings(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:

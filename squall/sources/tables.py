@@ -22,3 +22,18 @@ def small_enough(df: DataFrame, max_rows: int) -> bool:
     the answer is no.  Used before broadcasting or collecting a dimension.
     """
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a stored message table, spread over the cluster's cores before parsing.
+
+    Parsing JSON dominates the message queries.  A small table stored as a few
+    large row groups yields fewer scan tasks than there are cores; such a
+    scan is spread round-robin first.  A large table already has more splits
+    than cores and is left as it is.
+    """
+    df = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
