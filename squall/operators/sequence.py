@@ -124,3 +124,24 @@ def running_max_before(
     return joined.withColumn(name, F.greatest(F.col("_local"), F.col("_carry"))).drop(
         "_local", "_carry", "_slice"
     )
+
+
+def longest_gap(df: DataFrame, keys: Sequence[str], time: str, partitions: int | None = None) -> DataFrame:
+    """Per key, the largest difference in seconds between consecutive non-null times.
+
+    Null when a key has fewer than two times.  Inside each time slice a window
+    over (slice, key) yields the largest inner gap; a table with one row per
+    (slice, key) - first time, last time, inner maximum - then supplies the
+    gaps across slice boundaries.  Only that small table is shuffled by key.
+    """
+    rows = time_slices(df.where(F.col(time).isNotNull()), time, partitions)
+    prev = F.lag(time).over(Window.partitionBy("_slice", *keys).orderBy(time))
+    inner = rows.withColumn("_gap", seconds_between(prev, F.col(time)))
+    per_slice = inner.groupBy("_slice", *keys).agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_gap").alias("_inner")
+    )
+    prev_last = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
+    across = per_slice.withColumn("_across", seconds_between(prev_last, F.col("_first")))
+    return across.groupBy(*keys).agg(
+        F.greatest(F.max("_inner"), F.max("_across")).alias("max_gap_seconds")
+    )

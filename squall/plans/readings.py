@@ -17,7 +17,7 @@ from squall.functions.columns import interval_seconds, pseudonym, usable
 from squall.operators import geo, quality
 from squall.operators.parsing import parse_readings as parse_reading_messages
 from squall.operators.ranking import top_k
-from squall.operators.sequence import consecutive_pairs, long_gaps, running_max_before, seconds_between
+from squall.operators.sequence import long_gaps, longest_gap, running_max_before, seconds_between
 from squall.schemas import DEFAULT_CITY_RADIUS
 from squall.session import run_folder, use_utc
 from squall.sources.tables import read_messages, read_table
@@ -305,10 +305,7 @@ def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(quality.any_missing()).alias("missing_values"),
         F.count_if(quality.out_of_range()).alias("out_of_range"),
     )
-    pairs = consecutive_pairs(rows.select("sensor_id_hash", "event_time"), ["sensor_id_hash"], "event_time")
-    longest = pairs.groupBy("sensor_id_hash").agg(
-        F.max(seconds_between(F.col("_prev"), F.col("event_time"))).alias("max_gap_seconds")
-    )
+    longest = longest_gap(rows.select("sensor_id_hash", "event_time"), ["sensor_id_hash"], "event_time")
     return counts.join(longest, on="sensor_id_hash", how="left").select(
         "sensor_id_hash", "readings", "alerts", "first_event", "last_event", "max_gap_seconds",
         "missing_values", "out_of_range",

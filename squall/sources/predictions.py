@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from squall.schemas import PREDICTION_COLUMNS
+from squall.sources.tables import small_enough
+
+# The per-day file plan is broadcast up to this many days (about 270 years).
+MAX_BROADCAST_DAYS = 100_000
 
 
 def limit_output_files(df: DataFrame, files: int = 1) -> DataFrame:
@@ -81,8 +85,10 @@ def compact(
         F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_files")
     )
     total = int(plan.agg(F.sum("_files")).first()[0] or 1)
-    slots = with_day.join(F.broadcast(plan.withColumnRenamed("day", "_day")),
-                          with_day["day"].eqNullSafe(F.col("_day")), "inner")
+    days = plan.withColumnRenamed("day", "_day")
+    if small_enough(days, MAX_BROADCAST_DAYS):
+        days = F.broadcast(days)
+    slots = with_day.join(days, with_day["day"].eqNullSafe(F.col("_day")), "inner")
     laid_out = (
         slots.withColumn("_file", F.pmod(F.hash(*PREDICTION_COLUMNS), F.col("_files")))
         .repartition(total, "day", "_file")

@@ -64,3 +64,19 @@ def test_running_max_before(spark):
     for i, _, t in sorted(rows, key=lambda r: (r[1], r[0])):
         assert got[i] == newest
         newest = t if newest is None or t > newest else newest
+
+
+def test_longest_gap(spark):
+    from squall.operators.sequence import longest_gap
+
+    rows = _rows(1500)
+    df = spark.createDataFrame(rows, "id long, key string, t timestamp")
+    got = {r.key: r.max_gap_seconds for r in longest_gap(df, ["key"], "t", partitions=5).collect()}
+    by_key = {}
+    for _, k, t in rows:
+        if t is not None:
+            by_key.setdefault(k, []).append(t)
+    for k, ts in by_key.items():
+        ts.sort()
+        gaps = [(b - a).total_seconds() for a, b in zip(ts, ts[1:])]
+        assert got[k] == (max(gaps) if gaps else None)
