@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from squall.functions.columns import risk_level, round_confidence
 from squall.operators.fence import fence
-from squall.sources.tables import small_enough
 
 # A lexicon is a small dimension; beyond this many rows it is not a lexicon.
 MAX_LEXICON_ROWS = 10_000
@@ -53,12 +52,12 @@ class LexiconScorer:
     def from_table(cls, label_cues: DataFrame) -> "LexiconScorer":
         """Build from rows (label, label_pos, prior, cue, weight).
 
-        The table is checked to be small before it is read into the driver;
-        a cue listed twice for a label counts once.
+        At most MAX_LEXICON_ROWS + 1 rows are ever read into the driver, and a
+        larger table is refused; a cue listed twice for a label counts once.
         """
-        if not small_enough(label_cues, MAX_LEXICON_ROWS):
+        rows = label_cues.select("label", "label_pos", "prior", "cue", "weight").limit(MAX_LEXICON_ROWS + 1).collect()
+        if len(rows) > MAX_LEXICON_ROWS:
             raise ValueError(f"label_cues has more than {MAX_LEXICON_ROWS} rows")
-        rows = label_cues.select("label", "label_pos", "prior", "cue", "weight").collect()
         info: dict[str, tuple[int, float]] = {}
         cues: dict[str, dict[str, float]] = {}
         for r in rows:

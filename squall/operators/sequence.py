@@ -59,19 +59,24 @@ def long_gaps(df: DataFrame, key: str, time: str, max_gap_seconds: float) -> Dat
     return gaps.where(F.unix_micros("gap_end") - F.unix_micros("gap_start") > F.lit(width))
 
 
-def time_slices(df: DataFrame, time: str, partitions: int | None = None) -> DataFrame:
+def time_slices(
+    df: DataFrame, time: str, partitions: int | None = None, cuts_from: DataFrame | None = None
+) -> DataFrame:
     """Add `_slice`: which of about `partitions` equal-count time ranges a row is in.
 
     Boundaries are approximate quantiles of the time column (one sketch pass;
     only the `partitions - 1` boundaries reach the driver) applied with a
-    binary-search `Bucketizer`.  Equal times always share a slice.
+    binary-search `Bucketizer`.  Equal times always share a slice.  The
+    quantiles are taken from `cuts_from` when given - e.g. the raw table, so
+    that the sketch pass reads one stored column instead of repeating a parse.
     """
     from pyspark.ml.feature import Bucketizer
 
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     staged = df.withColumn("_t", F.unix_micros(F.col(time)).cast("double"))
+    sample = (cuts_from if cuts_from is not None else df).select(F.unix_micros(F.col(time)).cast("double").alias("_t"))
     probabilities = [i / n for i in range(1, n)]
-    cuts = staged.where(F.col("_t").isNotNull()).approxQuantile("_t", probabilities, 1.0 / (4 * n)) if n > 1 else []
+    cuts = sample.where(F.col("_t").isNotNull()).approxQuantile("_t", probabilities, 1.0 / (4 * n)) if n > 1 else []
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     if len(splits) < 3:
         return staged.withColumn("_slice", F.lit(0)).drop("_t")
@@ -105,7 +110,12 @@ def consecutive_pairs(
 
 
 def running_max_before(
-    df: DataFrame, order: Sequence[str], value: str, name: str, partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[str],
+    value: str,
+    name: str,
+    partitions: int | None = None,
+    cuts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add `name`: the largest `value` among all rows strictly earlier in `order`.
 
@@ -114,7 +124,7 @@ def running_max_before(
     maximum, and the maxima of all earlier slices (one row per slice, so at
     most `partitions` rows) are broadcast back.
     """
-    ranged = time_slices(df, order[0], partitions)
+    ranged = time_slices(df, order[0], partitions, cuts_from)
     within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(within))
     per_slice = ranged.groupBy("_slice").agg(F.max(value).alias("_slice_max"))

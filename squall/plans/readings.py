@@ -165,8 +165,9 @@ def watermark_late_readings(spark: SparkSession, data_dir: str, delay: str = "2
     newest event time already seen (what a watermark of that delay would put at risk)."""
     delay_seconds = interval_seconds(delay)
     order = ["kafka_ts", "kafka_partition", "kafka_offset"]
-    rows = _timed(spark, data_dir).select(*order, "event_time")
-    seen = running_max_before(rows, order, "event_time", "_newest")
+    messages = _messages(spark, data_dir)
+    rows = parse_reading_messages(messages, keys=("timestamp",)).where(F.col("event_time").isNotNull())
+    seen = running_max_before(rows.select(*order, "event_time"), order, "event_time", "_newest", cuts_from=messages)
     lateness = seconds_between(F.col("event_time"), F.col("_newest"))
     return (
         seen.withColumn("lateness", lateness)
