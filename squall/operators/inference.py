@@ -11,11 +11,14 @@ rounding are the same column expressions the lexicon scorer uses.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +29,31 @@ Model = Callable[[list[str], Sequence[str]], np.ndarray]
 ModelLoader = Callable[[], Model]
 
 _LOADED: dict[object, Model] = {}
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    The UDF refers to the library's own functions, so its workers must be able
+    to import it.  A zip of the package is added once per application with
+    `addPyFile` (the same as passing it to spark-submit --py-files).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import squall
+
+    root = os.path.dirname(os.path.abspath(squall.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="squall-lib-"), "squall.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
 
 
 def _model(loader: ModelLoader) -> Model:
@@ -82,6 +110,7 @@ def enrich_with_model(
     A null text gets null results.  The softmax runs across the labels, so the
     winning score is at least 1 / len(labels).
     """
+    ship_library(df.sparkSession)
     staged = df.withColumn("_logits", model_logits(F.col(text), load_model, labels, batch_size, max_chars))
     logits = [F.col("_logits")[i] for i in range(len(labels))]
     top = F.array_max(F.col("_logits"))
