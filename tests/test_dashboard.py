@@ -1,6 +1,7 @@
 """Dashboard queries against DuckDB SQL and plain-pandas versions."""
 
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -31,11 +32,13 @@ SQL_CHECKED = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_CHECKED, ids=[n for n, _ in SQL_CHECKED])
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_sql(spark, name, sql, scale):
     from tests.conftest import data_dir
 
     folder = data_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     actual = getattr(D, name)(spark, folder).toPandas()
     expected = duck(folder).execute(sql).df()
     if "day" in expected.columns:

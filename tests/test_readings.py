@@ -1,6 +1,7 @@
 """Reading-message queries against brute-force Python versions of the same rules."""
 
 import math
+import os
 from datetime import datetime
 
 import pandas as pd
@@ -11,9 +12,19 @@ from tests import brute
 from tests.frames import assert_same
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    from tests.conftest import data_dir
+
+    path = data_dir(request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def msgs(sf001):
-    return brute.read_messages(sf001)
+def msgs(folder):
+    return brute.read_messages(folder)
 
 
 def _floor(ts, minutes):
@@ -21,8 +32,8 @@ def _floor(ts, minutes):
     return t.floor(f"{minutes}min")
 
 
-def test_parse_readings_matches_python_json(spark, sf001, msgs):
-    got = R.parse_readings(spark, sf001).toPandas()
+def test_parse_readings_matches_python_json(spark, folder, msgs):
+    got = R.parse_readings(spark, folder).toPandas()
     cols = ["kafka_partition", "kafka_offset", "sensor_id", "timestamp", "event_time", "lat", "lon",
             "temperature", "humidity", "wind_speed", "alert", "is_corrupt"]
     assert_same(got[cols], msgs[cols])
@@ -53,7 +64,7 @@ def test_parse_odd_payloads(spark):
     assert got[8].humidity != got[8].humidity and got[8].wind_speed == float("inf")
 
 
-def test_bad_reading_messages(spark, sf001, msgs):
+def test_bad_reading_messages(spark, folder, msgs):
     def reason(r):
         if r.value is None or len(r.value) == 0:
             return "empty"
@@ -70,31 +81,31 @@ def test_bad_reading_messages(spark, sf001, msgs):
         return None
     exp = msgs.assign(reason=[reason(r) for r in msgs.itertuples()])
     exp = exp[exp.reason.notna()][["kafka_partition", "kafka_offset", "value", "reason"]]
-    got = R.bad_reading_messages(spark, sf001).toPandas()
+    got = R.bad_reading_messages(spark, folder).toPandas()
     assert_same(got, exp)
 
 
-def test_dedup_reading_messages(spark, sf001, msgs):
+def test_dedup_reading_messages(spark, folder, msgs):
     m = msgs[msgs.value.map(lambda v: v is not None and len(v) > 0)]
     m = m.assign(v=m.value.map(bytes)).sort_values(["kafka_ts", "kafka_partition", "kafka_offset"], kind="mergesort")
     exp = m.drop_duplicates("v")[["kafka_partition", "kafka_offset", "kafka_ts", "value"]]
-    assert_same(R.dedup_reading_messages(spark, sf001).toPandas(), exp)
+    assert_same(R.dedup_reading_messages(spark, folder).toPandas(), exp)
 
 
-def test_records_and_lag_per_minute(spark, sf001, msgs):
+def test_records_and_lag_per_minute(spark, folder, msgs):
     timed = msgs[msgs.event_time.notna()]
     exp = timed.assign(minute_start=timed.event_time.map(lambda t: _floor(t, 1))).groupby("minute_start").size().reset_index(name="records")
-    assert_same(R.records_per_minute(spark, sf001).toPandas(), exp)
+    assert_same(R.records_per_minute(spark, folder).toPandas(), exp)
 
     m = msgs.assign(minute_start=msgs.kafka_ts.map(lambda t: _floor(t, 1)))
     m["lag"] = [(brute.micros(k) - brute.micros(e)) / 1e6 if e is not None and not pd.isna(e) else None
                 for k, e in zip(m.kafka_ts, m.event_time)]
     exp = m.groupby("minute_start").agg(messages=("lag", "size"), timed=("lag", "count"),
                                         mean_lag_seconds=("lag", "mean"), max_lag_seconds=("lag", "max")).reset_index()
-    assert_same(R.arrival_lag_by_minute(spark, sf001).toPandas(), exp)
+    assert_same(R.arrival_lag_by_minute(spark, folder).toPandas(), exp)
 
 
-def test_watermark_late_readings(spark, sf001, msgs):
+def test_watermark_late_readings(spark, folder, msgs):
     timed = msgs[msgs.event_time.notna()].sort_values(["kafka_ts", "kafka_partition", "kafka_offset"])
     newest, late = None, []
     for t in timed.event_time:
@@ -106,7 +117,7 @@ def test_watermark_late_readings(spark, sf001, msgs):
         late=("lateness", lambda s: int((s > 120).sum())),
         max_lateness_seconds=("lateness", "max"),
     ).reset_index()
-    assert_same(R.watermark_late_readings(spark, sf001).toPandas(), exp)
+    assert_same(R.watermark_late_readings(spark, folder).toPandas(), exp)
 
 
 def _usable_stats(group, name, how):
@@ -116,7 +127,7 @@ def _usable_stats(group, name, how):
     return {"min": min, "max": max, "mean": lambda x: sum(x) / len(x)}[how](vals)
 
 
-def test_window_aggregates(spark, sf001, msgs):
+def test_window_aggregates(spark, folder, msgs):
     timed = msgs[msgs.event_time.notna()]
     rows = []
     for start, g in timed.groupby(timed.event_time.map(lambda t: _floor(t, 5))):
@@ -126,11 +137,11 @@ def test_window_aggregates(spark, sf001, msgs):
             for how in ("min", "mean", "max"):
                 row[f"{how}_{m}"] = _usable_stats(g, m, how)
         rows.append(row)
-    assert_same(R.window_aggregates(spark, sf001).toPandas(), pd.DataFrame(rows), rel=1e-9)
+    assert_same(R.window_aggregates(spark, folder).toPandas(), pd.DataFrame(rows), rel=1e-9)
 
 
-def _city_rows(sf001, frame):
-    cities = brute.cities(sf001)
+def _city_rows(folder, frame):
+    cities = brute.cities(folder)
     out = []
     for r in frame.itertuples():
         for c in brute.in_cities(r.lat, r.lon, cities):
@@ -138,10 +149,10 @@ def _city_rows(sf001, frame):
     return out
 
 
-def test_city_hourly_weather_and_windows(spark, sf001, msgs):
+def test_city_hourly_weather_and_windows(spark, folder, msgs):
     timed = msgs[msgs.event_time.notna()]
     recs = []
-    for r, c in _city_rows(sf001, timed):
+    for r, c in _city_rows(folder, timed):
         recs.append(dict(city=c["city"], hour_start=_floor(r.event_time, 60), w5=_floor(r.event_time, 5),
                          temperature=r.temperature, humidity=r.humidity, wind_speed=r.wind_speed, alert=r.alert))
     df = pd.DataFrame(recs)
@@ -151,32 +162,32 @@ def test_city_hourly_weather_and_windows(spark, sf001, msgs):
                          mean_temperature=_usable_stats(g, "temperature", "mean"),
                          mean_humidity=_usable_stats(g, "humidity", "mean"),
                          mean_wind_speed=_usable_stats(g, "wind_speed", "mean")))
-    assert_same(R.city_hourly_weather(spark, sf001).toPandas(), pd.DataFrame(rows))
+    assert_same(R.city_hourly_weather(spark, folder).toPandas(), pd.DataFrame(rows))
     rows = []
     for (city, w), g in df.groupby(["city", "w5"]):
         rows.append(dict(city=city, window_start=w, readings=len(g), alerts=int(g.alert.notna().sum()),
                          mean_temperature=_usable_stats(g, "temperature", "mean"),
                          max_wind_speed=_usable_stats(g, "wind_speed", "max")))
-    assert_same(R.city_window_aggregates(spark, sf001).toPandas(), pd.DataFrame(rows))
+    assert_same(R.city_window_aggregates(spark, folder).toPandas(), pd.DataFrame(rows))
 
 
-def test_residuals_and_spikes(spark, sf001, msgs):
+def test_residuals_and_spikes(spark, folder, msgs):
     timed = msgs[msgs.event_time.notna() & msgs.temperature.map(brute.usable)]
     rows = []
-    for r, c in _city_rows(sf001, timed):
+    for r, c in _city_rows(folder, timed):
         exp = c["base_temp"] + 5 * math.sin(2 * math.pi * pd.Timestamp(r.event_time).hour / 24)
         rows.append(dict(kafka_partition=r.kafka_partition, kafka_offset=r.kafka_offset, city=c["city"],
                          sensor_id=r.sensor_id, event_time=r.event_time, temperature=r.temperature,
                          expected=exp, residual=r.temperature - exp))
     df = pd.DataFrame(rows)
-    got = R.diurnal_residual(spark, sf001).toPandas()
+    got = R.diurnal_residual(spark, folder).toPandas()
     assert_same(got, df[list(got.columns)])
     spikes = df[df.residual > 2.5]
-    got = R.temperature_spikes(spark, sf001).toPandas()
+    got = R.temperature_spikes(spark, folder).toPandas()
     assert_same(got, spikes[list(got.columns)])
 
 
-def test_range_violations(spark, sf001, msgs):
+def test_range_violations(spark, folder, msgs):
     readable = msgs[~msgs.is_corrupt]
     rows = []
     for m, (lo, hi) in (("humidity", (35, 90)), ("wind_speed", (0, 40))):
@@ -184,7 +195,7 @@ def test_range_violations(spark, sf001, msgs):
         ok = v.map(brute.usable)
         rows.append(dict(measurement=m, readings=len(readable), missing=int((~ok).sum()),
                          below=int((ok & (v < lo)).sum()), above=int((ok & (v > hi)).sum())))
-    assert_same(R.range_violations(spark, sf001).toPandas(), pd.DataFrame(rows))
+    assert_same(R.range_violations(spark, folder).toPandas(), pd.DataFrame(rows))
 
 
 @pytest.fixture(scope="module")
@@ -194,7 +205,7 @@ def sensors(msgs):
     return s
 
 
-def test_sensor_gaps_and_health(spark, sf001, sensors):
+def test_sensor_gaps_and_health(spark, folder, sensors):
     gaps, health = [], []
     for sid, g in sensors.groupby("sensor_id_hash"):
         times = sorted(t for t in g.event_time if t is not None and not pd.isna(t))
@@ -209,15 +220,15 @@ def test_sensor_gaps_and_health(spark, sf001, sensors):
         health.append(dict(sensor_id_hash=sid, readings=len(g), alerts=int(g.alert.notna().sum()),
                            first_event=times[0] if times else None, last_event=times[-1] if times else None,
                            max_gap_seconds=max(diffs) if diffs else None, missing_values=missing, out_of_range=oor))
-    assert_same(R.sensor_gaps(spark, sf001).toPandas(), pd.DataFrame(gaps))
-    assert_same(R.sensor_health(spark, sf001).toPandas(), pd.DataFrame(health))
+    assert_same(R.sensor_gaps(spark, folder).toPandas(), pd.DataFrame(gaps))
+    assert_same(R.sensor_health(spark, folder).toPandas(), pd.DataFrame(health))
 
 
-def test_latest_silent_roaming_skew_busiest(spark, sf001, sensors):
+def test_latest_silent_roaming_skew_busiest(spark, folder, sensors):
     timed = sensors[sensors.event_time.notna()]
     latest = timed.sort_values(["event_time", "kafka_ts", "kafka_partition", "kafka_offset"]).groupby("sensor_id_hash").tail(1)
     cols = ["sensor_id_hash", "event_time", "lat", "lon", "temperature", "humidity", "wind_speed", "alert"]
-    assert_same(R.sensor_latest_reading(spark, sf001).toPandas(), latest[cols])
+    assert_same(R.sensor_latest_reading(spark, folder).toPandas(), latest[cols])
 
     as_of = datetime(2026, 6, 2, 12)
     from datetime import timezone
@@ -225,7 +236,7 @@ def test_latest_silent_roaming_skew_busiest(spark, sf001, sensors):
     last = kept.groupby("sensor_id_hash").event_time.max().reset_index(name="last_event")
     last["silent_seconds"] = [(brute.micros(as_of) - brute.micros(t)) / 1e6 for t in last.last_event]
     exp = last[last.silent_seconds > 7200]
-    got = R.silent_sensors(spark, sf001, as_of=as_of.replace(tzinfo=timezone.utc)).toPandas()
+    got = R.silent_sensors(spark, folder, as_of=as_of.replace(tzinfo=timezone.utc)).toPandas()
     assert len(exp) > 0
     assert_same(got, exp)
 
@@ -233,22 +244,22 @@ def test_latest_silent_roaming_skew_busiest(spark, sf001, sensors):
     spans = located.groupby("sensor_id_hash").agg(readings=("lat", "size"), lat_span=("lat", lambda s: s.max() - s.min()),
                                                   lon_span=("lon", lambda s: s.max() - s.min())).reset_index()
     exp = spans[(spans.lat_span > 1) | (spans.lon_span > 1)]
-    assert_same(R.roaming_sensor_ids(spark, sf001).toPandas(), exp)
+    assert_same(R.roaming_sensor_ids(spark, folder).toPandas(), exp)
 
     ahead = timed.assign(ahead_s=[(brute.micros(e) - brute.micros(k)) / 1e6 for e, k in zip(timed.event_time, timed.kafka_ts)])
     agg = ahead.groupby("sensor_id_hash").agg(readings=("ahead_s", "size"), ahead=("ahead_s", lambda s: int((s > 60).sum())),
                                                max_ahead_seconds=("ahead_s", lambda s: s[s > 60].max() if (s > 60).any() else None)).reset_index()
-    assert_same(R.clock_skew_sensors(spark, sf001).toPandas(), agg[agg.ahead > 0])
+    assert_same(R.clock_skew_sensors(spark, folder).toPandas(), agg[agg.ahead > 0])
 
     counts = sensors.groupby("sensor_id_hash").size().reset_index(name="readings")
     counts = counts.sort_values(["readings", "sensor_id_hash"], ascending=[False, True]).head(20)
     counts["rank"] = range(1, len(counts) + 1)
     counts["share"] = counts.readings / len(sensors)
-    assert_same(R.busiest_sensors(spark, sf001).toPandas(), counts)
+    assert_same(R.busiest_sensors(spark, folder).toPandas(), counts)
 
 
-def test_approximate_sensors_and_quantiles(spark, sf001, msgs):
-    cities = brute.cities(sf001)
+def test_approximate_sensors_and_quantiles(spark, folder, msgs):
+    cities = brute.cities(folder)
     exact = {}
     temps = {}
     for r in msgs.itertuples():
@@ -257,7 +268,7 @@ def test_approximate_sensors_and_quantiles(spark, sf001, msgs):
                 exact.setdefault((c["city"], _floor(r.event_time, 60)), set()).add(r.sensor_id)
             if brute.usable(r.temperature):
                 temps.setdefault(c["city"], []).append(r.temperature)
-    got = R.approx_active_sensors(spark, sf001).toPandas()
+    got = R.approx_active_sensors(spark, folder).toPandas()
     assert len(got) == len(exact)
     errors = []
     for r in got.itertuples():
@@ -265,7 +276,7 @@ def test_approximate_sensors_and_quantiles(spark, sf001, msgs):
         errors.append(abs(r.active_sensors - n) / n)
     assert max(errors) <= 0.10 and sum(errors) / len(errors) <= 0.03
 
-    for r in R.temperature_quantiles(spark, sf001).toPandas().itertuples():
+    for r in R.temperature_quantiles(spark, folder).toPandas().itertuples():
         vals = sorted(temps[r.city])
         n = len(vals)
         assert r.readings == n
