@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squall.session import work_root
+
 
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds, with microseconds."""
@@ -60,28 +62,40 @@ def long_gaps(df: DataFrame, key: str, time: str, max_gap_seconds: float) -> Dat
 
 
 def time_slices(
-    df: DataFrame, time: str, partitions: int | None = None, cuts_from: DataFrame | None = None
+    df: DataFrame,
+    time: str,
+    partitions: int | None = None,
+    cuts_from: DataFrame | None = None,
+    cuts_column: str | None = None,
 ) -> DataFrame:
     """Add `_slice`: which of about `partitions` equal-count time ranges a row is in.
 
-    Boundaries are approximate quantiles of the time column (one sketch pass;
-    only the `partitions - 1` boundaries reach the driver) applied with a
-    binary-search `Bucketizer`.  Equal times always share a slice.  The
-    quantiles are taken from `cuts_from` when given - e.g. the raw table, so
-    that the sketch pass reads one stored column instead of repeating a parse.
+    Boundaries are approximate quantiles (one sketch pass; only the
+    `partitions - 1` boundaries reach the driver) applied to `time` with a
+    binary-search `Bucketizer`, so a slice is a pure function of the time
+    value and equal times share a slice.  Rows without a time get slice -1.
+    The quantiles may come from another table and column (`cuts_from`,
+    `cuts_column`) - e.g. the stored broker arrival time, which tracks event
+    time closely and is read without decoding any payload; that affects only
+    how even the slices are, never the results.
     """
     from pyspark.ml.feature import Bucketizer
 
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.withColumn("_t", F.unix_micros(F.col(time)).cast("double"))
-    sample = (cuts_from if cuts_from is not None else df).select(F.unix_micros(F.col(time)).cast("double").alias("_t"))
+    source = cuts_from if cuts_from is not None else df
+    sample = source.select(F.unix_micros(F.col(cuts_column or time)).cast("double").alias("_t"))
     probabilities = [i / n for i in range(1, n)]
     cuts = sample.where(F.col("_t").isNotNull()).approxQuantile("_t", probabilities, 1.0 / (4 * n)) if n > 1 else []
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    staged = df.withColumn("_t", F.coalesce(F.unix_micros(F.col(time)).cast("double"), F.lit(0.0)))
     if len(splits) < 3:
-        return staged.withColumn("_slice", F.lit(0)).drop("_t")
-    bucketed = Bucketizer(splits=splits, inputCol="_t", outputCol="_slice_d", handleInvalid="keep").transform(staged)
-    return bucketed.withColumn("_slice", F.col("_slice_d").cast("int")).drop("_t", "_slice_d")
+        slice_col = F.lit(0)
+        bucketed = staged
+    else:
+        bucketed = Bucketizer(splits=splits, inputCol="_t", outputCol="_slice_d").transform(staged)
+        slice_col = F.col("_slice_d").cast("int")
+    sliced = bucketed.withColumn("_slice", F.when(F.col(time).isNull(), F.lit(-1)).otherwise(slice_col))
+    return sliced.drop("_t", "_slice_d")
 
 
 def consecutive_pairs(
@@ -95,7 +109,8 @@ def consecutive_pairs(
     ignored.
     """
     rows = df.where(F.col(time).isNotNull())
-    ranged = time_slices(rows, time, partitions)
+    work_root(df.sparkSession)
+    ranged = time_slices(rows, time, partitions).checkpoint()
     inner = ranged.withColumn(
         "_inner_prev", F.lag(time).over(Window.partitionBy("_slice", *keys).orderBy(time))
     )
@@ -124,7 +139,10 @@ def running_max_before(
     maximum, and the maxima of all earlier slices (one row per slice, so at
     most `partitions` rows) are broadcast back.
     """
-    ranged = time_slices(df, order[0], partitions, cuts_from)
+    # Both branches below read the sliced rows; a reliable checkpoint computes
+    # them (and any parse upstream) once and cuts the lineage.
+    work_root(df.sparkSession)
+    ranged = time_slices(df, order[0], partitions, cuts_from).checkpoint()
     within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(within))
     per_slice = ranged.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
@@ -136,22 +154,42 @@ def running_max_before(
     )
 
 
-def longest_gap(df: DataFrame, keys: Sequence[str], time: str, partitions: int | None = None) -> DataFrame:
-    """Per key, the largest difference in seconds between consecutive non-null times.
-
-    Null when a key has fewer than two times.  Inside each time slice a window
-    over (slice, key) yields the largest inner gap; a table with one row per
-    (slice, key) - first time, last time, inner maximum - then supplies the
-    gaps across slice boundaries.  Only that small table is shuffled by key.
+def longest_gap(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    partitions: int | None = None,
+    cuts_from: DataFrame | None = None,
+    cuts_column: str | None = None,
+    summaries: dict[str, tuple[Column, str]] | None = None,
+) -> DataFrame:
+    """Per key, `max_gap_seconds`: the largest difference between consecutive non-null times.
+
+    Null when a key has fewer than two times.  Rows are shuffled once, by
+    (time slice, key); a window there yields each slice's inner gaps, and a
+    table with one row per (slice, key) - first and last time, inner maximum -
+    supplies the gaps across slice boundaries.  `summaries` maps output names
+    to (partial aggregate, combining function: 'sum', 'min' or 'max'),
+    computed in the same pass - e.g. counts over all of a key's rows,
+    including rows without a time.
     """
-    rows = time_slices(df.where(F.col(time).isNotNull()), time, partitions)
+    summaries = summaries or {}
+    rows = time_slices(df, time, partitions, cuts_from, cuts_column)
     prev = F.lag(time).over(Window.partitionBy("_slice", *keys).orderBy(time))
     inner = rows.withColumn("_gap", seconds_between(prev, F.col(time)))
     per_slice = inner.groupBy("_slice", *keys).agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_gap").alias("_inner")
+        F.min(time).alias("_first"),
+        F.max(time).alias("_last"),
+        F.max("_gap").alias("_inner"),
+        *[partial.alias(name) for name, (partial, _) in summaries.items()],
+    )
+    timed_slice = F.when(F.col("_slice") >= 0, F.col("_last"))
+    prev_last = F.last(timed_slice, ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    prev_last = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
     across = per_slice.withColumn("_across", seconds_between(prev_last, F.col("_first")))
+    combine = {"sum": F.sum, "min": F.min, "max": F.max}
     return across.groupBy(*keys).agg(
-        F.greatest(F.max("_inner"), F.max("_across")).alias("max_gap_seconds")
+        F.greatest(F.max("_inner"), F.max("_across")).alias("max_gap_seconds"),
+        *[combine[how](name).alias(name) for name, (_, how) in summaries.items()],
     )

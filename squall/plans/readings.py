@@ -296,18 +296,26 @@ def sensor_gaps(spark: SparkSession, data_dir: str, max_gap: str = "60 minutes")
 
 
 def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per sensor: counts, first/last event, longest silence, missing and out-of-range values."""
-    rows = _hashed(spark, data_dir, ("sensor_id", "timestamp", "temperature", "humidity", "wind_speed", "alert"))
-    counts = rows.groupBy("sensor_id_hash").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count("alert").alias("alerts"),
-        F.min("event_time").alias("first_event"),
-        F.max("event_time").alias("last_event"),
-        F.count_if(quality.any_missing()).alias("missing_values"),
-        F.count_if(quality.out_of_range()).alias("out_of_range"),
-    )
-    longest = longest_gap(rows.select("sensor_id_hash", "event_time"), ["sensor_id_hash"], "event_time")
-    return counts.join(longest, on="sensor_id_hash", how="left").select(
+    """One line per sensor: counts, first/last event, longest silence, missing and out-of-range values.
+
+    Everything comes out of one decode and one shuffle by (time slice, sensor),
+    so the shared factory-default id is spread over many tasks.
+    """
+    messages = _messages(spark, data_dir)
+    keys = ("sensor_id", "timestamp", "temperature", "humidity", "wind_speed", "alert")
+    rows = parse_reading_messages(messages, keys=keys).where(F.col("sensor_id").isNotNull())
+    rows = rows.withColumn("sensor_id_hash", pseudonym(F.col("sensor_id")))
+    summaries = {
+        "readings": (F.count(F.lit(1)), "sum"),
+        "alerts": (F.count("alert"), "sum"),
+        "first_event": (F.min("event_time"), "min"),
+        "last_event": (F.max("event_time"), "max"),
+        "missing_values": (F.count_if(quality.any_missing()), "sum"),
+        "out_of_range": (F.count_if(quality.out_of_range()), "sum"),
+    }
+    health = longest_gap(rows, ["sensor_id_hash"], "event_time", cuts_from=messages, cuts_column="kafka_ts",
+                         summaries=summaries)
+    return health.select(
         "sensor_id_hash", "readings", "alerts", "first_event", "last_event", "max_gap_seconds",
         "missing_values", "out_of_range",
     )
