@@ -135,6 +135,11 @@ def parse_enriched(messages: DataFrame, value: str = "value", keys=None) -> Data
     return _parse(messages, schemas.ENRICHED, ENRICHED_KEYS, keys, value)
 
 
+def with_event_time(df: DataFrame, text: str = "timestamp") -> DataFrame:
+    """Add `event_time` parsed from ISO-8601 UTC text; bad text gives null."""
+    return df.withColumn("event_time", event_time_from_text(F.col(text)))
+
+
 def filter_alerts(df: DataFrame) -> DataFrame:
     """Keep records that carry an alert text; an empty text still counts."""
     return df.where(F.col("alert").isNotNull())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from squall.functions.columns import format_double, usable
 from squall.operators import filters, geo
-from squall.operators.ranking import first_per_group, nulls_last, top_k
+from squall.operators import reports
 from squall.schemas import DEFAULT_CITY_RADIUS, PREDICTION_COLUMNS, RISK_LEVELS
 from squall.session import use_utc
 from squall.sources.tables import read_table
@@ -49,8 +49,7 @@ def _city_rows(spark: SparkSession, data_dir: str, radius: float = DEFAULT_CITY_
     return geo.assign_city(_dashboard(spark, data_dir), cities, radius)
 
 
-def _count_level(level: str):
-    return F.count_if(F.col("risk_level") == F.lit(level))
+_count_level = reports.count_level
 
 
 # -- filters --------------------------------------------------------------
@@ -111,12 +110,7 @@ SELECT p.*, c.city FROM predictions p JOIN cities c
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record count, HIGH and MEDIUM counts and mean confidence of the dashboard rows."""
-    return _dashboard(spark, data_dir).agg(
-        F.count(F.lit(1)).alias("records"),
-        _count_level("HIGH").alias("high"),
-        _count_level("MEDIUM").alias("medium"),
-        F.round(F.avg("confidence"), 2).alias("mean_confidence"),
-    )
+    return reports.headline(_dashboard(spark, data_dir))
 
 
 DASHBOARD_SUMMARY_SQL = f"""
@@ -128,7 +122,7 @@ FROM ({DASHBOARD_ROWS_SQL})
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard rows per risk level."""
-    return _dashboard(spark, data_dir).groupBy("risk_level").agg(F.count(F.lit(1)).alias("count"))
+    return reports.risk_distribution(_dashboard(spark, data_dir))
 
 
 RISK_DISTRIBUTION_SQL = f"SELECT risk_level, count(*) AS count FROM ({DASHBOARD_ROWS_SQL}) GROUP BY 1"
@@ -136,12 +130,7 @@ RISK_DISTRIBUTION_SQL = f"SELECT risk_level, count(*) AS count FROM ({DASHBOARD_
 
 def event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard rows per non-null predicted event."""
-    return (
-        _dashboard(spark, data_dir)
-        .where(F.col("predicted_event").isNotNull())
-        .groupBy("predicted_event")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    return reports.event_distribution(_dashboard(spark, data_dir))
 
 
 EVENT_DISTRIBUTION_SQL = f"""
@@ -152,12 +141,7 @@ WHERE predicted_event IS NOT NULL GROUP BY 1
 
 def city_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: dashboard alerts, HIGH and MEDIUM counts, mean confidence to 2 decimals."""
-    return _city_rows(spark, data_dir).groupBy("city").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        _count_level("HIGH").alias("high"),
-        _count_level("MEDIUM").alias("medium"),
-        F.round(F.avg("confidence"), 2).alias("mean_confidence"),
-    )
+    return reports.headline(_city_rows(spark, data_dir), by=["city"])
 
 
 CITY_RISK_SUMMARY_SQL = f"""
@@ -190,34 +174,17 @@ FROM ({CITY_ROWS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2
 
 def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rounded 'lat, lon' labels among the dashboard rows."""
-    return geo.with_location_label(_dashboard(spark, data_dir)).select("location").distinct()
+    return reports.distinct_locations(_dashboard(spark, data_dir))
 
 
 def location_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rounded location label: dashboard alerts in total and per level."""
-    return (
-        geo.with_location_label(_dashboard(spark, data_dir))
-        .groupBy("location")
-        .agg(
-            F.count(F.lit(1)).alias("alerts"),
-            _count_level("HIGH").alias("high"),
-            _count_level("MEDIUM").alias("medium"),
-            _count_level("LOW").alias("low"),
-        )
-    )
+    return reports.location_risk_counts(_dashboard(spark, data_dir))
 
 
 def risk_heatmap(spark: SparkSession, data_dir: str, cell: float = 0.05) -> DataFrame:
     """Confidence-weighted alert density per lat/lon grid cell."""
-    return (
-        geo.grid_cell(_dashboard(spark, data_dir), cell)
-        .groupBy("lat_cell", "lon_cell")
-        .agg(
-            F.count(F.lit(1)).alias("alerts"),
-            F.sum("confidence").alias("weight"),
-            _count_level("HIGH").alias("high"),
-        )
-    )
+    return reports.risk_heatmap(_dashboard(spark, data_dir), cell)
 
 
 RISK_HEATMAP_SQL = f"""
@@ -248,13 +215,7 @@ GROUP BY 1, 2
 
 def city_top_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, its most confident dashboard alert (ties: earliest, then smallest id)."""
-    order = [-F.col("confidence"), *nulls_last(F.col("event_time")), *nulls_last(F.col("sensor_id_hash"))]
-    return first_per_group(
-        _city_rows(spark, data_dir),
-        ["city"],
-        order,
-        ["sensor_id_hash", "event_time", "risk_level", "alert", "confidence"],
-    )
+    return reports.city_top_alert(_city_rows(spark, data_dir))
 
 
 CITY_TOP_ALERT_SQL = f"""
@@ -264,35 +225,10 @@ SELECT city, sensor_id_hash, event_time, risk_level, alert, confidence FROM (
   FROM ({CITY_ROWS_SQL})) WHERE rn = 1
 """
 
-_BANNER_HEAD = {
-    # Banner heading and severity per risk level; any other level reads as LOW.
-    "HIGH": ("error", "🚨 HIGH RISK"),
-    "MEDIUM": ("warning", "⚠ MEDIUM RISK"),
-    "LOW": ("success", "✅ LOW RISK"),
-}
-
 
 def risk_banner(df: DataFrame) -> DataFrame:
-    """Add `severity` and `message` for a row with risk_level, alert and confidence."""
-    level = F.col("risk_level")
-    severity = (
-        F.when(level == "HIGH", F.lit(_BANNER_HEAD["HIGH"][0]))
-        .when(level == "MEDIUM", F.lit(_BANNER_HEAD["MEDIUM"][0]))
-        .otherwise(F.lit(_BANNER_HEAD["LOW"][0]))
-    )
-    head = (
-        F.when(level == "HIGH", F.lit(_BANNER_HEAD["HIGH"][1]))
-        .when(level == "MEDIUM", F.lit(_BANNER_HEAD["MEDIUM"][1]))
-        .otherwise(F.lit(_BANNER_HEAD["LOW"][1]))
-    )
-    message = F.concat(
-        head,
-        F.lit("\n\n"),
-        F.coalesce(F.col("alert"), F.lit("")),
-        F.lit("\n\nConfidence: "),
-        format_double(F.col("confidence")),
-    )
-    return df.withColumn("severity", severity).withColumn("message", message)
+    """Add `severity` and `message` for rows with risk_level, alert and confidence."""
+    return reports.risk_banner(df)
 
 
 def city_risk_banner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,38 +238,19 @@ def city_risk_banner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_first_alert(spark: SparkSession, data_dir: str, label: str | None = None) -> DataFrame:
     """Per rounded location label, its earliest dashboard alert (optionally one label only)."""
-    rows = geo.with_location_label(_dashboard(spark, data_dir))
-    if label is not None:
-        rows = rows.where(F.col("location") == F.lit(label))
-    order = [*nulls_last(F.col("event_time")), *nulls_last(F.col("sensor_id_hash"))]
-    return first_per_group(
-        rows,
-        ["location"],
-        order,
-        ["event_time", "sensor_id_hash", "risk_level", "alert", "confidence"],
-    )
+    return reports.location_first_alert(_dashboard(spark, data_dir), label)
 
 
 # -- ordered fetches -------------------------------------------------------
 
 def dashboard_fetch(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """The n newest stored predictions (latest event time first, nulls last)."""
-    order = [F.col("event_time").desc_nulls_last(), F.col("sensor_id_hash").asc_nulls_last()]
-    return _predictions(spark, data_dir).orderBy(*order).limit(n).select(*PREDICTION_COLUMNS)
+    return reports.fetch_records(_predictions(spark, data_dir), n)
 
 
 def top_alerts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most confident dashboard alerts, ranked from 1."""
-    order = [
-        F.col("confidence").desc(),
-        F.col("event_time").asc_nulls_last(),
-        F.col("sensor_id_hash").asc_nulls_last(),
-    ]
-    ranked = top_k(_dashboard(spark, data_dir), k, order)
-    return ranked.select(
-        "rank", "sensor_id_hash", "event_time", "alert", "predicted_event", "risk_level",
-        "confidence", "lat", "lon",
-    )
+    return reports.top_alerts(_dashboard(spark, data_dir), k)
 
 
 # -- trends ----------------------------------------------------------------
@@ -345,19 +262,12 @@ def _bucketed(spark: SparkSession, data_dir: str, bucket: str) -> DataFrame:
 
 def temperature_trend(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
     """Mean temperature of the dashboard rows per event-time bucket."""
-    return _bucketed(spark, data_dir, bucket).groupBy("bucket_start").agg(
-        F.count(F.lit(1)).alias("row_count"), F.avg("temperature").alias("mean_temperature")
-    )
+    return reports.temperature_trend(_dashboard(spark, data_dir), bucket)
 
 
 def confidence_trend(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
     """Mean, min and max confidence of the dashboard rows per event-time bucket."""
-    return _bucketed(spark, data_dir, bucket).groupBy("bucket_start").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.avg("confidence").alias("mean_confidence"),
-        F.min("confidence").alias("min_confidence"),
-        F.max("confidence").alias("max_confidence"),
-    )
+    return reports.confidence_trend(_dashboard(spark, data_dir), bucket)
 
 
 CONFIDENCE_TREND_SQL = f"""

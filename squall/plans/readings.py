@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.functions.columns import interval_seconds, pseudonym, usable
-from squall.operators import geo, quality
+from squall.operators import geo, quality, reports, windows
 from squall.operators.parsing import parse_readings as parse_reading_messages
 from squall.operators.ranking import top_k
 from squall.operators.sequence import long_gaps, longest_gap, running_max_before, seconds_between
@@ -140,11 +140,7 @@ def dedup_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per event-time minute."""
-    return (
-        _timed(spark, data_dir)
-        .groupBy(F.window("event_time", "1 minute").start.alias("minute_start"))
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    return reports.records_per_minute(_timed(spark, data_dir))
 
 
 def arrival_lag_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,22 +187,8 @@ def window_aggregates(spark: SparkSession, data_dir: str, size: str = "5 minutes
 
 
 def window_summary(readings: DataFrame, size: str = "5 minutes") -> DataFrame:
-    """Window counts and min/mean/max of each measurement over usable values."""
-    aggs = [F.count(F.lit(1)).alias("readings"), F.count("alert").alias("alerts")]
-    for m in ("temperature", "humidity", "wind_speed"):
-        aggs += [
-            _min_usable(m).alias(f"min_{m}"),
-            _mean_usable(m).alias(f"mean_{m}"),
-            _max_usable(m).alias(f"max_{m}"),
-        ]
-    return (
-        readings.groupBy(F.window("event_time", size).alias("w"))
-        .agg(*aggs)
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *[a for a in [
-            "readings", "alerts", "min_temperature", "mean_temperature", "max_temperature",
-            "min_humidity", "mean_humidity", "max_humidity", "min_wind_speed", "mean_wind_speed",
-            "max_wind_speed"]])
-    )
+    """Window counts and min/mean/max of each measurement (see `operators.windows`)."""
+    return windows.window_aggregates(readings, size)
 
 
 def city_window_aggregates(spark: SparkSession, data_dir: str, size: str = "5 minutes") -> DataFrame:

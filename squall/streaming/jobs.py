@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from squall.operators import classify, inference
+from squall.operators import classify, inference, windows
 from squall.operators.parsing import filter_alerts, parse_alerts, parse_enriched, parse_readings, pseudonymize
-from squall.plans.readings import window_summary
 from squall.schemas import LABELS, PREDICTION_COLUMNS
 from squall.sources import predictions, topics
 
@@ -182,7 +181,7 @@ def windowed_readings(messages: DataFrame, size: str = "5 minutes", delay: str =
     """
     keys = ("timestamp", "temperature", "humidity", "wind_speed", "alert")
     readings = parse_readings(messages, keys=keys).where(F.col("event_time").isNotNull())
-    return window_summary(readings.withWatermark("event_time", delay), size)
+    return windows.window_aggregates(windows.bound_lateness(readings, delay), size)
 
 
 def start_window_aggregates(
