@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squall.functions.columns import format_double, usable
@@ -363,3 +363,61 @@ def dedup_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated a million times is reduced before the shuffle.
     """
     return _predictions(spark, data_dir).select(*PREDICTION_COLUMNS).dropDuplicates()
+
+
+# -- further reports ---------------------------------------------------------
+
+def sensor_alert_bursts(spark: SparkSession, data_dir: str, min_alerts: int = 3, size: str = "5 minutes") -> DataFrame:
+    """Sensors that raised at least `min_alerts` stored alerts within one event-time window.
+
+    A device (or a shared default id) flooding the alert feed shows up here
+    before it skews the per-city figures.  Per (sensor_id_hash, window_start):
+    alerts, high (HIGH rows) and max_confidence (NaN ignored).  Rows without
+    a sensor id or event time are skipped.
+    """
+    c = F.col("confidence")
+    rows = _predictions(spark, data_dir).where(F.col("sensor_id_hash").isNotNull() & F.col("event_time").isNotNull())
+    return (
+        rows.groupBy("sensor_id_hash", F.window("event_time", size).start.alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            _count_level("HIGH").alias("high"),
+            F.max(F.when(~F.isnan(c), c)).alias("max_confidence"),
+        )
+        .where(F.col("alerts") >= F.lit(min_alerts))
+    )
+
+
+SENSOR_ALERT_BURSTS_SQL = """
+SELECT sensor_id_hash, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, count(*) AS alerts,
+       count(*) FILTER (WHERE risk_level = 'HIGH') AS high,
+       max(confidence) FILTER (WHERE NOT isnan(confidence)) AS max_confidence
+FROM predictions WHERE sensor_id_hash IS NOT NULL AND event_time IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+
+def label_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, each predicted event's row count and share of the day's labelled rows.
+
+    A shift in these shares from one day to the next flags classifier drift
+    (or a change in the weather).  Rows without an event time or label are
+    skipped; the share's denominator is the day's rows with a label.
+    """
+    rows = _predictions(spark, data_dir).where(
+        F.col("event_time").isNotNull() & F.col("predicted_event").isNotNull()
+    )
+    counts = rows.groupBy(F.to_date("event_time").alias("day"), "predicted_event").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+    # At most (days x labels) rows, so the per-day total is a small window.
+    day_total = F.sum("row_count").over(Window.partitionBy("day"))
+    return counts.withColumn("share", F.col("row_count") / day_total)
+
+
+LABEL_DRIFT_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, predicted_event, count(*) AS row_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY CAST(timezone('UTC', event_time) AS DATE)) AS share
+FROM predictions WHERE event_time IS NOT NULL AND predicted_event IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import schemas
-from squall.functions.columns import risk_level, usable
+from squall.functions.columns import event_time_from_text, risk_level, usable
+from squall.operators.sequence import seconds_between
 from squall.operators.parsing import parse_document
 from squall.plans.readings import dedup_messages
 from squall.session import run_folder, use_utc
@@ -52,3 +53,30 @@ def invalid_enriched_messages(spark: SparkSession, data_dir: str, quarantine: st
     target = quarantine or run_folder(spark, "quarantine-enriched")
     bad.write.mode("append").parquet(target)
     return spark.read.parquet(target).select("kafka_partition", "kafka_offset", "reason")
+
+
+def enrichment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of event time, how long readings took to come out of the classifier.
+
+    Latency is the enriched message's broker arrival minus the reading's
+    event time, in seconds: the whole path from sensor through alert routing
+    and classification.  Messages without a readable event time are
+    skipped.  Per hour: messages, mean, max and approximate 95th-percentile
+    latency.
+    """
+    use_utc(spark)
+    parsed = parse_document(read_messages(spark, data_dir, "enriched_messages"), schemas.ENRICHED, keys=("timestamp",))
+    timed = parsed.withColumn("event_time", event_time_from_text(F.col("timestamp"))).where(
+        F.col("event_time").isNotNull()
+    )
+    latency = seconds_between(F.col("event_time"), F.col("kafka_ts"))
+    return (
+        timed.withColumn("latency", latency)
+        .groupBy(F.window("event_time", "1 hour").start.alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.avg("latency").alias("mean_latency_seconds"),
+            F.max("latency").alias("max_latency_seconds"),
+            F.percentile_approx("latency", 0.95, 10_000).alias("p95_latency_seconds"),
+        )
+    )

@@ -28,6 +28,8 @@ SQL_CHECKED = [
     ("alert_volume_trend", D.ALERT_VOLUME_TREND_SQL),
     ("high_risk_windows", D.HIGH_RISK_WINDOWS_SQL),
     ("sensor_alert_summary", D.SENSOR_ALERT_SUMMARY_SQL),
+    ("sensor_alert_bursts", D.SENSOR_ALERT_BURSTS_SQL),
+    ("label_drift_by_day", D.LABEL_DRIFT_BY_DAY_SQL),
 ]
 
 

@@ -284,3 +284,19 @@ def test_approximate_sensors_and_quantiles(spark, folder, msgs):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * n)
+
+
+def test_enrichment_latency(spark, sf001):
+    from squall.plans import messages as M
+
+    enriched = brute.read_messages(sf001, "enriched_messages")
+    timed = enriched[enriched.event_time.notna()].copy()
+    timed["latency"] = [(brute.micros(k) - brute.micros(e)) / 1e6 for k, e in zip(timed.kafka_ts, timed.event_time)]
+    timed["hour_start"] = timed.event_time.map(lambda t: _floor(t, 60))
+    exp = timed.groupby("hour_start").agg(messages=("latency", "size"), mean_latency_seconds=("latency", "mean"),
+                                          max_latency_seconds=("latency", "max")).reset_index()
+    got = M.enrichment_latency(spark, sf001).toPandas()
+    assert_same(got.drop(columns=["p95_latency_seconds"]), exp)
+    for r in got.itertuples():
+        vals = sorted(timed[timed.hour_start == pd.Timestamp(r.hour_start)].latency)
+        assert r.p95_latency_seconds in vals
