@@ -11,7 +11,9 @@ A TOPIC is a folder of Parquet message files, or a Kafka topic name when
 --kafka is given (bootstrap servers).  Checkpoints live under --checkpoint,
 one folder per query; rerunning with the same checkpoint resumes after the
 last committed micro-batch.  With several queries the application ends as
-soon as any of them stops, and the others are stopped with it.
+soon as any of them stops, and the others are stopped with it - except with
+--available-now, where each query drains its backlog and the application
+ends when all have.
 """
 
 from __future__ import annotations
@@ -27,9 +29,11 @@ from squall.sources import topics
 from squall.streaming import jobs
 
 
-def _source(spark: SparkSession, args, topic: str) -> DataFrame:
+def _source(spark: SparkSession, args, topic: str, fmt: str) -> DataFrame:
     if args.kafka:
         return topics.read_kafka_topic(spark, args.kafka, topic, args.starting_offsets, args.max_per_trigger)
+    if fmt == "text":
+        return topics.read_text_topic(spark, topic, args.max_files_per_trigger)
     return topics.read_topic(spark, topic, args.max_files_per_trigger)
 
 
@@ -53,6 +57,11 @@ def run(argv: list[str]) -> int:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--label-cues")
     parser.add_argument("--kafka", help="Kafka bootstrap servers; topics are then topic names")
+    # Folder topics: the producers' readings arrive as Parquet message files;
+    # the alert and enriched topics written by these jobs are JSON lines.
+    parser.add_argument("--readings-format", choices=["parquet", "text"], default="parquet")
+    parser.add_argument("--alerts-format", choices=["parquet", "text"], default="text")
+    parser.add_argument("--enriched-format", choices=["parquet", "text"], default="text")
     parser.add_argument("--starting-offsets", default="latest")
     parser.add_argument("--max-per-trigger", type=int)
     parser.add_argument("--max-files-per-trigger", type=int)
@@ -68,20 +77,25 @@ def run(argv: list[str]) -> int:
     queries = []
     if args.job == "readings-to-predictions":
         queries.append(jobs.start_readings_to_predictions(
-            _source(spark, args, args.readings), _scorer(spark, args.label_cues), args.table,
+            _source(spark, args, args.readings, args.readings_format), _scorer(spark, args.label_cues), args.table,
             f"{ckpt}/readings_to_predictions", trigger or {"processingTime": "30 seconds"}, files=None,
         ))
     elif args.job == "route-and-store":
         queries.append(jobs.start_route_alerts(
-            _source(spark, args, args.readings), args.alerts, f"{ckpt}/route_alerts", trigger))
+            _source(spark, args, args.readings, args.readings_format), args.alerts, f"{ckpt}/route_alerts", trigger))
         queries.append(jobs.start_store_enriched(
-            _source(spark, args, args.enriched), args.table, f"{ckpt}/store_enriched", trigger))
+            _source(spark, args, args.enriched, args.enriched_format), args.table, f"{ckpt}/store_enriched", trigger))
     else:
         queries.append(jobs.start_enrich(
-            _source(spark, args, args.alerts), _scorer(spark, args.label_cues), args.enriched,
+            _source(spark, args, args.alerts, args.alerts_format), _scorer(spark, args.label_cues), args.enriched,
             f"{ckpt}/enrich_alerts", trigger))
     try:
-        spark.streams.awaitAnyTermination()
+        if args.available_now:
+            # Draining: every query stops by itself once its backlog is done.
+            for q in queries:
+                q.awaitTermination()
+        else:
+            spark.streams.awaitAnyTermination()
     finally:
         for q in queries:
             if q.isActive:
