@@ -20,9 +20,8 @@ from squall.operators.fence import fence
 
 _UNREADABLE = "_unreadable"
 
-# Spark reads NaN and Infinity as numbers; the strict object check below does
-# not, so they are swapped for a plain number before that check runs.
-_NON_NUMERIC_TOKEN = r"\b(NaN|Infinity)\b"
+# White space JSON allows around values: space, tab, line feed, carriage return.
+_JSON_SPACE = " \t\n\r"
 
 READING_KEYS = ("sensor_id", "timestamp", "location", "temperature", "humidity", "wind_speed", "alert")
 ALERT_KEYS = ("sensor_id_hash", "timestamp", "location", "temperature", "humidity", "wind_speed", "alert")
@@ -62,23 +61,34 @@ def _decode(
     sits behind a generator, which keeps the optimizer from copying it into
     filters on the parsed fields.  Spark flags both malformed text and mere
     wrong-typed values in its corrupt-record column; only the rows it flags
-    are checked a second time, by a strict object test, to tell them apart.
+    are read a second time, with every key as a string, to tell them apart.
     """
     fields = _sub_schema(schema, keys)
     raw = F.col(value)
     text = payload_text(raw) if dict(df.dtypes)[value] == "binary" else raw
-    parse_schema = T.StructType(fields.fields + [T.StructField(_UNREADABLE, T.StringType())])
-    doc = F.from_json(
-        F.col("_text"),
-        parse_schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE, "allowNonNumericNumbers": "true"},
-    )
+    corrupt = T.StructField(_UNREADABLE, T.StringType())
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": _UNREADABLE,
+        "allowNonNumericNumbers": "true",
+        "allowSingleQuotes": "false",
+    }
+    doc = F.from_json(F.col("_text"), T.StructType(fields.fields + [corrupt]), options)
     staged = df.withColumn("_text", text).select("*", F.inline_outer(F.array(doc)))
-    is_object = F.json_object_keys(F.regexp_replace(F.col("_text"), _NON_NUMERIC_TOKEN, "0")).isNotNull()
+    # The reader flags wrong-typed values as well as malformed text.  Reading
+    # a flagged payload again with every key as a string (which takes any
+    # JSON value) tells the two apart: only malformed text or a non-object is
+    # flagged again.
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in fields.fields] + [corrupt])
+    is_object = F.from_json(F.col("_text"), as_text, options)[_UNREADABLE].isNull()
+    # A well-formed object ends with '}' (JSON white space aside); this also
+    # rejects text trailing after an object, which the JSON reader ignores.
+    closes = F.endswith(F.rtrim(F.col("_text"), F.lit(_JSON_SPACE)), F.lit("}"))
     readable = (
         F.col("_text").isNotNull()
         & (F.length(F.col("_text")) > 0)
         & F.is_valid_utf8(F.col("_text"))
+        & closes
         & F.when(F.col(_UNREADABLE).isNull(), F.lit(True)).otherwise(is_object)
     )
     flagged = staged.withColumn("_readable", F.coalesce(readable, F.lit(False)))

@@ -40,7 +40,9 @@ def test_no_python_outside_model_path(spark, sf001):
 
 def test_json_parse_reads_only_needed_keys(spark, sf001):
     text = plan(R.records_per_minute(spark, sf001))
-    assert text.count("from_json(") == 1
+    # One full parse per row; the second reader runs only inside the branch for flagged rows.
+    assert text.count("inline(array(from_json(") == 1
+    assert text.count("from_json(") == 2 and "ELSE isnull(from_json(" in text
     assert "wind_speed" not in text and "humidity" not in text and "alert" not in text
 
 

@@ -50,6 +50,9 @@ def test_parse_odd_payloads(spark):
         b'{"sensor_id": "c", "timestamp": "1780300800", "location": {"lat": 1.5, "lon": "x"}}',
         b'{"sensor_id": "d", "timestamp": "2026-02-30T01:00:00", "alert": ""}',
         b'{"sensor_id": "e", "timestamp": "2026-06-01T10:00:00.5Z", "location": 5}',
+        b'{"sensor_id": "f"} trailing text',
+        b"{'sensor_id': 'g'}",
+        b'{"sensor_id": "h", "alert": "x"}\n',
     ]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "kafka_offset long, value binary")
     got = {r.kafka_offset: r for r in parse_readings(df).collect()}
