@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import schemas
-from squall.functions.columns import event_time_from_text, risk_level, usable
-from squall.operators.sequence import seconds_between
+from squall.functions.columns import event_time_from_text
+from squall.operators.messages import dedup_messages, enriched_problem
 from squall.operators.parsing import parse_document
-from squall.plans.readings import dedup_messages
+from squall.operators.sequence import seconds_between
 from squall.session import run_folder, use_utc
-from squall.sources.tables import read_messages, read_table
+from squall.sources.tables import read_messages
 
 
 def dedup_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,27 +20,6 @@ def dedup_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_messages(read_messages(spark, data_dir, "alert_messages"))
 
 
-def enriched_problem(messages: DataFrame) -> DataFrame:
-    """Add `reason`: the first output rule a classifier message breaks, or null.
-
-    not_json, no_alert, bad_label (not one of the five labels), bad_risk (not
-    the risk rule's level for its label), bad_confidence (null, NaN or outside
-    0.2 to 1).
-    """
-    keys = ("alert", "predicted_event", "risk_level", "confidence")
-    parsed = parse_document(messages, schemas.ENRICHED, keys=keys)
-    event = F.col("predicted_event")
-    conf = F.col("confidence")
-    reason: Column = (
-        F.when(F.col("is_corrupt"), F.lit("not_json"))
-        .when(F.col("alert").isNull(), F.lit("no_alert"))
-        .when(event.isNull() | ~event.isin(*schemas.LABELS), F.lit("bad_label"))
-        .when(F.col("risk_level").isNull() | (F.col("risk_level") != risk_level(event)), F.lit("bad_risk"))
-        .when(~usable(conf) | (conf < F.lit(0.2)) | (conf > F.lit(1.0)), F.lit("bad_confidence"))
-    )
-    return parsed.withColumn("reason", reason).drop(*keys, "is_corrupt")
-
-
 def invalid_enriched_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Classifier output messages that break the output rules, with the first broken rule.
 

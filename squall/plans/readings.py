@@ -3,7 +3,7 @@
 Every query decodes the payloads with one rule (see
 `squall.operators.parsing`): UTF-8 JSON objects, wrong-typed values null,
 unreadable payloads all-null; `event_time` is the ISO-8601 UTC timestamp
-text.  Catalyst prunes the parsed schema to the keys each query uses.
+text.  Each query decodes only the payload keys it uses.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from squall.functions.columns import interval_seconds, pseudonym, usable
 from squall.operators import geo, quality, reports, windows
+from squall.operators.messages import dedup_messages, split_reading_messages
 from squall.operators.parsing import parse_readings as parse_reading_messages
 from squall.operators.ranking import top_k
 from squall.operators.sequence import long_gaps, longest_gap, running_max_before, seconds_between
@@ -72,35 +73,6 @@ def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reading_problem(df: DataFrame) -> DataFrame:
-    """Add `reason`: the first reason a parsed reading message is unusable, or null."""
-    value = F.col("value")
-    reason = (
-        F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
-        .when(F.col("is_corrupt"), F.lit("not_json"))
-        .when(F.col("sensor_id").isNull(), F.lit("no_sensor"))
-        .when(F.col("event_time").isNull(), F.lit("bad_time"))
-        .when(~usable(F.col("lat")) | ~usable(F.col("lon")), F.lit("no_location"))
-        .when(quality.any_missing(), F.lit("bad_value"))
-    )
-    return df.withColumn("reason", reason)
-
-
-_CHECKED_KEYS = ("sensor_id", "timestamp", "location", "temperature", "humidity", "wind_speed")
-
-
-def split_reading_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantined, passed): messages with a reason, and the others unchanged."""
-    # Keep the raw bytes beside the parsed fields.
-    staged = messages.withColumn("_raw", F.col("value"))
-    parsed = reading_problem(parse_reading_messages(staged, keys=_CHECKED_KEYS).withColumnRenamed("_raw", "value"))
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "value", "reason"
-    )
-    good = parsed.where(F.col("reason").isNull()).select(*messages.columns)
-    return bad, good
-
-
 def bad_reading_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Quarantine reading messages that cannot yield a usable reading.
 
@@ -114,23 +86,6 @@ def bad_reading_messages(spark: SparkSession, data_dir: str, quarantine: str | N
     return spark.read.parquet(target)
 
 
-def dedup_messages(messages: DataFrame) -> DataFrame:
-    """First arrival of each distinct payload; null and empty payloads are dropped.
-
-    Grouped by the raw bytes with a min over (kafka_ts, partition, offset),
-    which combines map-side: a payload repeated many times shrinks before the
-    shuffle instead of piling into one task.
-    """
-    value = F.col("value")
-    first = F.min(F.struct("kafka_ts", "kafka_partition", "kafka_offset")).alias("_first")
-    return (
-        messages.where(value.isNotNull() & (F.octet_length(value) > 0))
-        .groupBy("value")
-        .agg(first)
-        .select("_first.kafka_partition", "_first.kafka_offset", "_first.kafka_ts", "value")
-    )
-
-
 def dedup_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading messages with repeated deliveries removed, keeping the first arrival."""
     return dedup_messages(_messages(spark, data_dir))

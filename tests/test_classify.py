@@ -1,7 +1,5 @@
 """Lexicon scoring, batch requests and the batched model path."""
 
-import math
-
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
