@@ -57,7 +57,9 @@ def _decode(
     """Add one column per declared key (null when unreadable) and `is_corrupt`.
 
     Only `keys` (default: all of `schema`) are decoded, so long texts a query
-    does not need are never materialized.  The parse runs once per row: it
+    does not need are never materialized.  A value of the wrong JSON type -
+    a number where a string belongs, a quoted number where a double belongs -
+    reads as null while the other keys survive.  The parse runs once per row: it
     sits behind a generator, which keeps the optimizer from copying it into
     filters on the parsed fields.  Spark flags both malformed text and mere
     wrong-typed values in its corrupt-record column; only the rows it flags
@@ -73,7 +75,12 @@ def _decode(
         "allowNonNumericNumbers": "true",
         "allowSingleQuotes": "false",
     }
-    doc = F.from_json(F.col("_text"), T.StructType(fields.fields + [corrupt]), options)
+    # Spark's reader turns any JSON token into text for a string field, so
+    # string keys are read as VARIANT and kept only when the value really is
+    # a JSON string.
+    is_string = {f.name for f in fields.fields if isinstance(f.dataType, T.StringType)}
+    read_as = [T.StructField(f.name, T.VariantType()) if f.name in is_string else f for f in fields.fields]
+    doc = F.from_json(F.col("_text"), T.StructType(read_as + [corrupt]), options)
     staged = df.withColumn("_text", text).select("*", F.inline_outer(F.array(doc)))
     # The reader flags wrong-typed values as well as malformed text.  Reading
     # a flagged payload again with every key as a string (which takes any
@@ -92,7 +99,13 @@ def _decode(
         & F.when(F.col(_UNREADABLE).isNull(), F.lit(True)).otherwise(is_object)
     )
     flagged = staged.withColumn("_readable", F.coalesce(readable, F.lit(False)))
-    cleaned = [F.when(F.col("_readable"), F.col(f.name)).alias(f.name) for f in fields.fields]
+    def value_of(name: str):
+        if name in is_string:
+            v = F.col(name)
+            return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+        return F.col(name)
+
+    cleaned = [F.when(F.col("_readable"), value_of(f.name)).alias(f.name) for f in fields.fields]
     base = [c for c in df.columns if c not in fields.fieldNames()]
     return flagged.select(*base, *cleaned, (~F.col("_readable")).alias("is_corrupt"))
 
