@@ -71,22 +71,34 @@ class LexiconScorer:
         ]
         return cls(labels)
 
-    def logits(self, lowered: Column) -> list[Column]:
-        """One logit expression per label, in candidate order, over lower-cased text.
+    def logits(self, lowered: str) -> list[Column]:
+        """One logit expression per label, in candidate order, over a lower-cased text column.
 
-        A null or empty text finds no cue and scores the priors alone.
+        Each logit is written as one SQL expression - prior plus, per cue,
+        `CASE WHEN contains(text, cue) THEN weight ELSE 0 END` - so building it
+        costs one call into the JVM rather than one per cue.  A null or empty
+        text finds no cue and scores the priors alone.
         """
+        column = f"`{lowered}`"
         out = []
         for lab in self.labels:
-            logit = F.lit(lab.prior)
+            terms = [_double(lab.prior)]
             for cue, weight in lab.cues:
-                logit = logit + F.when(lowered.contains(F.lit(cue)), F.lit(weight)).otherwise(
-                    F.lit(0.0)
-                )
-            out.append(logit)
+                terms.append(f"CASE WHEN contains({column}, {_string(cue)}) THEN {_double(weight)} ELSE 0.0D END")
+            out.append(F.expr(" + ".join(terms)))
         return out
 
 
+def _string(text: str) -> str:
+    """A SQL string literal holding `text` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _double(value: float) -> str:
+    """A SQL double literal."""
+    return f"CAST({float(value)!r} AS DOUBLE)"
+
+
 def with_logits(df: DataFrame, text: str, scorer: LexiconScorer) -> tuple[DataFrame, list[str]]:
     """Add one logit column per label (`_logit0`, ...), each computed once per row.
 
@@ -96,7 +108,7 @@ def with_logits(df: DataFrame, text: str, scorer: LexiconScorer) -> tuple[DataFr
     """
     names = [f"_logit{i}" for i in range(len(scorer.labels))]
     lowered = df.withColumn("_lowered", F.lower(F.col(text)))
-    staged = lowered.withColumns(dict(zip(names, scorer.logits(F.col("_lowered"))))).drop("_lowered")
+    staged = lowered.withColumns(dict(zip(names, scorer.logits("_lowered")))).drop("_lowered")
     return staged, names
 
 

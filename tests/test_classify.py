@@ -135,3 +135,12 @@ def test_model_analyze_batch_laws(spark, sf001):
     assert ok.predicted_event.isin(LABELS).all()
     assert ((ok.confidence >= 0.2) & (ok.confidence <= 1)).all()
     assert got[got.alert.isna()].predicted_event.isna().all()
+
+
+def test_cues_with_quotes_and_backslashes(spark):
+    labels = [classify.Label("a", 1, 0.5, (("it's", 2.0), ("back\\slash", 1.5), ("ಬಿಸಿ", 4.0))),
+              classify.Label("b", 2, 1e-05, ())]
+    df = spark.createDataFrame([("It's hot",), ("a back\\slash",), ("ಬಿಸಿ ಗಾಳಿ",), ("none",), (None,)], "alert string")
+    staged, cols = classify.with_logits(df, "alert", classify.LexiconScorer(labels))
+    got = [(r._logit0, r._logit1) for r in staged.collect()]
+    assert got == [(2.5, 1e-05), (2.0, 1e-05), (4.5, 1e-05), (0.5, 1e-05), (0.5, 1e-05)]
