@@ -138,6 +138,7 @@ def test_model_analyze_batch_laws(spark, sf001):
 
 
 def test_cues_with_quotes_and_backslashes(spark):
+    # A made-up lexicon whose cues need escaping in SQL.
     labels = [classify.Label("a", 1, 0.5, (("it's", 2.0), ("back\\slash", 1.5), ("ಬಿಸಿ", 4.0))),
               classify.Label("b", 2, 1e-05, ())]
     df = spark.createDataFrame([("It's hot",), ("a back\\slash",), ("ಬಿಸಿ ಗಾಳಿ",), ("none",), (None,)], "alert string")

@@ -3,7 +3,7 @@
 import json
 import math
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ _timestamps = st.sampled_from(
 
 @st.composite
 def payloads(draw):
+    """Made-up reading payloads: objects with random keys and value types, cut or malformed text."""
     kind = draw(st.sampled_from(["object", "object", "object", "broken", "other"]))
     if kind == "other":
         return draw(st.sampled_from([b"", b"null", b"42", b"[]", b"\xff\xfe{}", b'"text"', b"{} x"]))
@@ -51,7 +52,7 @@ def _same(a, b):
     return a == b
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None)
 @given(st.lists(payloads(), min_size=1, max_size=40))
 def test_parse_matches_python_json_on_generated_payloads(spark, batch):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(batch)], "kafka_offset long, value binary")

@@ -9,6 +9,7 @@ from squall.operators.sequence import consecutive_pairs, long_gaps, running_max_
 
 
 def _rows(n=3000, seed=7):
+    """Made-up (id, key, time) rows; one hot key holds most of them."""
     rnd = random.Random(seed)
     base = datetime(2026, 6, 1)
     rows = []
