@@ -5,7 +5,8 @@ callable `model(texts, labels) -> array (len(texts), len(labels))` of
 entailment logits.  `model_logits` wraps it in an iterator pandas UDF: the
 model is loaded once per Python worker process (workers are reused across
 tasks) and fed texts in groups of `batch_size`, the short last group
-included, so rows and results stay aligned.  Softmax, best label, risk and
+included, so rows and results stay aligned.  Each distinct text is scored
+once per batch, and a bounded per-process cache skips texts seen before.  Softmax, best label, risk and
 rounding are the same column expressions the lexicon scorer uses.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from collections import OrderedDict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -64,18 +66,63 @@ def _model(loader: ModelLoader) -> Model:
     return _LOADED[key]
 
 
+# Texts remembered per worker process; alert texts repeat a great deal.
+CACHE_SIZE = 100_000
+
+
+class ScoreCache:
+    """A bounded least-recently-used map from (text, labels) to logits."""
+
+    def __init__(self, size: int = CACHE_SIZE):
+        self.size = size
+        self.items: OrderedDict = OrderedDict()
+
+    def get(self, key):
+        if key in self.items:
+            self.items.move_to_end(key)
+            return self.items[key]
+        return None
+
+    def put(self, key, value) -> None:
+        self.items[key] = value
+        self.items.move_to_end(key)
+        while len(self.items) > self.size:
+            self.items.popitem(last=False)
+
+
+_CACHE = ScoreCache()
+
+
 def score_in_groups(model: Model, texts: pd.Series, labels: Sequence[str], batch_size: int,
-                    max_chars: int | None) -> pd.Series:
-    """Logit lists for a series of texts, `batch_size` texts per model call; null -> null."""
-    out: list[list[float] | None] = [None] * len(texts)
-    present = [i for i, t in enumerate(texts) if t is not None]
-    for start in range(0, len(present), batch_size):
-        group = present[start:start + batch_size]
-        batch = [texts.iloc[i] if max_chars is None else texts.iloc[i][:max_chars] for i in group]
+                    max_chars: int | None, cache: ScoreCache | None = None) -> pd.Series:
+    """Logit lists for a series of texts; null -> null.
+
+    Each distinct text not already in `cache` is sent to the model once, in
+    groups of `batch_size` (the last group may be shorter); results are
+    spread back to every row holding that text, in row order.
+    """
+    labels = list(labels)
+    label_key = tuple(labels)
+    cache = cache if cache is not None else ScoreCache(0)
+    known: dict[str, list[float]] = {}
+    todo: dict[str, None] = {}
+    for t in texts:
+        if t is None or t in known or t in todo:
+            continue
+        hit = cache.get((t, label_key))
+        if hit is not None:
+            known[t] = hit
+        else:
+            todo[t] = None
+    todo = list(todo)
+    for start in range(0, len(todo), batch_size):
+        group = todo[start:start + batch_size]
+        batch = group if max_chars is None else [t[:max_chars] for t in group]
         logits = np.asarray(model(batch, labels), dtype="float64")
-        for row, i in enumerate(group):
-            out[i] = logits[row].tolist()
-    return pd.Series(out, index=texts.index, dtype=object)
+        for row, t in enumerate(group):
+            known[t] = logits[row].tolist()
+            cache.put((t, label_key), known[t])
+    return pd.Series([None if t is None else known[t] for t in texts], index=texts.index, dtype=object)
 
 
 def model_logits(
@@ -92,7 +139,7 @@ def model_logits(
     def logits_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _model(load_model)
         for texts in batches:
-            yield score_in_groups(model, texts, labels, batch_size, max_chars)
+            yield score_in_groups(model, texts, labels, batch_size, max_chars, _CACHE)
 
     return logits_udf(text)
 

@@ -119,7 +119,7 @@ def test_groups_of_32_with_short_last_group():
 
     def model(texts, labels):
         calls.append(len(texts))
-        return np.zeros((len(texts), len(labels)))
+        return np.array([[float(len(t)), 0, 0, 0, 0] for t in texts])
 
     series = pd.Series([f"t{i}" for i in range(70)] + [None])
     out = inference.score_in_groups(model, series, LABELS, 32, None)
@@ -127,6 +127,24 @@ def test_groups_of_32_with_short_last_group():
     assert out.iloc[-1] is None and len(out) == 71
 
 
+def test_repeated_texts_scored_once_and_aligned():
+    import numpy as np
+
+    seen = []
+
+    def model(texts, labels):
+        seen.extend(texts)
+        return np.array([[float(len(t)), 0, 0, 0, 0] for t in texts])
+
+    cache = inference.ScoreCache(10)
+    series = pd.Series(["aa", "b", "aa", None, "ccc", "b"])
+    out = inference.score_in_groups(model, series, LABELS, 32, None, cache)
+    assert seen == ["aa", "b", "ccc"]
+    assert [None if v is None else v[0] for v in out] == [2.0, 1.0, 2.0, None, 3.0, 1.0]
+    again = inference.score_in_groups(model, pd.Series(["ccc", "dddd"]), LABELS, 32, None, cache)
+    assert seen == ["aa", "b", "ccc", "dddd"] and again.iloc[0][0] == 3.0
+
+
 def test_model_analyze_batch_laws(spark, sf001):
     got = C.model_analyze_batch(spark, sf001).toPandas()
     exp = C.analyze_batch(spark, sf001).toPandas()
