@@ -105,16 +105,16 @@ def score_in_groups(model: Model, texts: pd.Series, labels: Sequence[str], batch
     label_key = tuple(labels)
     cache = cache if cache is not None else ScoreCache(0)
     known: dict[str, list[float]] = {}
-    todo: dict[str, None] = {}
+    pending: dict[str, None] = {}
     for t in texts:
-        if t is None or t in known or t in todo:
+        if t is None or t in known or t in pending:
             continue
         hit = cache.get((t, label_key))
         if hit is not None:
             known[t] = hit
         else:
-            todo[t] = None
-    todo = list(todo)
+            pending[t] = None
+    todo = list(pending)
     for start in range(0, len(todo), batch_size):
         group = todo[start:start + batch_size]
         batch = group if max_chars is None else [t[:max_chars] for t in group]
