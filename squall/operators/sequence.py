@@ -193,3 +193,31 @@ def longest_gap(
         F.greatest(F.max("_inner"), F.max("_across")).alias("max_gap_seconds"),
         *[combine[how](name).alias(name) for name, (_, how) in summaries.items()],
     )
+
+
+def consecutive_gaps(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    partitions: int | None = None,
+    cuts_from: DataFrame | None = None,
+    cuts_column: str | None = None,
+) -> DataFrame:
+    """Every gap between consecutive non-null times of a key: (keys..., gap_seconds).
+
+    Gaps inside a time slice come from a window over (slice, key); the gap
+    into each slice's first row comes from a table with one row per
+    (slice, key).  The slim sliced rows are checkpointed because both steps
+    read them.
+    """
+    work_root(df.sparkSession)
+    slim = df.where(F.col(time).isNotNull()).select(*keys, time)
+    rows = time_slices(slim, time, partitions, cuts_from, cuts_column).checkpoint()
+    prev = F.lag(time).over(Window.partitionBy("_slice", *keys).orderBy(time))
+    inner = rows.select(*keys, seconds_between(prev, F.col(time)).alias("gap_seconds"))
+    per_slice = rows.groupBy("_slice", *keys).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    prev_last = F.last("_last", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    across = per_slice.select(*keys, seconds_between(prev_last, F.col("_first")).alias("gap_seconds"))
+    return inner.unionByName(across).where(F.col("gap_seconds").isNotNull())

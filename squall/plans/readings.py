@@ -18,7 +18,7 @@ from squall.operators import geo, quality, reports, windows
 from squall.operators.messages import dedup_messages, split_reading_messages
 from squall.operators.parsing import parse_readings as parse_reading_messages
 from squall.operators.ranking import top_k
-from squall.operators.sequence import long_gaps, longest_gap, running_max_before, seconds_between
+from squall.operators.sequence import consecutive_gaps, long_gaps, longest_gap, running_max_before, seconds_between
 from squall.schemas import DEFAULT_CITY_RADIUS
 from squall.session import run_folder, use_utc
 from squall.sources.tables import read_messages, read_table
@@ -326,3 +326,29 @@ def busiest_sensors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     return ranked.select(
         "rank", "sensor_id_hash", "readings", (F.col("readings") / total).alias("share")
     )
+
+
+def sensor_reporting_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: how regularly it reports - intervals between consecutive readings.
+
+    Sensors are meant to report every 10 to 30 minutes; a long median points
+    at a sensor on the wrong schedule, a long 95th percentile at one that
+    drops out.  Per sensor_id_hash with at least two timed readings: the
+    number of intervals, the approximate median and 95th percentile
+    (percentile_approx, accuracy 10,000) and the longest interval, in
+    seconds.  Repeated times give intervals of zero.
+    """
+    messages = _messages(spark, data_dir)
+    rows = _hashed(spark, data_dir).where(F.col("event_time").isNotNull())
+    gaps = consecutive_gaps(rows, ["sensor_id_hash"], "event_time", cuts_from=messages, cuts_column="kafka_ts")
+    q = F.percentile_approx("gap_seconds", [0.5, 0.95], 10_000)
+    return (
+        gaps.groupBy("sensor_id_hash")
+        .agg(F.count(F.lit(1)).alias("intervals"), q.alias("_q"), F.max("gap_seconds").alias("max_interval_seconds"))
+        .select(
+            "sensor_id_hash", "intervals",
+            F.col("_q")[0].alias("median_interval_seconds"),
+            F.col("_q")[1].alias("p95_interval_seconds"),
+            "max_interval_seconds",
+        )
+    )

@@ -303,3 +303,43 @@ def test_enrichment_latency(spark, sf001):
     for r in got.itertuples():
         vals = sorted(timed[timed.hour_start == pd.Timestamp(r.hour_start)].latency)
         assert r.p95_latency_seconds in vals
+
+
+def test_sensor_reporting_interval(spark, folder, sensors):
+    got = R.sensor_reporting_interval(spark, folder).toPandas().set_index("sensor_id_hash")
+    expected_keys = set()
+    for sid, g in sensors.groupby("sensor_id_hash"):
+        times = sorted(t for t in g.event_time if t is not None and not pd.isna(t))
+        gaps = sorted((brute.micros(b) - brute.micros(a)) / 1e6 for a, b in zip(times, times[1:]))
+        if not gaps:
+            continue
+        expected_keys.add(sid)
+        row = got.loc[sid]
+        n = len(gaps)
+        assert row.intervals == n and row.max_interval_seconds == gaps[-1]
+        for q, v in ((0.5, row.median_interval_seconds), (0.95, row.p95_interval_seconds)):
+            ranks = [i + 1 for i, x in enumerate(gaps) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 1
+    assert set(got.index) == expected_keys
+
+
+def test_consecutive_gaps_hot_key(spark):
+    import random
+    from datetime import timedelta
+
+    from squall.operators.sequence import consecutive_gaps
+
+    rnd = random.Random(3)
+    # Made-up times; one key holds most rows.
+    rows = [("hot" if rnd.random() < 0.7 else f"k{rnd.randrange(9)}",
+             datetime(2026, 6, 1) + timedelta(seconds=rnd.randrange(100000))) for _ in range(2500)]
+    df = spark.createDataFrame(rows, "key string, t timestamp")
+    got = sorted((r.key, r.gap_seconds) for r in consecutive_gaps(df, ["key"], "t", partitions=7).collect())
+    by_key = {}
+    for k, t in rows:
+        by_key.setdefault(k, []).append(t)
+    expected = []
+    for k, ts in by_key.items():
+        ts.sort()
+        expected += [(k, (b - a).total_seconds()) for a, b in zip(ts, ts[1:])]
+    assert got == sorted(expected)
