@@ -6,6 +6,10 @@
         --readings TOPIC --alerts TOPIC --enriched TOPIC --table PATH --checkpoint PATH
     spark-submit squall/streaming/app.py enrich \\
         --alerts TOPIC --enriched TOPIC --checkpoint PATH --label-cues PATH
+    spark-submit squall/streaming/app.py window-aggregates \\
+        --readings TOPIC --table PATH --checkpoint PATH [--window '5 minutes'] [--delay '2 minutes']
+    spark-submit squall/streaming/app.py dedup-readings \\
+        --readings TOPIC --table PATH --checkpoint PATH [--horizon '10 minutes']
 
 A TOPIC is a folder of Parquet message files, or a Kafka topic name when
 --kafka is given (bootstrap servers).  Checkpoints live under --checkpoint,
@@ -49,7 +53,9 @@ def _scorer(spark: SparkSession, path: str) -> LexiconScorer:
 
 def run(argv: list[str]) -> int:
     parser = argparse.ArgumentParser(prog="squall-stream")
-    parser.add_argument("job", choices=["readings-to-predictions", "route-and-store", "enrich"])
+    parser.add_argument(
+        "job", choices=["readings-to-predictions", "route-and-store", "enrich", "window-aggregates", "dedup-readings"]
+    )
     parser.add_argument("--readings")
     parser.add_argument("--alerts")
     parser.add_argument("--enriched")
@@ -67,6 +73,9 @@ def run(argv: list[str]) -> int:
     parser.add_argument("--max-files-per-trigger", type=int)
     parser.add_argument("--trigger", help="processing-time trigger, e.g. '30 seconds'")
     parser.add_argument("--available-now", action="store_true", help="drain what is there, then stop")
+    parser.add_argument("--window", default="5 minutes", help="window length for window-aggregates")
+    parser.add_argument("--delay", default="2 minutes", help="accepted lateness for window-aggregates")
+    parser.add_argument("--horizon", default="10 minutes", help="de-duplication horizon for dedup-readings")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"squall-{args.job}").getOrCreate()
@@ -85,6 +94,14 @@ def run(argv: list[str]) -> int:
             _source(spark, args, args.readings, args.readings_format), args.alerts, f"{ckpt}/route_alerts", trigger))
         queries.append(jobs.start_store_enriched(
             _source(spark, args, args.enriched, args.enriched_format), args.table, f"{ckpt}/store_enriched", trigger))
+    elif args.job == "window-aggregates":
+        queries.append(jobs.start_window_aggregates(
+            _source(spark, args, args.readings, args.readings_format), args.table, f"{ckpt}/window_aggregates",
+            args.window, args.delay, trigger))
+    elif args.job == "dedup-readings":
+        queries.append(jobs.start_deduplicated_readings(
+            _source(spark, args, args.readings, args.readings_format), args.table, f"{ckpt}/dedup_readings",
+            args.horizon, trigger))
     else:
         queries.append(jobs.start_enrich(
             _source(spark, args, args.alerts, args.alerts_format), _scorer(spark, args.label_cues), args.enriched,
