@@ -421,3 +421,48 @@ SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, predicted_event, count(
 FROM predictions WHERE event_time IS NOT NULL AND predicted_event IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def city_risk_escalations(
+    spark: SparkSession, data_dir: str, min_rise: float = 0.3, min_high: int = 2
+) -> DataFrame:
+    """City-hours where the share of HIGH dashboard alerts jumps, as escalation triggers.
+
+    Per city and UTC hour with dashboard rows: alerts, high, high_share
+    (high / alerts) and previous_share, the same city's share in the hour
+    just before (0 when that hour had no rows).  A row is kept when
+    high_share - previous_share >= min_rise and high >= min_high.  The
+    hour-over-hour step is a window over the per-(city, hour) table, at most
+    one row per hour per city.
+    """
+    rows = _city_rows(spark, data_dir).where(F.col("event_time").isNotNull())
+    hourly = rows.groupBy("city", F.window("event_time", "1 hour").start.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("alerts"), _count_level("HIGH").alias("high")
+    )
+    hourly = hourly.withColumn("high_share", F.col("high") / F.col("alerts"))
+    by_hour = Window.partitionBy("city").orderBy("hour_start")
+    prev_hour = F.lag("hour_start").over(by_hour)
+    prev_share = F.lag("high_share").over(by_hour)
+    adjacent = prev_hour == F.col("hour_start") - F.expr("INTERVAL 1 HOUR")
+    flagged = hourly.withColumn("previous_share", F.when(adjacent, prev_share).otherwise(F.lit(0.0)))
+    return flagged.where(
+        (F.col("high_share") - F.col("previous_share") >= F.lit(min_rise)) & (F.col("high") >= F.lit(min_high))
+    ).select("city", "hour_start", "alerts", "high", "high_share", "previous_share")
+
+
+CITY_RISK_ESCALATIONS_SQL = f"""
+WITH hourly AS (
+  SELECT city, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start, count(*) AS alerts,
+         count(*) FILTER (WHERE risk_level = 'HIGH') AS high
+  FROM ({CITY_ROWS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2),
+shares AS (
+  SELECT *, high / alerts AS high_share,
+         lag(hour_start) OVER (PARTITION BY city ORDER BY hour_start) AS prev_hour,
+         lag(high / alerts) OVER (PARTITION BY city ORDER BY hour_start) AS prev_share
+  FROM hourly)
+SELECT city, hour_start, alerts, high, high_share,
+       CASE WHEN prev_hour = hour_start - INTERVAL 1 HOUR THEN prev_share ELSE 0.0 END AS previous_share
+FROM shares
+WHERE high_share - (CASE WHEN prev_hour = hour_start - INTERVAL 1 HOUR THEN prev_share ELSE 0.0 END) >= 0.3
+  AND high >= 2
+"""

@@ -30,6 +30,7 @@ SQL_CHECKED = [
     ("sensor_alert_summary", D.SENSOR_ALERT_SUMMARY_SQL),
     ("sensor_alert_bursts", D.SENSOR_ALERT_BURSTS_SQL),
     ("label_drift_by_day", D.LABEL_DRIFT_BY_DAY_SQL),
+    ("city_risk_escalations", D.CITY_RISK_ESCALATIONS_SQL),
 ]
 
 
