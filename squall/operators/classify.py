@@ -10,8 +10,8 @@ rounded confidence.  Two scorers ship with the library:
   the lower-cased text.  It is made of column expressions only, so it runs
   inside whole-stage codegen and on streams.  It is a keyword lexicon, not a
   zero-shot model.
-* `ModelScorer` (see `squall.operators.inference`), which runs a pretrained
-  model on the executors through an Arrow-batched pandas UDF.
+* A model loader (see `squall.operators.inference`): a pretrained model run on
+  the executors through an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ MAX_LEXICON_ROWS = 10_000
 
 @dataclass(frozen=True)
 class Label:
+    """A candidate label: its place in the candidate order, prior logit and weighted cues."""
+
     name: str
     position: int
     prior: float
