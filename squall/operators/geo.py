@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from squall.functions.columns import location_label, usable
 from squall.schemas import DEFAULT_CITY_RADIUS
-from squall.sources.tables import small_enough
-
-# Up to this many cities the box index is broadcast to every task; beyond it
-# the join shuffles on the grid cell instead.
-MAX_BROADCAST_CITIES = 200_000
 
 
 def city_cells(cities: DataFrame, radius: float, cell: float) -> DataFrame:
@@ -58,13 +53,16 @@ def assign_city(
     Rows in two overlapping boxes appear twice; rows in none, or without
     usable coordinates, are dropped.  `extra` names further city columns to
     carry (e.g. base_temp).
+
+    The cell index holds at most four rows per city.  Spark's planner
+    broadcasts it when its size estimate is under
+    `spark.sql.autoBroadcastJoinThreshold`; a larger index is joined by a
+    shuffle on the cell, where adaptive execution splits a hot cell.
     """
     if radius < 0:
         return df.withColumn("city", F.lit(None).cast("string")).where(F.lit(False))
     cell = 2.0 * radius if radius > 0 else 1.0
     index = city_cells(cities, radius, cell)
-    if small_enough(cities, MAX_BROADCAST_CITIES):
-        index = F.broadcast(index)
     located = (
         df.where(usable(F.col("lat")) & usable(F.col("lon")))
         .withColumn("_cell_lat", F.floor(F.col("lat") / F.lit(cell)))
