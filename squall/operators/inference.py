@@ -35,14 +35,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers.
+    """Make this package importable in the Python workers of a local session.
 
     The UDF refers to the library's own functions, so its workers must be able
-    to import it.  A zip of the package is added once per application with
-    `addPyFile` (the same as passing it to spark-submit --py-files).
+    to import it.  On a cluster, ship the package with spark-submit
+    --py-files (or install it on the executors); in local mode a zip of it is
+    added once per application with `addPyFile`.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     import squall
 

@@ -78,7 +78,11 @@ def run(argv: list[str]) -> int:
     parser.add_argument("--horizon", default="10 minutes", help="de-duplication horizon for dedup-readings")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"squall-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"squall-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     use_utc(spark)
     trigger = _trigger(args)
     ckpt = args.checkpoint.rstrip("/")
