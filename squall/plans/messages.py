@@ -31,7 +31,7 @@ def invalid_enriched_messages(spark: SparkSession, data_dir: str, quarantine: st
     bad = checked.where(F.col("reason").isNotNull()).select("kafka_partition", "kafka_offset", "value", "reason")
     target = quarantine or run_folder(spark, "quarantine-enriched")
     bad.write.mode("append").parquet(target)
-    return spark.read.parquet(target).select("kafka_partition", "kafka_offset", "reason")
+    return spark.read.schema(bad.schema).parquet(target).select("kafka_partition", "kafka_offset", "reason")
 
 
 def enrichment_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def bad_reading_messages(spark: SparkSession, data_dir: str, quarantine: str | N
     bad, _ = split_reading_messages(_messages(spark, data_dir))
     target = quarantine or run_folder(spark, "quarantine-readings")
     bad.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(bad.schema).parquet(target)
 
 
 def dedup_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -343,3 +343,17 @@ def test_consecutive_gaps_hot_key(spark):
         ts.sort()
         expected += [(k, (b - a).total_seconds()) for a, b in zip(ts, ts[1:])]
     assert got == sorted(expected)
+
+
+def test_quarantine_with_nothing_to_quarantine(spark, tmp_path):
+    from squall import schemas
+    from squall.operators.messages import split_reading_messages
+
+    # One made-up, fully valid reading.
+    good = b'{"sensor_id": "s1", "timestamp": "2026-06-01T00:00:00", "location": {"lat": 1.0, "lon": 2.0}, ' \
+           b'"temperature": 20.0, "humidity": 50.0, "wind_speed": 3.0, "alert": null}'
+    df = spark.createDataFrame([(0, 1, datetime(2026, 6, 1), good)], schemas.MESSAGE)
+    bad, passed = split_reading_messages(df)
+    bad.write.parquet(str(tmp_path / "q"))
+    assert spark.read.schema(bad.schema).parquet(str(tmp_path / "q")).count() == 0
+    assert passed.count() == 1
