@@ -6,8 +6,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from squall.schemas import PREDICTION_COLUMNS
+from squall.schemas import PREDICTION, PREDICTION_COLUMNS
 from squall.session import run_folder, use_utc
 from squall.sources import predictions
 from squall.sources.tables import read_table, table_path
@@ -61,7 +62,8 @@ def compact_predictions(
     use_utc(spark)
     out = target or run_folder(spark, "compacted-predictions")
     predictions.compact(read_table(spark, data_dir, "predictions"), out, target_file_bytes)
-    return spark.read.parquet(out).select(*PREDICTION_COLUMNS, "day")
+    laid_out = T.StructType(PREDICTION.fields + [T.StructField("day", T.DateType())])
+    return spark.read.schema(laid_out).parquet(out).select(*PREDICTION_COLUMNS, "day")
 
 
 def switch_table(spark: SparkSession, table: str, new_path: str) -> None:
