@@ -81,3 +81,20 @@ def test_longest_gap(spark):
         ts.sort()
         gaps = [(b - a).total_seconds() for a, b in zip(ts, ts[1:])]
         assert got[k] == (max(gaps) if gaps else None)
+
+
+def test_time_slices_split_a_hot_key(spark):
+    from squall.operators.sequence import time_slices
+
+    rnd = random.Random(11)
+    base = datetime(2026, 6, 1)
+    # Made-up rows: one key holds 80% of them.
+    rows = [("hot" if rnd.random() < 0.8 else f"k{rnd.randrange(50)}", base + timedelta(seconds=rnd.randrange(172800)))
+            for _ in range(20000)]
+    df = spark.createDataFrame(rows, "key string, t timestamp")
+    n = 8
+    sliced = time_slices(df, "t", partitions=n)
+    sizes = [r["count"] for r in sliced.groupBy("_slice", "key").count().where("key = 'hot'").collect()]
+    hot = sum(1 for k, _ in rows if k == "hot")
+    assert len(sizes) == n and max(sizes) <= 1.5 * hot / n
+    assert sliced.where("_slice < 0").count() == 0
