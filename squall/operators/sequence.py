@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squall.session import work_root
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -94,7 +93,11 @@ def time_slices(
     else:
         bucketed = Bucketizer(splits=splits, inputCol="_t", outputCol="_slice_d").transform(staged)
         slice_col = F.col("_slice_d").cast("int")
-    sliced = bucketed.withColumn("_slice", F.when(F.col(time).isNull(), F.lit(-1)).otherwise(slice_col))
+    # Never null; saying so keeps joins on the slice from adding not-null
+    # filters that would make plan branches differ and defeat shuffle reuse.
+    sliced = bucketed.withColumn(
+        "_slice", F.coalesce(F.when(F.col(time).isNull(), F.lit(-1)).otherwise(slice_col), F.lit(-1))
+    )
     return sliced.drop("_t", "_slice_d")
 
 
@@ -103,25 +106,26 @@ def consecutive_pairs(
 ) -> DataFrame:
     """Each row with `_prev`, the previous `time` of the same key in time order.
 
-    The first row of a key gets null.  Inside a time slice a window over
-    (slice, key) finds the predecessor; a slice's first row takes the last
-    time of the key's previous non-empty slice.  Rows with null `time` are
-    ignored.
+    The first row of a key gets null; rows with null `time` are ignored.
+    Rows are shuffled once, by (time slice, key): inside a slice a window
+    finds the predecessor, and a slice's first row takes the last time of the
+    key's previous non-empty slice from a window over first rows alone.
     """
-    rows = df.where(F.col(time).isNotNull())
-    work_root(df.sparkSession)
-    ranged = time_slices(rows, time, partitions).checkpoint()
-    inner = ranged.withColumn(
-        "_inner_prev", F.lag(time).over(Window.partitionBy("_slice", *keys).orderBy(time))
+    rows = time_slices(df.where(F.col(time).isNotNull()), time, partitions)
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(time)
+    windowed = rows.select(
+        *df.columns,
+        "_slice",
+        F.lag(time).over(in_slice).alias("_inner_prev"),
+        F.row_number().over(in_slice).alias("_rank"),
+        F.max(time).over(Window.partitionBy("_slice", *keys)).alias("_last"),
     )
-    ends = ranged.groupBy("_slice", *keys).agg(F.max(time).alias("_slice_last"))
-    carry = ends.withColumn(
-        "_carry", F.lag("_slice_last").over(Window.partitionBy(*keys).orderBy("_slice"))
-    ).select("_slice", *keys, "_carry")
-    joined = inner.join(carry, on=["_slice", *keys], how="inner")
-    return joined.withColumn("_prev", F.coalesce(F.col("_inner_prev"), F.col("_carry"))).drop(
-        "_inner_prev", "_carry", "_slice"
+    prev_last = F.last("_last", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
+    firsts = windowed.where(F.col("_rank") == 1).select(*df.columns, prev_last.alias("_prev"))
+    others = windowed.where(F.col("_rank") > 1).select(*df.columns, F.col("_inner_prev").alias("_prev"))
+    return firsts.unionByName(others)
 
 
 def running_max_before(
@@ -135,23 +139,26 @@ def running_max_before(
     """Add `name`: the largest `value` among all rows strictly earlier in `order`.
 
     A global prefix maximum without a single-task window.  `order[0]` must be a
-    timestamp; rows are sliced on it, each slice computes its own running
-    maximum, and the maxima of all earlier slices (one row per slice, so at
-    most `partitions` rows) are broadcast back.
+    timestamp; rows are sliced on it and shuffled once by slice.  One window
+    pass gives each row the running maximum inside its slice and each slice
+    its own maximum; the maxima of all earlier slices (one row per slice, so
+    at most `partitions` rows) are then broadcast back.  Both steps read the
+    same shuffle, which Spark reuses.
     """
-    # Both branches below read the sliced rows; a reliable checkpoint computes
-    # them (and any parse upstream) once and cuts the lineage.
-    work_root(df.sparkSession)
-    ranged = time_slices(df, order[0], partitions, cuts_from).checkpoint()
-    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.max(value).over(within))
-    per_slice = ranged.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
+    ranged = time_slices(df, order[0], partitions, cuts_from)
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+    windowed = ranged.select(
+        *df.columns,
+        "_slice",
+        F.max(value).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_local"),
+        F.max(value).over(Window.partitionBy("_slice")).alias("_slice_max"),
+        F.row_number().over(in_slice).alias("_rank"),
+    )
+    per_slice = windowed.where(F.col("_rank") == 1).select("_slice", "_slice_max")
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_slice.select("_slice", F.max("_slice_max").over(earlier).alias("_carry"))
-    joined = local.join(F.broadcast(carry), on="_slice", how="inner")
-    return joined.withColumn(name, F.greatest(F.col("_local"), F.col("_carry"))).drop(
-        "_local", "_carry", "_slice"
-    )
+    joined = windowed.join(F.broadcast(carry), on="_slice", how="left")
+    return joined.withColumn(name, F.greatest(F.col("_local"), F.col("_carry"))).select(*df.columns, name)
 
 
 def longest_gap(
@@ -205,19 +212,27 @@ def consecutive_gaps(
 ) -> DataFrame:
     """Every gap between consecutive non-null times of a key: (keys..., gap_seconds).
 
-    Gaps inside a time slice come from a window over (slice, key); the gap
-    into each slice's first row comes from a table with one row per
-    (slice, key).  The slim sliced rows are checkpointed because both steps
-    read them.
+    Rows are shuffled once, by (time slice, key).  One window pass gives each
+    row its gap to the previous row of the slice, and the first row of each
+    (slice, key) the slice's first and last time; the gap into that first row
+    then comes from a window over those first rows alone (one per slice and
+    key).  Both steps read the same shuffle, which Spark reuses.
     """
-    work_root(df.sparkSession)
-    slim = df.where(F.col(time).isNotNull()).select(*keys, time)
-    rows = time_slices(slim, time, partitions, cuts_from, cuts_column).checkpoint()
-    prev = F.lag(time).over(Window.partitionBy("_slice", *keys).orderBy(time))
-    inner = rows.select(*keys, seconds_between(prev, F.col(time)).alias("gap_seconds"))
-    per_slice = rows.groupBy("_slice", *keys).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    rows = time_slices(df.where(F.col(time).isNotNull()).select(*keys, time), time, partitions, cuts_from, cuts_column)
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(time)
+    whole_slice = Window.partitionBy("_slice", *keys)
+    windowed = rows.select(
+        *keys,
+        "_slice",
+        seconds_between(F.lag(time).over(in_slice), F.col(time)).alias("gap_seconds"),
+        F.row_number().over(in_slice).alias("_rank"),
+        F.min(time).over(whole_slice).alias("_first"),
+        F.max(time).over(whole_slice).alias("_last"),
+    )
+    inner = windowed.select(*keys, "gap_seconds")
+    firsts = windowed.where(F.col("_rank") == 1)
     prev_last = F.last("_last", ignorenulls=True).over(
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    across = per_slice.select(*keys, seconds_between(prev_last, F.col("_first")).alias("gap_seconds"))
+    across = firsts.select(*keys, seconds_between(prev_last, F.col("_first")).alias("gap_seconds"))
     return inner.unionByName(across).where(F.col("gap_seconds").isNotNull())
