@@ -50,3 +50,10 @@ def test_top_one_per_city_is_an_aggregate(spark, sf001):
     text = plan(D.city_top_alert(spark, sf001))
     assert "HashAggregate" in text or "ObjectHashAggregate" in text or "SortAggregate" in text
     assert "Window" not in text
+
+
+def test_two_step_ordered_queries_decode_once(spark, sf001):
+    for df in (R.watermark_late_readings(spark, sf001), R.sensor_reporting_interval(spark, sf001)):
+        df.collect()
+        text = plan(df)
+        assert "ReusedExchange" in text
