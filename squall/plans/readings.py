@@ -352,3 +352,32 @@ def sensor_reporting_interval(spark: SparkSession, data_dir: str) -> DataFrame:
             "max_interval_seconds",
         )
     )
+
+
+def city_temperature_anomalies(spark: SparkSession, data_dir: str, z: float = 3.0) -> DataFrame:
+    """Readings more than `z` standard deviations from their city-hour's mean temperature.
+
+    A spike detector that assumes no daily curve: per city and UTC hour the
+    mean and sample standard deviation of usable temperatures (fault codes
+    included, as sent), then each reading is compared with its own
+    city-hour.  The statistics are one row per city-hour and are joined back
+    by (city, hour); groups with fewer than two readings or no spread give no
+    anomalies.  Columns: kafka_partition, kafka_offset, city, hour_start,
+    event_time, temperature, mean_temperature, stddev_temperature, z_score.
+    """
+    keys = ("sensor_id", "timestamp", "location", "temperature")
+    rows = _timed(spark, data_dir, keys).where(usable(F.col("temperature")))
+    located = _in_cities(rows, spark, data_dir).withColumn(
+        "hour_start", F.window("event_time", "1 hour").start
+    )
+    stats = located.groupBy("city", "hour_start").agg(
+        F.avg("temperature").alias("mean_temperature"),
+        F.stddev_samp("temperature").alias("stddev_temperature"),
+    ).where(F.col("stddev_temperature") > 0)
+    scored = located.join(stats, on=["city", "hour_start"], how="inner").withColumn(
+        "z_score", (F.col("temperature") - F.col("mean_temperature")) / F.col("stddev_temperature")
+    )
+    return scored.where(F.abs(F.col("z_score")) > F.lit(z)).select(
+        "kafka_partition", "kafka_offset", "city", "hour_start", "event_time", "temperature",
+        "mean_temperature", "stddev_temperature", "z_score",
+    )

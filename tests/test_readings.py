@@ -357,3 +357,29 @@ def test_quarantine_with_nothing_to_quarantine(spark, tmp_path):
     bad.write.parquet(str(tmp_path / "q"))
     assert spark.read.schema(bad.schema).parquet(str(tmp_path / "q")).count() == 0
     assert passed.count() == 1
+
+
+def test_city_temperature_anomalies(spark, folder, msgs):
+    import statistics
+
+    timed = msgs[msgs.event_time.notna() & msgs.temperature.map(brute.usable)]
+    groups = {}
+    for r, c in _city_rows(folder, timed):
+        groups.setdefault((c["city"], _floor(r.event_time, 60)), []).append(r)
+    rows = []
+    for (city, hour), members in groups.items():
+        temps = [m.temperature for m in members]
+        if len(temps) < 2:
+            continue
+        mean, sd = statistics.fmean(temps), statistics.stdev(temps)
+        if sd <= 0:
+            continue
+        for m in members:
+            zs = (m.temperature - mean) / sd
+            if abs(zs) > 3:
+                rows.append(dict(kafka_partition=m.kafka_partition, kafka_offset=m.kafka_offset, city=city, hour_start=hour,
+                                 event_time=m.event_time, temperature=m.temperature, mean_temperature=mean,
+                                 stddev_temperature=sd, z_score=zs))
+    got = R.city_temperature_anomalies(spark, folder).toPandas()
+    assert len(rows) > 0
+    assert_same(got, pd.DataFrame(rows)[list(got.columns)], rel=1e-6)
