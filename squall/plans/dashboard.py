@@ -466,3 +466,41 @@ FROM shares
 WHERE high_share - (CASE WHEN prev_hour = hour_start - INTERVAL 1 HOUR THEN prev_share ELSE 0.0 END) >= 0.3
   AND high >= 2
 """
+
+
+def repeated_sensor_alerts(spark: SparkSession, data_dir: str, within: str = "30 minutes") -> DataFrame:
+    """Alerts a sensor sent again, same text, within `within` of its previous copy.
+
+    Tells re-sent alerts from new ones before they inflate the dashboard
+    counts.  Stored rows with a sensor id, alert text (compared exactly) and
+    event time are put in time order per (sensor, text); each row whose
+    previous copy lies at most `within` earlier is a repeat.  Columns:
+    sensor_id_hash, alert, previous_time, event_time, gap_seconds.  Built on
+    the time-sliced consecutive pairs, so one chatty sensor does not sit in a
+    single task.
+    """
+    from squall.functions.columns import interval_seconds
+    from squall.operators.sequence import consecutive_pairs, seconds_between
+
+    rows = _predictions(spark, data_dir).where(
+        F.col("sensor_id_hash").isNotNull() & F.col("alert").isNotNull() & F.col("event_time").isNotNull()
+    )
+    pairs = consecutive_pairs(rows.select("sensor_id_hash", "alert", "event_time"), ["sensor_id_hash", "alert"], "event_time")
+    gap = seconds_between(F.col("_prev"), F.col("event_time"))
+    return (
+        pairs.where(F.col("_prev").isNotNull())
+        .select("sensor_id_hash", "alert", F.col("_prev").alias("previous_time"), "event_time", gap.alias("gap_seconds"))
+        .where(F.col("gap_seconds") <= F.lit(interval_seconds(within)))
+    )
+
+
+REPEATED_SENSOR_ALERTS_SQL = """
+SELECT sensor_id_hash, alert, previous_time, event_time, gap_seconds FROM (
+  SELECT sensor_id_hash, alert, event_time,
+         lag(event_time) OVER (PARTITION BY sensor_id_hash, alert ORDER BY event_time) AS previous_time,
+         (epoch_us(event_time) - epoch_us(lag(event_time) OVER (PARTITION BY sensor_id_hash, alert ORDER BY event_time))) / 1e6
+           AS gap_seconds
+  FROM predictions
+  WHERE sensor_id_hash IS NOT NULL AND alert IS NOT NULL AND event_time IS NOT NULL)
+WHERE previous_time IS NOT NULL AND gap_seconds <= 1800
+"""

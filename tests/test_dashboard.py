@@ -31,6 +31,7 @@ SQL_CHECKED = [
     ("sensor_alert_bursts", D.SENSOR_ALERT_BURSTS_SQL),
     ("label_drift_by_day", D.LABEL_DRIFT_BY_DAY_SQL),
     ("city_risk_escalations", D.CITY_RISK_ESCALATIONS_SQL),
+    ("repeated_sensor_alerts", D.REPEATED_SENSOR_ALERTS_SQL),
 ]
 
 
