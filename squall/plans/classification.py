@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from squall.functions.columns import usable
 from squall.operators import classify, geo
+from squall.operators.inference import LexiconModelLoader, analyze_batch_with_model
 from squall.operators.filters import filter_confidence
 from squall.operators.parsing import filter_alerts, parse_readings
-from squall.schemas import DEFAULT_CITY_RADIUS
+from squall.schemas import DEFAULT_CITY_RADIUS, LABELS
 from squall.session import use_utc
 from squall.sources.tables import read_messages, read_table
 
@@ -76,8 +77,6 @@ def city_alert_summary(spark: SparkSession, data_dir: str, radius: float = DEFAU
 
 
 def _model_loader(spark: SparkSession, data_dir: str, load_model):
-    from squall.operators.inference import LexiconModelLoader
-
     return load_model or LexiconModelLoader(lexicon(spark, data_dir))
 
 
@@ -89,9 +88,6 @@ def model_analyze_batch(spark: SparkSession, data_dir: str, load_model=None, bat
     multilingual zero-shot model; without one, the folder's label-cue lexicon
     stands in as the model so the batched path can run.
     """
-    from squall.operators.inference import analyze_batch_with_model
-    from squall.schemas import LABELS
-
     use_utc(spark)
     requests = read_table(spark, data_dir, "analyze_requests")
     return analyze_batch_with_model(requests, _model_loader(spark, data_dir, load_model), LABELS, batch_size, max_chars)

@@ -13,9 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from squall.functions.columns import usable
+from squall.functions.columns import interval_seconds, usable
 from squall.operators import filters, geo
 from squall.operators import reports
+from squall.operators.sequence import consecutive_pairs, seconds_between
 from squall.schemas import DEFAULT_CITY_RADIUS, PREDICTION_COLUMNS, RISK_LEVELS
 from squall.session import use_utc
 from squall.sources.tables import read_table
@@ -479,9 +480,6 @@ def repeated_sensor_alerts(spark: SparkSession, data_dir: str, within: str = "30
     the time-sliced consecutive pairs, so one chatty sensor does not sit in a
     single task.
     """
-    from squall.functions.columns import interval_seconds
-    from squall.operators.sequence import consecutive_pairs, seconds_between
-
     rows = _predictions(spark, data_dir).where(
         F.col("sensor_id_hash").isNotNull() & F.col("alert").isNotNull() & F.col("event_time").isNotNull()
     )
