@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from squall.functions.columns import interval_seconds, usable
+from squall.functions.columns import interval_seconds, risk_level, usable
 from squall.operators import filters, geo
 from squall.operators import reports
 from squall.operators.sequence import consecutive_pairs, seconds_between
@@ -502,3 +502,41 @@ SELECT sensor_id_hash, alert, previous_time, event_time, gap_seconds FROM (
   WHERE sensor_id_hash IS NOT NULL AND alert IS NOT NULL AND event_time IS NOT NULL)
 WHERE previous_time IS NOT NULL AND gap_seconds <= 1800
 """
+
+
+def risk_rule_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and UTC day, how often the stored risk level disagrees with the risk rule.
+
+    A quality measure of the predictions table: stored rows with an event
+    time and a predicted event, inside a city's box (usable coordinates,
+    every city whose box holds them), count as rows; a row is mismatched
+    when its risk_level is null or differs from the rule's level for its
+    predicted event (HIGH for cyclone, flood, storm; MEDIUM for heatwave;
+    LOW otherwise).  Columns: city, day, rows, mismatched, share.
+    """
+    rows = _predictions(spark, data_dir).where(
+        F.col("event_time").isNotNull() & F.col("predicted_event").isNotNull()
+    )
+    located = geo.assign_city(rows, read_table(spark, data_dir, "cities"), DEFAULT_CITY_RADIUS)
+    expected = risk_level(F.col("predicted_event"))
+    wrong = F.col("risk_level").isNull() | (F.col("risk_level") != expected)
+    return (
+        located.groupBy("city", F.to_date("event_time").alias("day"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(wrong).alias("mismatched"))
+        .withColumn("share", F.col("mismatched") / F.col("rows"))
+    )
+
+
+RISK_RULE_MISMATCH_RATE_SQL = """
+SELECT city, day, count(*) AS rows, count(*) FILTER (WHERE wrong) AS mismatched,
+       count(*) FILTER (WHERE wrong) / count(*) AS share
+FROM (
+  SELECT c.city, CAST(timezone('UTC', p.event_time) AS DATE) AS day,
+         p.risk_level IS NULL OR p.risk_level <> CASE WHEN p.predicted_event IN ('cyclone', 'flood', 'storm') THEN 'HIGH'
+                                                      WHEN p.predicted_event = 'heatwave' THEN 'MEDIUM' ELSE 'LOW' END AS wrong
+  FROM predictions p JOIN cities c
+    ON p.lat BETWEEN c.lat - 0.6 AND c.lat + 0.6 AND p.lon BETWEEN c.lon - 0.6 AND c.lon + 0.6
+  WHERE p.event_time IS NOT NULL AND p.predicted_event IS NOT NULL
+    AND NOT isnan(p.lat) AND NOT isnan(p.lon))
+GROUP BY 1, 2
+"""

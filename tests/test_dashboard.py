@@ -32,6 +32,7 @@ SQL_CHECKED = [
     ("label_drift_by_day", D.LABEL_DRIFT_BY_DAY_SQL),
     ("city_risk_escalations", D.CITY_RISK_ESCALATIONS_SQL),
     ("repeated_sensor_alerts", D.REPEATED_SENSOR_ALERTS_SQL),
+    ("risk_rule_mismatch_rate", D.RISK_RULE_MISMATCH_RATE_SQL),
 ]
 
 
