@@ -102,30 +102,40 @@ def time_slices(
 
 
 def consecutive_pairs(
-    df: DataFrame, keys: Sequence[str], time: str, partitions: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    partitions: int | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each row with `_prev`, the previous `time` of the same key in time order.
 
-    The first row of a key gets null; rows with null `time` are ignored.
+    Columns named in `carry` also get the previous row's value as
+    `_prev_<name>`; rows with equal times are ordered by the carried values.
+    The first row of a key gets nulls; rows with null `time` are ignored.
     Rows are shuffled once, by (time slice, key): inside a slice a window
-    finds the predecessor, and a slice's first row takes the last time of the
-    key's previous non-empty slice from a window over first rows alone.
+    finds the predecessor, and a slice's first row takes the key's last row
+    of the previous non-empty slice from a window over first rows alone.
     """
+    order = [time, *carry]
     rows = time_slices(df.where(F.col(time).isNotNull()), time, partitions)
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(time)
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    snapshot = F.struct(*[F.col(c).alias(c) for c in order])
     windowed = rows.select(
         *df.columns,
         "_slice",
-        F.lag(time).over(in_slice).alias("_inner_prev"),
+        F.lag(snapshot).over(in_slice).alias("_inner_prev"),
         F.row_number().over(in_slice).alias("_rank"),
-        F.max(time).over(Window.partitionBy("_slice", *keys)).alias("_last"),
+        F.max(snapshot).over(Window.partitionBy("_slice", *keys)).alias("_last"),
     )
     prev_last = F.last("_last", ignorenulls=True).over(
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    firsts = windowed.where(F.col("_rank") == 1).select(*df.columns, prev_last.alias("_prev"))
-    others = windowed.where(F.col("_rank") > 1).select(*df.columns, F.col("_inner_prev").alias("_prev"))
-    return firsts.unionByName(others)
+    firsts = windowed.where(F.col("_rank") == 1).select(*df.columns, prev_last.alias("_before"))
+    others = windowed.where(F.col("_rank") > 1).select(*df.columns, F.col("_inner_prev").alias("_before"))
+    both = firsts.unionByName(others)
+    previous = [F.col("_before")[time].alias("_prev")] + [F.col("_before")[c].alias(f"_prev_{c}") for c in carry]
+    return both.select(*df.columns, *previous)
 
 
 def running_max_before(

@@ -18,7 +18,14 @@ from squall.operators import geo, quality, reports, windows
 from squall.operators.messages import dedup_messages, split_reading_messages
 from squall.operators.parsing import parse_readings as parse_reading_messages
 from squall.operators.ranking import top_k
-from squall.operators.sequence import consecutive_gaps, long_gaps, longest_gap, running_max_before, seconds_between
+from squall.operators.sequence import (
+    consecutive_gaps,
+    consecutive_pairs,
+    long_gaps,
+    longest_gap,
+    running_max_before,
+    seconds_between,
+)
 from squall.schemas import DEFAULT_CITY_RADIUS
 from squall.session import run_folder, use_utc
 from squall.sources.tables import read_messages, read_table
@@ -381,3 +388,32 @@ def city_temperature_anomalies(spark: SparkSession, data_dir: str, z: float = 3.
         "kafka_partition", "kafka_offset", "city", "hour_start", "event_time", "temperature",
         "mean_temperature", "stddev_temperature", "z_score",
     )
+
+
+def sensor_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive readings of a sensor that fall in different city boxes.
+
+    A relocated device, swapped coordinates or an id shared by devices in
+    several cities show up as changes.  Each reading with a sensor id, event
+    time and usable coordinates is labelled with the cities whose boxes hold
+    it (sorted names joined by ', ', '' for none); readings are put in time
+    order per sensor (equal times by label), and every consecutive pair whose
+    labels differ is a change: sensor_id_hash, previous_time, event_time,
+    from_cities, to_cities.
+    """
+    keys = ("sensor_id", "timestamp", "location")
+    rows = _hashed(spark, data_dir, keys).where(
+        F.col("event_time").isNotNull() & usable(F.col("lat")) & usable(F.col("lon"))
+    )
+    slim = rows.select("kafka_partition", "kafka_offset", "sensor_id_hash", "event_time", "lat", "lon")
+    labelled = geo.with_city_label(slim, read_table(spark, data_dir, "cities"), ("kafka_partition", "kafka_offset"))
+    pairs = consecutive_pairs(
+        labelled.select("sensor_id_hash", "event_time", "cities"), ["sensor_id_hash"], "event_time", carry=["cities"]
+    )
+    return pairs.where(F.col("_prev").isNotNull() & (F.col("_prev_cities") != F.col("cities"))).select(
+        "sensor_id_hash",
+        F.col("_prev").alias("previous_time"),
+        "event_time",
+        F.col("_prev_cities").alias("from_cities"),
+        F.col("cities").alias("to_cities"),
+    )

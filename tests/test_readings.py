@@ -383,3 +383,22 @@ def test_city_temperature_anomalies(spark, folder, msgs):
     got = R.city_temperature_anomalies(spark, folder).toPandas()
     assert len(rows) > 0
     assert_same(got, pd.DataFrame(rows)[list(got.columns)], rel=1e-6)
+
+
+def test_sensor_city_changes(spark, folder, sensors):
+    cities = brute.cities(folder)
+    rows = []
+    for sid, g in sensors.groupby("sensor_id_hash"):
+        seq = []
+        for r in g.itertuples():
+            if r.event_time is None or pd.isna(r.event_time) or not (brute.usable(r.lat) and brute.usable(r.lon)):
+                continue
+            label = ", ".join(sorted(c["city"] for c in brute.in_cities(r.lat, r.lon, cities)))
+            seq.append((pd.Timestamp(r.event_time), label))
+        seq.sort()
+        for (t0, a), (t1, b) in zip(seq, seq[1:]):
+            if a != b:
+                rows.append(dict(sensor_id_hash=sid, previous_time=t0, event_time=t1, from_cities=a, to_cities=b))
+    got = R.sensor_city_changes(spark, folder).toPandas()
+    assert len(rows) > 0
+    assert_same(got, pd.DataFrame(rows)[list(got.columns)])
