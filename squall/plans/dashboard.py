@@ -483,24 +483,27 @@ def repeated_sensor_alerts(spark: SparkSession, data_dir: str, within: str = "30
     rows = _predictions(spark, data_dir).where(
         F.col("sensor_id_hash").isNotNull() & F.col("alert").isNotNull() & F.col("event_time").isNotNull()
     )
-    pairs = consecutive_pairs(rows.select("sensor_id_hash", "alert", "event_time"), ["sensor_id_hash", "alert"], "event_time")
+    slim = rows.select("sensor_id_hash", "alert", "event_time")
+    pairs = consecutive_pairs(slim, ["sensor_id_hash", "alert"], "event_time")
     gap = seconds_between(F.col("_prev"), F.col("event_time"))
     return (
         pairs.where(F.col("_prev").isNotNull())
-        .select("sensor_id_hash", "alert", F.col("_prev").alias("previous_time"), "event_time", gap.alias("gap_seconds"))
+        .select(
+            "sensor_id_hash", "alert", F.col("_prev").alias("previous_time"), "event_time", gap.alias("gap_seconds")
+        )
         .where(F.col("gap_seconds") <= F.lit(interval_seconds(within)))
     )
 
 
 REPEATED_SENSOR_ALERTS_SQL = """
-SELECT sensor_id_hash, alert, previous_time, event_time, gap_seconds FROM (
+SELECT sensor_id_hash, alert, previous_time, event_time,
+       (epoch_us(event_time) - epoch_us(previous_time)) / 1e6 AS gap_seconds
+FROM (
   SELECT sensor_id_hash, alert, event_time,
-         lag(event_time) OVER (PARTITION BY sensor_id_hash, alert ORDER BY event_time) AS previous_time,
-         (epoch_us(event_time) - epoch_us(lag(event_time) OVER (PARTITION BY sensor_id_hash, alert ORDER BY event_time))) / 1e6
-           AS gap_seconds
+         lag(event_time) OVER (PARTITION BY sensor_id_hash, alert ORDER BY event_time) AS previous_time
   FROM predictions
   WHERE sensor_id_hash IS NOT NULL AND alert IS NOT NULL AND event_time IS NOT NULL)
-WHERE previous_time IS NOT NULL AND gap_seconds <= 1800
+WHERE previous_time IS NOT NULL AND (epoch_us(event_time) - epoch_us(previous_time)) / 1e6 <= 1800
 """
 
 
@@ -532,8 +535,10 @@ SELECT city, day, count(*) AS rows, count(*) FILTER (WHERE wrong) AS mismatched,
        count(*) FILTER (WHERE wrong) / count(*) AS share
 FROM (
   SELECT c.city, CAST(timezone('UTC', p.event_time) AS DATE) AS day,
-         p.risk_level IS NULL OR p.risk_level <> CASE WHEN p.predicted_event IN ('cyclone', 'flood', 'storm') THEN 'HIGH'
-                                                      WHEN p.predicted_event = 'heatwave' THEN 'MEDIUM' ELSE 'LOW' END AS wrong
+         p.risk_level IS NULL OR p.risk_level <> CASE
+           WHEN p.predicted_event IN ('cyclone', 'flood', 'storm') THEN 'HIGH'
+           WHEN p.predicted_event = 'heatwave' THEN 'MEDIUM'
+           ELSE 'LOW' END AS wrong
   FROM predictions p JOIN cities c
     ON p.lat BETWEEN c.lat - 0.6 AND c.lat + 0.6 AND p.lon BETWEEN c.lon - 0.6 AND c.lon + 0.6
   WHERE p.event_time IS NOT NULL AND p.predicted_event IS NOT NULL

@@ -155,7 +155,8 @@ def window_summary(readings: DataFrame, size: str = "5 minutes") -> DataFrame:
 
 def city_window_aggregates(spark: SparkSession, data_dir: str, size: str = "5 minutes") -> DataFrame:
     """Per city and event-time window: readings, alerts, mean temperature, strongest wind."""
-    rows = _in_cities(_timed(spark, data_dir, ("timestamp", "location", "temperature", "wind_speed", "alert")), spark, data_dir)
+    keys = ("timestamp", "location", "temperature", "wind_speed", "alert")
+    rows = _in_cities(_timed(spark, data_dir, keys), spark, data_dir)
     return rows.groupBy("city", F.window("event_time", size).start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("alert").alias("alerts"),
@@ -166,7 +167,8 @@ def city_window_aggregates(spark: SparkSession, data_dir: str, size: str = "5 mi
 
 def city_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and UTC hour: readings and mean temperature, humidity and wind speed."""
-    rows = _in_cities(_timed(spark, data_dir, ("timestamp", "location", "temperature", "humidity", "wind_speed")), spark, data_dir)
+    keys = ("timestamp", "location", "temperature", "humidity", "wind_speed")
+    rows = _in_cities(_timed(spark, data_dir, keys), spark, data_dir)
     return rows.groupBy("city", F.window("event_time", "1 hour").start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         _mean_usable("temperature").alias("mean_temperature"),
@@ -176,7 +178,8 @@ def city_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _timed(spark, data_dir, ("sensor_id", "timestamp", "location", "temperature")).where(usable(F.col("temperature")))
+    keys = ("sensor_id", "timestamp", "location", "temperature")
+    rows = _timed(spark, data_dir, keys).where(usable(F.col("temperature")))
     return quality.with_residual(_in_cities(rows, spark, data_dir, extra=("base_temp",)))
 
 
@@ -214,7 +217,10 @@ def temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
         _in_cities(rows, spark, data_dir)
         .groupBy("city")
         .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
-        .select("city", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+        .select(
+            "city", "readings",
+            F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
+        )
     )
 
 
