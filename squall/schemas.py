@@ -104,3 +104,34 @@ RISK_LEVELS = ("HIGH", "MEDIUM", "LOW")
 # Dashboard defaults: all levels, confidence threshold, city box half-width.
 DEFAULT_MIN_CONFIDENCE = 0.5
 DEFAULT_CITY_RADIUS = 0.6
+
+# A batch classification request: a list of texts.
+REQUEST = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("alerts", T.ArrayType(T.StringType())),
+    ]
+)
+
+# A row of the label-cue lexicon: one cue (or none) of one label.
+LABEL_CUE = T.StructType(
+    [
+        T.StructField("label", T.StringType()),
+        T.StructField("label_pos", T.IntegerType()),
+        T.StructField("prior", T.DoubleType()),
+        T.StructField("cue", T.StringType()),
+        T.StructField("weight", T.DoubleType()),
+    ]
+)
+
+# Declared schemas of the stored tables, so reads never infer them.
+TABLES = {
+    "reading_messages": MESSAGE,
+    "alert_messages": MESSAGE,
+    "enriched_messages": MESSAGE,
+    "predictions": PREDICTION,
+    "cities": CITY,
+    "label_cues": LABEL_CUE,
+    "analyze_requests": REQUEST,
+}

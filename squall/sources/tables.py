@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squall import schemas
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table `name` inside a data folder (one Parquet dataset per table)."""
@@ -11,8 +13,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read a stored table; column pruning and filters reach the Parquet scan.
+
+    Tables of this library are read with their declared schema (no footer
+    reads to infer one); other tables are read as they are.
+    """
+    schema = schemas.TABLES.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def small_enough(df: DataFrame, max_rows: int) -> bool:
