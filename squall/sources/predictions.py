@@ -30,13 +30,19 @@ def write_predictions(
     files: int | None = 1,
     partition_by: list[str] | None = None,
     name: str | None = None,
+    by_day: bool = False,
 ) -> StreamingQuery:
     """Append prediction rows to a Parquet folder, exactly once per micro-batch.
 
     The file sink records each committed batch in `_spark_metadata`, so a
     restart on the same checkpoint neither loses nor repeats rows.  The
-    default trigger is every 30 seconds.
+    default trigger is every 30 seconds.  `by_day` lays the folder out by the
+    UTC date of event_time (`day=...`), so scans of a date range read only
+    those folders.
     """
+    if by_day:
+        df = df.withColumn("day", F.to_date("event_time"))
+        partition_by = [*(partition_by or []), "day"]
     rows = df.select(*PREDICTION_COLUMNS, *(partition_by or []))
     if files:
         rows = limit_output_files(rows, files)

@@ -76,6 +76,7 @@ def run(argv: list[str]) -> int:
     parser.add_argument("--window", default="5 minutes", help="window length for window-aggregates")
     parser.add_argument("--delay", default="2 minutes", help="accepted lateness for window-aggregates")
     parser.add_argument("--horizon", default="10 minutes", help="de-duplication horizon for dedup-readings")
+    parser.add_argument("--by-day", action="store_true", help="lay the predictions table out by event date")
     args = parser.parse_args(argv)
 
     spark = (
@@ -92,12 +93,14 @@ def run(argv: list[str]) -> int:
         queries.append(jobs.start_readings_to_predictions(
             _source(spark, args, args.readings, args.readings_format), _scorer(spark, args.label_cues), args.table,
             f"{ckpt}/readings_to_predictions", trigger or {"processingTime": "30 seconds"}, files=None,
+            by_day=args.by_day,
         ))
     elif args.job == "route-and-store":
         queries.append(jobs.start_route_alerts(
             _source(spark, args, args.readings, args.readings_format), args.alerts, f"{ckpt}/route_alerts", trigger))
         queries.append(jobs.start_store_enriched(
-            _source(spark, args, args.enriched, args.enriched_format), args.table, f"{ckpt}/store_enriched", trigger))
+            _source(spark, args, args.enriched, args.enriched_format), args.table, f"{ckpt}/store_enriched", trigger,
+            by_day=args.by_day))
     elif args.job == "window-aggregates":
         queries.append(jobs.start_window_aggregates(
             _source(spark, args, args.readings, args.readings_format), args.table, f"{ckpt}/window_aggregates",

@@ -138,10 +138,11 @@ def start_store_enriched(
     checkpoint: str,
     trigger: dict | None = None,
     files: int | None = 1,
+    by_day: bool = False,
 ) -> StreamingQuery:
     """Run enriched topic -> Parquet predictions folder (30-second trigger, one file per batch)."""
     return predictions.write_predictions(
-        prediction_rows(enriched), path, checkpoint, trigger, files, name="store_enriched"
+        prediction_rows(enriched), path, checkpoint, trigger, files, name="store_enriched", by_day=by_day
     )
 
 
@@ -164,10 +165,12 @@ def start_readings_to_predictions(
     checkpoint: str,
     trigger: dict | None = None,
     files: int | None = None,
+    by_day: bool = False,
 ) -> StreamingQuery:
     """Run the fused pipeline into a Parquet predictions folder, exactly once."""
     return predictions.write_predictions(
-        predictions_from_readings(messages, scorer), path, checkpoint, trigger, files, name="readings_to_predictions"
+        predictions_from_readings(messages, scorer), path, checkpoint, trigger, files,
+        name="readings_to_predictions", by_day=by_day,
     )
 
 

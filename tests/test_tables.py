@@ -79,3 +79,18 @@ def test_table_scan_sees_committed_files_only(spark, sf001, tmp_path):
 def test_predictions_table_scan_query(spark, sf001):
     got = T.predictions_table_scan(spark, sf001).toPandas()
     assert_same(got, brute.read_table(sf001, "predictions"))
+
+
+def test_stream_sink_by_day(spark, sf0001, tmp_path):
+    from squall.sources import topics
+
+    path, ckpt = str(tmp_path / "preds"), str(tmp_path / "ckpt")
+    source = topics.read_topic(spark, f"{sf0001}/enriched_messages.parquet")
+    rows = jobs.prediction_rows(source)
+    P.write_predictions(rows, path, ckpt, {"availableNow": True}, files=None, by_day=True).awaitTermination()
+    days = sorted(d for d in os.listdir(path) if d.startswith("day="))
+    assert days and all(d.startswith("day=2026-06-") or d == "day=__HIVE_DEFAULT_PARTITION__" for d in days)
+    stored = spark.read.parquet(path)
+    assert stored.count() == read_table(spark, sf0001, "enriched_messages").count()
+    one_day = stored.where("day = DATE'2026-06-01'")
+    assert one_day.count() == stored.where("to_date(event_time) = DATE'2026-06-01'").count()
