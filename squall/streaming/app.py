@@ -77,6 +77,7 @@ def run(argv: list[str]) -> int:
     parser.add_argument("--delay", default="2 minutes", help="accepted lateness for window-aggregates")
     parser.add_argument("--horizon", default="10 minutes", help="de-duplication horizon for dedup-readings")
     parser.add_argument("--by-day", action="store_true", help="lay the predictions table out by event date")
+    parser.add_argument("--state-partitions", type=int, help="state partitions of a new stateful query")
     args = parser.parse_args(argv)
 
     spark = (
@@ -104,11 +105,11 @@ def run(argv: list[str]) -> int:
     elif args.job == "window-aggregates":
         queries.append(jobs.start_window_aggregates(
             _source(spark, args, args.readings, args.readings_format), args.table, f"{ckpt}/window_aggregates",
-            args.window, args.delay, trigger))
+            args.window, args.delay, trigger, args.state_partitions))
     elif args.job == "dedup-readings":
         queries.append(jobs.start_deduplicated_readings(
             _source(spark, args, args.readings, args.readings_format), args.table, f"{ckpt}/dedup_readings",
-            args.horizon, trigger))
+            args.horizon, trigger, args.state_partitions))
     else:
         queries.append(jobs.start_enrich(
             _source(spark, args, args.alerts, args.alerts_format), _scorer(spark, args.label_cues), args.enriched,

@@ -176,6 +176,25 @@ def start_readings_to_predictions(
 
 # -- stateful: windows and de-duplication ------------------------------------
 
+def _start(writer, path: str, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start a stateful query, optionally with its own number of state partitions.
+
+    A stateful query keeps the shuffle width it first started with (its
+    checkpoint records it).  The session setting is changed only while the
+    query starts - the query takes its own copy of the session then - and is
+    restored right after.
+    """
+    if state_partitions is None:
+        return writer.start(path)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start(path)
+    finally:
+        spark.conf.set(key, before)
+
+
 def windowed_readings(messages: DataFrame, size: str = "5 minutes", delay: str = "2 minutes") -> DataFrame:
     """Tumbling event-time windows over readings, closed `delay` after the newest event time.
 
@@ -194,6 +213,7 @@ def start_window_aggregates(
     size: str = "5 minutes",
     delay: str = "2 minutes",
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each closed window once to a Parquet folder."""
     writer = (
@@ -205,7 +225,7 @@ def start_window_aggregates(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(path)
+    return _start(writer, path, messages.sparkSession, state_partitions)
 
 
 def deduplicated_readings(messages: DataFrame, horizon: str = "10 minutes") -> DataFrame:
@@ -226,7 +246,12 @@ def deduplicated_readings(messages: DataFrame, horizon: str = "10 minutes") -> D
 
 
 def start_deduplicated_readings(
-    messages: DataFrame, path: str, checkpoint: str, horizon: str = "10 minutes", trigger: dict | None = None
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    horizon: str = "10 minutes",
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append de-duplicated reading messages to a Parquet folder-backed topic."""
     writer = (
@@ -238,7 +263,7 @@ def start_deduplicated_readings(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(path)
+    return _start(writer, path, messages.sparkSession, state_partitions)
 
 
 def throttled_readings(messages: DataFrame) -> DataFrame:
