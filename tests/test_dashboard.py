@@ -202,3 +202,22 @@ def test_city_box_edges(spark):
     # 1 sits on X's corner, 2 is just past X's edge but inside Y, 3 is in both.
     assert got == [(1, "X"), (2, "Y"), (3, "X"), (3, "Y")]
     assert geo.assign_city(pts, cities).columns == ["id", "lat", "lon", "city"]
+
+
+def test_unknown_city_and_zero_radius(spark, sf001):
+    assert D.filter_city(spark, sf001, city="Nowhere").count() == 0
+    # A zero radius keeps only rows exactly at the centre; none lie there.
+    assert D.filter_city(spark, sf001, city="Belmora", radius=0.0).count() == 0
+    wide = D.filter_city(spark, sf001, city="Belmora", radius=1.0).count()
+    assert wide >= D.filter_city(spark, sf001, city="Belmora").count()
+
+
+def test_headline_on_no_rows(spark):
+    from squall import schemas
+    from squall.operators import reports
+
+    empty = spark.createDataFrame([], schemas.PREDICTION)
+    row = reports.headline(empty).collect()[0]
+    assert (row.records, row.high, row.medium, row.mean_confidence) == (0, 0, 0, None)
+    assert reports.headline(empty, by=["risk_level"]).count() == 0
+    assert reports.top_alerts(empty).count() == 0
