@@ -94,3 +94,18 @@ def test_stream_sink_by_day(spark, sf0001, tmp_path):
     assert stored.count() == read_table(spark, sf0001, "enriched_messages").count()
     one_day = stored.where("day = DATE'2026-06-01'")
     assert one_day.count() == stored.where("to_date(event_time) = DATE'2026-06-01'").count()
+
+
+def test_republish_and_switch_table(spark, sf0001, tmp_path):
+    topic = str(tmp_path / "topic")
+    messages = T.predictions_to_messages(spark, sf0001, topic=topic)
+    assert spark.read.text(topic).count() == messages.count()
+
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    stored = read_table(spark, sf0001, "predictions")
+    stored.write.parquet(old)
+    stored.where("risk_level = 'HIGH'").write.parquet(new)
+    P.register_predictions(spark, "switch_test", old)
+    assert P.scan_predictions(spark, "switch_test").count() == stored.count()
+    T.switch_table(spark, "switch_test", new)
+    assert P.scan_predictions(spark, "switch_test").count() == stored.where("risk_level = 'HIGH'").count()
