@@ -57,3 +57,8 @@ def test_two_step_ordered_queries_decode_once(spark, sf001):
         df.collect()
         text = plan(df)
         assert "ReusedExchange" in text
+
+
+def test_city_label_join_is_a_hash_join(spark, sf001):
+    text = plan(R.sensor_city_changes(spark, sf001))
+    assert "BroadcastHashJoin" in text and "NestedLoopJoin" not in text and "CartesianProduct" not in text
