@@ -91,3 +91,29 @@ def model_analyze_batch(spark: SparkSession, data_dir: str, load_model=None, bat
     use_utc(spark)
     requests = read_table(spark, data_dir, "analyze_requests")
     return analyze_batch_with_model(requests, _model_loader(spark, data_dir, load_model), LABELS, batch_size, max_chars)
+
+
+def label_confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored label and confidence tenth, how often the lexicon agrees with the label.
+
+    If stored confidences are calibrated, agreement should rise with the
+    confidence bucket.  Rows with an alert, a predicted event and a usable
+    confidence in [0, 1] count (repeats each time); bucket is
+    floor(confidence x 10) with 1.0 in bucket 9.  Columns: predicted_event,
+    bucket, rows, agree (lexicon label equals the stored one), share.
+    """
+    use_utc(spark)
+    c = F.col("confidence")
+    rows = read_table(spark, data_dir, "predictions").where(
+        F.col("alert").isNotNull() & F.col("predicted_event").isNotNull() & usable(c) & (c >= 0.0) & (c <= 1.0)
+    )
+    scored = classify.lexicon_event(rows, lexicon(spark, data_dir), "alert", "lexicon_event")
+    bucket = F.least(F.floor(c * F.lit(10.0)), F.lit(9)).cast("int")
+    return (
+        scored.groupBy("predicted_event", bucket.alias("bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("lexicon_event") == F.col("predicted_event")).alias("agree"),
+        )
+        .withColumn("share", F.col("agree") / F.col("rows"))
+    )

@@ -1,5 +1,7 @@
 """Lexicon scoring, batch requests and the batched model path."""
 
+import math
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -204,3 +206,14 @@ def test_onnx_loader_glue(tmp_path, monkeypatch):
     logits = model(["heat", "storm heat", "calm"], ["heat", "storm"])
     assert logits.shape == (3, 2)
     assert logits.tolist() == [[1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]
+
+
+def test_label_confidence_calibration(spark, sf001, lex):
+    p = brute.read_table(sf001, "predictions")
+    ok = p.alert.notna() & p.predicted_event.notna() & p.confidence.notna() & (p.confidence >= 0) & (p.confidence <= 1)
+    p = p[ok].copy()
+    p["bucket"] = [min(int(math.floor(c * 10)), 9) for c in p.confidence]
+    p["agree"] = [brute.classify(t, lex)[0] == e for t, e in zip(p.alert, p.predicted_event)]
+    exp = p.groupby(["predicted_event", "bucket"]).agg(rows=("agree", "size"), agree=("agree", "sum")).reset_index()
+    exp["share"] = exp.agree / exp.rows
+    assert_same(C.label_confidence_calibration(spark, sf001).toPandas(), exp)
