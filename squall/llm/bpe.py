@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CALL_CHARS = 10_000
 
 # Unicode white space, the pattern's \s.
-_WHITE = r"\t-\r \x85\xa0  -     　"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LONG_GAP = re.compile(f"[{_WHITE}]{{1000,}}")
 _BOUNDARY = re.compile(f"(?<=[^{_WHITE}])(?=[{_WHITE}])")
 
