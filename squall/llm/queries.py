@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import bpe, exact_dedup, sharding
+from squall.llm import bpe, decontamination, exact_dedup, html_extract, license_scan, quality, sharding
 from squall.sources.tables import read_table
 
 SHARDS = 8
+MIN_QUALITY = 0.3
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -36,3 +37,33 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    docs = read_table(spark, data_dir, "documents")
+    hits = decontamination.find_hits(docs, decontamination.test_grams(read_table(spark, data_dir, "benchmark")))
+    items = F.array_sort(F.coalesce(F.col("items").cast("array<string>"), F.array().cast("array<string>")))
+    lengths = docs.select("doc_id", F.size(decontamination.words(F.col("text"))).cast("long").alias("n_words"))
+    return lengths.join(hits, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of every document; one fold of five is never learned from, to judge the scores on."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels")
+    held_out = quality.in_fold(F.col("doc_id"), 5, 0)
+    weights = quality.train(docs, labels.where(~held_out))
+    return quality.score(docs, weights).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return html_extract.extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that documents declare."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
