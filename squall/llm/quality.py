@@ -131,12 +131,12 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     return weights
 
 
-def score(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:
-    """Add `score`, the probability that a text is good; empty and null texts get that of the constant term."""
+def score(docs: DataFrame, weights: np.ndarray, text_column: str = "text", score_column: str = "score") -> DataFrame:
+    """Add `score_column` (replacing one of that name), the probability that a text is good; empty and null texts get that of the constant term."""
     spark = docs.sparkSession
     ship_library(spark)
     shared = spark.sparkContext.broadcast(weights)
-    docs = docs.drop("score")
+    docs = docs.drop(score_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = shared.value
@@ -144,9 +144,9 @@ def score(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> Da
             found, row = features(data, offsets)
             total = np.concatenate([[0.0], np.cumsum(w[found])])
             margin = w[-1] + SCALE * (total[row[1:]] - total[row[:-1]]) / np.maximum(np.diff(row), 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1.0 / (1.0 + np.exp(-np.clip(margin, -35, 35))))], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1.0 / (1.0 + np.exp(-np.clip(margin, -35, 35))))], [*batch.schema.names, score_column])
 
-    return docs.mapInArrow(run, docs.limit(0).withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.limit(0).withColumn(score_column, F.lit(0.0)).schema)
 
 
 def in_fold(id_column: Column, folds: int, fold: int) -> Column:

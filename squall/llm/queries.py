@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import bpe, decontamination, exact_dedup, html_extract, license_scan, quality, sharding
+from squall.llm import bpe, decontamination, exact_dedup, html_extract, license_scan, quality, sharding, similarity_join
 from squall.sources.tables import read_table
 
 SHARDS = 8
@@ -67,3 +67,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that documents declare."""
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links."""
+    return similarity_join.similar_documents(read_table(spark, data_dir, "documents"))
