@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import bpe, decontamination, exact_dedup, html_extract, license_scan, quality, sharding, similarity_join
+from squall.llm import bpe, decontamination, exact_dedup, html_extract, language_model, license_scan, quality, sharding, similarity_join
 from squall.sources.tables import read_table
 
 SHARDS = 8
@@ -72,3 +72,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near copies and its number of links."""
     return similarity_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document under a model that never counts one fold of seven."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = quality.in_fold(F.col("doc_id"), 7, 2)
+    scored = language_model.score_texts(docs, ~held_out, quality.in_fold(F.col("doc_id"), 7, 3))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
