@@ -13,10 +13,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from squall.operators.inference import ship_library
 
 # Bytes hashed at a time: small enough for the processor's cache, and a bound on memory.
 SLICE_BYTES = 1 << 20
 
+# Rows in an Arrow batch: texts are long, and every task holds a few batches in the executor and in Python.
+BATCH_ROWS = 1000
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -60,6 +66,14 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def prepare(spark: SparkSession) -> None:
+    """Set the session up for operators that read texts in Python: the package on the workers, and small batches."""
+    ship_library(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and its row offsets into them; a null is an empty row."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -78,6 +92,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
             yield batch.slice(first, last - first), data[at[first]:at[last]], at[first:last + 1] - at[first]
             first = last
+        del data
+        pa.default_memory_pool().release_unused()
 
 
 def substring_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

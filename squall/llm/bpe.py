@@ -16,7 +16,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.operators.inference import ship_library
+from squall.llm.arrays import prepare
+
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -83,7 +84,7 @@ def encode(enc: tiktoken.Encoding, text: str) -> np.ndarray:
 def encode_texts(docs: DataFrame, rank_file: str, text_column: str = "text") -> DataFrame:
     """Add `token_ids` (array of int) to every document; a null text has none, like an empty one."""
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     content = spark.sparkContext.broadcast(read_ranks(spark, rank_file))
     docs = docs.drop("token_ids")
 

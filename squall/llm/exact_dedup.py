@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.operators.inference import ship_library
+from squall.llm.arrays import prepare
 from squall.session import run_folder
 
 BUCKET_TEXTS = 50_000
@@ -109,7 +109,7 @@ def build_index(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
     `text_digest` is the SHA-256 of the text as normalised by `one_space`,
     `keep_id` the smallest id among its copies.
     """
-    ship_library(spark)
+    prepare(spark)
     text = one_space(F.col(text_column))
     depth, directory = split_buckets(docs.select(F.xxhash64(text).alias("key")), capacity)
     slots = F.array(*[F.lit(b) for b in directory]) if len(directory) <= 64 else None

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from squall.operators.inference import ship_library
+from squall.llm.arrays import prepare
 from squall.session import run_folder
 
 # Branches less important than this (0 to 1) are removed.
@@ -136,7 +136,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     are read twice.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare(spark)
     rows = pages.select(F.col(id_column).alias("page"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     kind = dict(rows.dtypes)["page"]
     path = run_folder(spark, "page-blocks")

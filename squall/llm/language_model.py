@@ -8,7 +8,7 @@ are deleted from the estimates.
 
 Counts of all word pairs are too many to send to every task, and a row per
 pair and document is too much to shuffle.  So documents are read in chunks of
-some 16 MB: a chunk asks for the counts of its distinct words and pairs, in
+some 5 MB: a chunk asks for the counts of its distinct words and pairs, in
 sorted blocks by key range; the task that owns a range adds up what all chunks
 hold and answers each of them.
 """
@@ -24,11 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squall.llm.arrays import NOT_WHITE, mix, slices, word_hashes
+from squall.llm.arrays import NOT_WHITE, mix, prepare, slices, word_hashes
 from squall.llm.components import stored
-from squall.operators.inference import ship_library
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 5 << 20
 END = np.uint64(0x5DEECE66D)  # the token that ends every text; it is also the context of a first word
 
 # How a document is used: only scored, counted, or counted and used to learn the mixture.
@@ -208,11 +207,11 @@ def score_texts(docs: DataFrame, counted: Column, tuning: Column, id_column: str
     estimates) and `score` (that of the model).  A null text is empty and has
     one token.  Rows that repeat are scored, and counted, once each.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     use = F.when(F.coalesce(counted, F.lit(False)), F.when(F.coalesce(tuning, F.lit(False)), TUNING).otherwise(COUNTED)).otherwise(SCORED)
     chunks = stored(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), use.alias("use"))
                     .mapInArrow(_chunks, "chunk long, ids array<long>, uses array<int>, lengths array<int>, vocabulary binary, tokens binary"), "chunks")
-    owners = max(8, chunks.count())
+    owners = max(8, chunks.count() // 2)
     asked = chunks.select("chunk", "uses", "lengths", "vocabulary", "tokens").mapInArrow(_ask(owners), "chunk long, owner long, keys binary, counted binary, tuning binary")
     answers = stored(asked.repartition(owners, "owner").groupBy("owner").applyInArrow(
         _answer, "chunk long, owner long, counted binary, tuning binary, words long, words_without_tuning long"), "counts")

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm.arrays import ALPHANUMERIC, Words, gram_hashes, slices, text_bytes, word_hashes
-from squall.operators.inference import ship_library
+from squall.llm.arrays import ALPHANUMERIC, Words, gram_hashes, prepare, slices, text_bytes, word_hashes
 
 SHINGLE = 5
 MIN_CONTAINMENT = 0.8
@@ -123,7 +122,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, id_column
     rows; repeated rows repeat theirs.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     rows = (templates if templates is not None else default_templates(spark)).where("license_id is not null and text is not null").select("license_id", "text").collect()
     catalogue = spark.sparkContext.broadcast(([r[0] for r in rows], [r[1] for r in rows]))
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squall.llm.arrays import ALPHANUMERIC, ASCII_LOWER, NOT_WHITE, find_words, mix, slices, substring_hashes
-from squall.operators.inference import ship_library
+from squall.llm.arrays import ALPHANUMERIC, ASCII_LOWER, NOT_WHITE, find_words, mix, prepare, slices, substring_hashes
 
 FEATURE_BITS = 18
 TRAINING_ROWS = 20_000
@@ -116,16 +115,16 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     that the labels can be sent to every task and no text is shuffled.  Rows
     with a null label or id are left out.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     chosen = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
               .select(id_column, F.col(label_column).cast("int").alias("label"))
               .orderBy(F.xxhash64(id_column), id_column, "label").limit(max_rows))
     texts = (docs.select(id_column, F.coalesce(F.col(text_column), F.lit("")).alias("text"))
              .join(F.broadcast(chosen), id_column).select("text", "label"))
-    learned = texts.coalesce(LEARNERS).mapInArrow(_learn, "feature long, weight double, rows long").collect()
+    learned = texts.coalesce(LEARNERS).mapInArrow(_learn, "feature long, weight double, rows long").toArrow()
     weights = np.zeros((1 << FEATURE_BITS) + 1)
-    if learned:
-        at, w, rows = (np.array(c) for c in zip(*learned))
+    if learned.num_rows:
+        at, w, rows = (column.to_numpy() for column in learned.columns)
         constant = at == 1 << FEATURE_BITS
         weights += np.bincount(at, w * rows, len(weights)) / max(rows[constant].sum(), 1)
     return weights
@@ -134,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 def score(docs: DataFrame, weights: np.ndarray, text_column: str = "text", score_column: str = "score") -> DataFrame:
     """Add `score_column` (replacing one of that name), the probability that a text is good; empty and null texts get that of the constant term."""
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(weights)
     docs = docs.drop(score_column)
 

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squall.operators.inference import ship_library
+from squall.llm.arrays import prepare
+
 
 ROWS_PER_BLOCK = 100_000
 
@@ -52,7 +53,7 @@ def shard_documents(docs: DataFrame, shards: int, id_column: str = "doc_id", tex
     sorts a whole shard.  Rows with a null id share one shard; rows that
     repeat an id share its shard and take slots of their own.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     key = F.xxhash64(F.col(id_column))
     blocks = max(1, docs.count() // (shards * ROWS_PER_BLOCK))
     placed = docs.select(

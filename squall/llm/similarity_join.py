@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squall.llm.arrays import ALPHANUMERIC, gram_hashes, mix, slices, word_hashes
+from squall.llm.arrays import ALPHANUMERIC, gram_hashes, mix, prepare, slices, word_hashes
 from squall.llm.components import components, stored
-from squall.operators.inference import ship_library
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
@@ -120,7 +119,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Ids must be integers; rows that repeat an id are read as one document.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     sketches = stored(texts.mapInArrow(_sketches, "id long, digest binary, sketch array<long>"), "sketches")
     same = sketches.groupBy("digest").agg(F.min("id").alias("first"), F.countDistinct("id").alias("copies"))
