@@ -16,6 +16,7 @@ rounded confidence.  Two scorers ship with the library:
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +25,6 @@ from pyspark.sql import functions as F
 from squall.functions.columns import risk_level, round_confidence
 from squall.operators.fence import fence
 
-# A lexicon is a small dimension; beyond this many rows it is not a lexicon.
-MAX_LEXICON_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Label:
@@ -54,12 +52,10 @@ class LexiconScorer:
     def from_table(cls, label_cues: DataFrame) -> "LexiconScorer":
         """Build from rows (label, label_pos, prior, cue, weight).
 
-        At most MAX_LEXICON_ROWS + 1 rows are ever read into the driver, and a
-        larger table is refused; a cue listed twice for a label counts once.
+        The lexicon becomes part of the query, so it is read whole by the
+        driver; a cue listed twice for a label counts once.
         """
-        rows = label_cues.select("label", "label_pos", "prior", "cue", "weight").limit(MAX_LEXICON_ROWS + 1).collect()
-        if len(rows) > MAX_LEXICON_ROWS:
-            raise ValueError(f"label_cues has more than {MAX_LEXICON_ROWS} rows")
+        rows = label_cues.select("label", "label_pos", "prior", "cue", "weight").collect()
         info: dict[str, tuple[int, float]] = {}
         cues: dict[str, dict[str, float]] = {}
         for r in rows:
@@ -76,29 +72,19 @@ class LexiconScorer:
     def logits(self, lowered: str) -> list[Column]:
         """One logit expression per label, in candidate order, over a lower-cased text column.
 
-        Each logit is written as one SQL expression - prior plus, per cue,
-        `CASE WHEN contains(text, cue) THEN weight ELSE 0 END` - so building it
-        costs one call into the JVM rather than one per cue.  A null or empty
-        text finds no cue and scores the priors alone.
+        A label's cues are one constant array, however many there are, and the
+        logit adds up the weights of those found.  A null or empty text finds
+        no cue and scores the priors alone.
         """
-        column = f"`{lowered}`"
-        out = []
-        for lab in self.labels:
-            terms = [_double(lab.prior)]
-            for cue, weight in lab.cues:
-                terms.append(f"CASE WHEN contains({column}, {_string(cue)}) THEN {_double(weight)} ELSE 0.0D END")
-            out.append(F.expr(" + ".join(terms)))
-        return out
-
-
-def _string(text: str) -> str:
-    """A SQL string literal holding `text` exactly."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return [_logit(F.col(lowered), lab) for lab in self.labels]
 
 
-def _double(value: float) -> str:
-    """A SQL double literal."""
-    return f"CAST({float(value)!r} AS DOUBLE)"
+def _logit(text: Column, label: Label) -> Column:
+    if not label.cues:
+        return F.lit(label.prior)
+    cues = json.dumps([{"cue": cue, "weight": weight} for cue, weight in label.cues])
+    listed = F.from_json(F.lit(cues), "array<struct<cue:string,weight:double>>")
+    return F.aggregate(listed, F.lit(label.prior), lambda total, c: total + F.when(F.contains(text, c["cue"]), c["weight"]).otherwise(0.0))
 
 
 def with_logits(df: DataFrame, text: str, scorer: LexiconScorer) -> tuple[DataFrame, list[str]]:

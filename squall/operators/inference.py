@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 from collections import OrderedDict
 from collections.abc import Callable, Iterator, Sequence
@@ -30,7 +31,8 @@ from squall.operators.classify import LexiconScorer, best_label, explode_request
 Model = Callable[[list[str], Sequence[str]], np.ndarray]
 ModelLoader = Callable[[], Model]
 
-_LOADED: dict[object, Model] = {}
+_LOADED: dict[str, Model] = {}
+_LOADER_KEYS: dict[int, tuple[ModelLoader, str]] = {}
 _SHIPPED: set[str] = set()
 
 
@@ -59,9 +61,17 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def _model(loader: ModelLoader) -> Model:
+def _loader_key(loader: ModelLoader) -> str:
+    """A name for the loader that every task of every query using it sees; made once where the query is built."""
+    key = getattr(loader, "cache_key", None)
+    if key is None:
+        kept = _LOADER_KEYS.setdefault(id(loader), (loader, uuid.uuid4().hex))  # holds the loader, so its id is not reused
+        key = kept[1]
+    return str(key)
+
+
+def _model(key: str, loader: ModelLoader) -> Model:
     """The loader's model, loaded at most once in this Python process."""
-    key = getattr(loader, "cache_key", None) or id(loader)
     if key not in _LOADED:
         _LOADED[key] = loader()
     return _LOADED[key]
@@ -91,7 +101,12 @@ class ScoreCache:
             self.items.popitem(last=False)
 
 
-_CACHE = ScoreCache()
+_CACHES: dict[str, ScoreCache] = {}
+
+
+def _cache(key: str) -> ScoreCache:
+    """This process's scores of one loader's model, kept from task to task."""
+    return _CACHES.setdefault(key, ScoreCache())
 
 
 def score_in_groups(model: Model, texts: pd.Series, labels: Sequence[str], batch_size: int,
@@ -135,12 +150,13 @@ def model_logits(
 ) -> Column:
     """array<double> of one logit per label for each text, computed by the model."""
     labels = list(labels)
+    key = _loader_key(load_model)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def logits_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = _model(load_model)
+        model = _model(key, load_model)
         for texts in batches:
-            yield score_in_groups(model, texts, labels, batch_size, max_chars, _CACHE)
+            yield score_in_groups(model, texts, labels, batch_size, max_chars, _cache(key))
 
     return logits_udf(text)
 

@@ -18,8 +18,6 @@ from squall import schemas
 from squall.functions.columns import event_time_from_text, pseudonym
 from squall.operators.fence import fence
 
-_UNREADABLE = "_unreadable"
-
 # White space JSON allows around values: space, tab, line feed, carriage return.
 _JSON_SPACE = " \t\n\r"
 
@@ -61,51 +59,46 @@ def _decode(
     a number where a string belongs, a quoted number where a double belongs -
     reads as null while the other keys survive.  The parse runs once per row: it
     sits behind a generator, which keeps the optimizer from copying it into
-    filters on the parsed fields.  Spark flags both malformed text and mere
-    wrong-typed values in its corrupt-record column; only the rows it flags
-    are read a second time, with every key as a string, to tell them apart.
+    filters on the parsed fields.
+
+    The payload is read as the first of two elements of a JSON array.  Only a
+    single well-formed object leaves exactly two, the first not null; text
+    after the object, which the JSON reader would ignore, does not.
     """
     fields = _sub_schema(schema, keys)
     raw = F.col(value)
     text = payload_text(raw) if dict(df.dtypes)[value] == "binary" else raw
-    corrupt = T.StructField(_UNREADABLE, T.StringType())
-    options = {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": _UNREADABLE,
-        "allowNonNumericNumbers": "true",
-        "allowSingleQuotes": "false",
-    }
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
     # Spark's reader turns any JSON token into text for a string field, so
     # string keys are read as VARIANT and kept only when the value really is
     # a JSON string.
     is_string = {f.name for f in fields.fields if isinstance(f.dataType, T.StringType)}
     read_as = [T.StructField(f.name, T.VariantType()) if f.name in is_string else f for f in fields.fields]
-    doc = F.from_json(F.col("_text"), T.StructType(read_as + [corrupt]), options)
-    staged = df.withColumn("_text", text).select("*", F.inline_outer(F.array(doc)))
-    # The reader flags wrong-typed values as well as malformed text.  Reading
-    # a flagged payload again with every key as a string (which takes any
-    # JSON value) tells the two apart: only malformed text or a non-object is
-    # flagged again.
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in fields.fields] + [corrupt])
-    is_object = F.from_json(F.col("_text"), as_text, options)[_UNREADABLE].isNull()
-    # A well-formed object ends with '}' (JSON white space aside); this also
-    # rejects text trailing after an object, which the JSON reader ignores.
-    closes = F.endswith(F.rtrim(F.col("_text"), F.lit(_JSON_SPACE)), F.lit("}"))
+    pair = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit(",{}]")), T.ArrayType(T.StructType(read_as)), options)
+    staged = df.withColumn("_text", text).select("*", F.inline(F.array(F.struct(pair.alias("_pair")))))
     readable = (
-        F.col("_text").isNotNull()
-        & (F.length(F.col("_text")) > 0)
-        & F.is_valid_utf8(F.col("_text"))
-        & closes
-        & F.when(F.col(_UNREADABLE).isNull(), F.lit(True)).otherwise(is_object)
+        F.is_valid_utf8(F.col("_text"))
+        & F.endswith(F.rtrim(F.col("_text"), F.lit(_JSON_SPACE)), F.lit("}"))
+        & (F.size("_pair") == 2)
+        & F.col("_pair")[0].isNotNull()
     )
     flagged = staged.withColumn("_readable", F.coalesce(readable, F.lit(False)))
-    def value_of(name: str):
-        if name in is_string:
-            v = F.col(name)
+
+    def number(name: str, v: Column) -> Column:
+        # The reader also takes these tokens in quotes, where they are text.
+        quoted = F.col("_text").rlike(f'"{name}"\\s*:\\s*"')
+        return F.when((F.isnan(v) | (F.abs(v) == float("inf"))) & quoted, F.lit(None)).otherwise(v)
+
+    def value_of(field: T.StructField) -> Column:
+        v = F.col("_pair")[0][field.name]
+        if field.name in is_string:
             return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
-        return F.col(name)
+        if isinstance(field.dataType, T.StructType):
+            inner = F.struct(*[number(f.name, v[f.name]).alias(f.name) for f in field.dataType.fields])
+            return F.when(v.isNotNull(), inner)
+        return number(field.name, v) if isinstance(field.dataType, T.DoubleType) else v
 
-    cleaned = [F.when(F.col("_readable"), value_of(f.name)).alias(f.name) for f in fields.fields]
+    cleaned = [F.when(F.col("_readable"), value_of(f)).alias(f.name) for f in fields.fields]
     base = [c for c in df.columns if c not in fields.fieldNames()]
     return flagged.select(*base, *cleaned, (~F.col("_readable")).alias("is_corrupt"))
 

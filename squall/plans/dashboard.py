@@ -17,7 +17,7 @@ from squall.functions.columns import interval_seconds, risk_level, usable
 from squall.operators import filters, geo
 from squall.operators import reports
 from squall.operators.sequence import consecutive_pairs, seconds_between
-from squall.schemas import DEFAULT_CITY_RADIUS, PREDICTION_COLUMNS, RISK_LEVELS
+from squall.schemas import DEFAULT_CITY_RADIUS, DEFAULT_MIN_CONFIDENCE, PREDICTION_COLUMNS, RISK_LEVELS
 from squall.session import use_utc
 from squall.sources.tables import read_table
 
@@ -41,13 +41,14 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predictions")
 
 
-def _dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.dashboard_rows(_predictions(spark, data_dir))
+def _dashboard(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
+    """Rows that pass the dashboard's controls: chosen risk levels and the confidence threshold."""
+    return filters.dashboard_rows(_predictions(spark, data_dir), levels, minimum)
 
 
-def _city_rows(spark: SparkSession, data_dir: str, radius: float = DEFAULT_CITY_RADIUS) -> DataFrame:
+def _city_rows(spark: SparkSession, data_dir: str, radius: float = DEFAULT_CITY_RADIUS, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     cities = read_table(spark, data_dir, "cities")
-    return geo.assign_city(_dashboard(spark, data_dir), cities, radius)
+    return geo.assign_city(_dashboard(spark, data_dir, levels, minimum), cities, radius)
 
 
 _count_level = reports.count_level
@@ -109,9 +110,9 @@ SELECT p.*, c.city FROM predictions p JOIN cities c
 
 # -- headline figures and distributions ----------------------------------
 
-def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_summary(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Record count, HIGH and MEDIUM counts and mean confidence of the dashboard rows."""
-    return reports.headline(_dashboard(spark, data_dir))
+    return reports.headline(_dashboard(spark, data_dir, levels, minimum))
 
 
 DASHBOARD_SUMMARY_SQL = f"""
@@ -121,17 +122,17 @@ FROM ({DASHBOARD_ROWS_SQL})
 """
 
 
-def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_distribution(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Dashboard rows per risk level."""
-    return reports.risk_distribution(_dashboard(spark, data_dir))
+    return reports.risk_distribution(_dashboard(spark, data_dir, levels, minimum))
 
 
 RISK_DISTRIBUTION_SQL = f"SELECT risk_level, count(*) AS count FROM ({DASHBOARD_ROWS_SQL}) GROUP BY 1"
 
 
-def event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_distribution(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Dashboard rows per non-null predicted event."""
-    return reports.event_distribution(_dashboard(spark, data_dir))
+    return reports.event_distribution(_dashboard(spark, data_dir, levels, minimum))
 
 
 EVENT_DISTRIBUTION_SQL = f"""
@@ -140,9 +141,9 @@ WHERE predicted_event IS NOT NULL GROUP BY 1
 """
 
 
-def city_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_risk_summary(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Per city: dashboard alerts, HIGH and MEDIUM counts, mean confidence to 2 decimals."""
-    return reports.headline(_city_rows(spark, data_dir), by=["city"])
+    return reports.headline(_city_rows(spark, data_dir, DEFAULT_CITY_RADIUS, levels, minimum), by=["city"])
 
 
 CITY_RISK_SUMMARY_SQL = f"""
@@ -152,9 +153,9 @@ FROM ({CITY_ROWS_SQL}) GROUP BY city
 """
 
 
-def city_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_daily_risk(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Per city and UTC day: dashboard alerts by level and mean confidence."""
-    rows = _city_rows(spark, data_dir).where(F.col("event_time").isNotNull())
+    rows = _city_rows(spark, data_dir, DEFAULT_CITY_RADIUS, levels, minimum).where(F.col("event_time").isNotNull())
     return rows.groupBy("city", F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("alerts"),
         _count_level("HIGH").alias("high"),
@@ -173,19 +174,19 @@ FROM ({CITY_ROWS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
 
-def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_locations(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Distinct rounded 'lat, lon' labels among the dashboard rows."""
-    return reports.distinct_locations(_dashboard(spark, data_dir))
+    return reports.distinct_locations(_dashboard(spark, data_dir, levels, minimum))
 
 
-def location_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_risk_counts(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Per rounded location label: dashboard alerts in total and per level."""
-    return reports.location_risk_counts(_dashboard(spark, data_dir))
+    return reports.location_risk_counts(_dashboard(spark, data_dir, levels, minimum))
 
 
-def risk_heatmap(spark: SparkSession, data_dir: str, cell: float = 0.05) -> DataFrame:
+def risk_heatmap(spark: SparkSession, data_dir: str, cell: float = 0.05, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Confidence-weighted alert density per lat/lon grid cell."""
-    return reports.risk_heatmap(_dashboard(spark, data_dir), cell)
+    return reports.risk_heatmap(_dashboard(spark, data_dir, levels, minimum), cell)
 
 
 RISK_HEATMAP_SQL = f"""
@@ -214,9 +215,9 @@ GROUP BY 1, 2
 
 # -- one row per group -----------------------------------------------------
 
-def city_top_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_top_alert(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Per city, its most confident dashboard alert (ties: earliest, then smallest id)."""
-    return reports.city_top_alert(_city_rows(spark, data_dir))
+    return reports.city_top_alert(_city_rows(spark, data_dir, DEFAULT_CITY_RADIUS, levels, minimum))
 
 
 CITY_TOP_ALERT_SQL = f"""
@@ -232,14 +233,14 @@ def risk_banner(df: DataFrame) -> DataFrame:
     return reports.risk_banner(df)
 
 
-def city_risk_banner(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_risk_banner(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Per city, a severity and banner message from its most confident dashboard alert."""
-    return risk_banner(city_top_alert(spark, data_dir)).select("city", "severity", "message")
+    return risk_banner(city_top_alert(spark, data_dir, levels, minimum)).select("city", "severity", "message")
 
 
-def location_first_alert(spark: SparkSession, data_dir: str, label: str | None = None) -> DataFrame:
+def location_first_alert(spark: SparkSession, data_dir: str, label: str | None = None, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Per rounded location label, its earliest dashboard alert (optionally one label only)."""
-    return reports.location_first_alert(_dashboard(spark, data_dir), label)
+    return reports.location_first_alert(_dashboard(spark, data_dir, levels, minimum), label)
 
 
 # -- ordered fetches -------------------------------------------------------
@@ -249,26 +250,26 @@ def dashboard_fetch(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFr
     return reports.fetch_records(_predictions(spark, data_dir), n)
 
 
-def top_alerts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def top_alerts(spark: SparkSession, data_dir: str, k: int = 20, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """The k most confident dashboard alerts, ranked from 1."""
-    return reports.top_alerts(_dashboard(spark, data_dir), k)
+    return reports.top_alerts(_dashboard(spark, data_dir, levels, minimum), k)
 
 
 # -- trends ----------------------------------------------------------------
 
-def _bucketed(spark: SparkSession, data_dir: str, bucket: str) -> DataFrame:
-    rows = _dashboard(spark, data_dir).where(F.col("event_time").isNotNull())
+def _bucketed(spark: SparkSession, data_dir: str, bucket: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
+    rows = _dashboard(spark, data_dir, levels, minimum).where(F.col("event_time").isNotNull())
     return rows.withColumn("bucket_start", F.window("event_time", bucket).start)
 
 
-def temperature_trend(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
+def temperature_trend(spark: SparkSession, data_dir: str, bucket: str = "1 hour", levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Mean temperature of the dashboard rows per event-time bucket."""
-    return reports.temperature_trend(_dashboard(spark, data_dir), bucket)
+    return reports.temperature_trend(_dashboard(spark, data_dir, levels, minimum), bucket)
 
 
-def confidence_trend(spark: SparkSession, data_dir: str, bucket: str = "1 hour") -> DataFrame:
+def confidence_trend(spark: SparkSession, data_dir: str, bucket: str = "1 hour", levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Mean, min and max confidence of the dashboard rows per event-time bucket."""
-    return reports.confidence_trend(_dashboard(spark, data_dir), bucket)
+    return reports.confidence_trend(_dashboard(spark, data_dir, levels, minimum), bucket)
 
 
 CONFIDENCE_TREND_SQL = f"""
@@ -290,9 +291,9 @@ FROM ({DASHBOARD_ROWS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
 
-def high_risk_windows(spark: SparkSession, data_dir: str, min_alerts: int = 3) -> DataFrame:
+def high_risk_windows(spark: SparkSession, data_dir: str, min_alerts: int = 3, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Five-minute windows in which a city got at least `min_alerts` HIGH dashboard alerts."""
-    rows = _city_rows(spark, data_dir).where(
+    rows = _city_rows(spark, data_dir, DEFAULT_CITY_RADIUS, levels, minimum).where(
         (F.col("risk_level") == "HIGH") & F.col("event_time").isNotNull()
     )
     return (
@@ -426,7 +427,7 @@ GROUP BY 1, 2
 
 def city_risk_escalations(
     spark: SparkSession, data_dir: str, min_rise: float = 0.3, min_high: int = 2
-) -> DataFrame:
+, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """City-hours where the share of HIGH dashboard alerts jumps, as escalation triggers.
 
     Per city and UTC hour with dashboard rows: alerts, high, high_share
@@ -436,7 +437,7 @@ def city_risk_escalations(
     hour-over-hour step is a window over the per-(city, hour) table, at most
     one row per hour per city.
     """
-    rows = _city_rows(spark, data_dir).where(F.col("event_time").isNotNull())
+    rows = _city_rows(spark, data_dir, DEFAULT_CITY_RADIUS, levels, minimum).where(F.col("event_time").isNotNull())
     hourly = rows.groupBy("city", F.window("event_time", "1 hour").start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("alerts"), _count_level("HIGH").alias("high")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from squall.streaming.jobs import encode_messages
 
 
 def _table_name(path: str) -> str:
-    return "predictions_" + re.sub(r"[^0-9A-Za-z]+", "_", path).strip("_")[-80:]
+    return "predictions_" + hashlib.sha256(path.encode()).hexdigest()
 
 
 def predictions_table_scan(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -68,5 +68,4 @@ def compact_predictions(
 
 def switch_table(spark: SparkSession, table: str, new_path: str) -> None:
     """Point an external table at a completed rewrite, then refresh it."""
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_path}'")
-    spark.catalog.refreshTable(table)
+    predictions.register_predictions(spark, table, new_path)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from squall.schemas import PREDICTION_COLUMNS
-from squall.sources.tables import small_enough
-
-# The per-day file plan is broadcast up to this many days (about 270 years).
-MAX_BROADCAST_DAYS = 100_000
 
 
 def limit_output_files(df: DataFrame, files: int = 1) -> DataFrame:
@@ -60,14 +58,35 @@ def write_predictions(
 
 
 def register_predictions(spark: SparkSession, table: str, path: str) -> None:
-    """Expose a Parquet predictions folder as an external catalog table (no copy)."""
+    """Expose a Parquet predictions folder as an external catalog table (no copy).
+
+    A table of that name that lies elsewhere is pointed at `path`; its old
+    files stay.  Partition folders (one per day after a compaction) are added.
+    """
+    if spark.catalog.tableExists(table):
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+        if described is None or _same_place(described["data_type"]) != _same_place(path):
+            spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    add_partitions(spark, table)
+
+
+def _same_place(path: str) -> str:
+    """A location without the ways in which Spark may write a local path."""
+    return re.sub(r"^file:/*", "/", path).rstrip("/")
+
+
+def add_partitions(spark: SparkSession, table: str) -> None:
+    """Make the catalog know the table's partition folders, if it has any, and its newest files."""
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
 
 
 def scan_predictions(spark: SparkSession, table: str, refresh: bool = True) -> DataFrame:
     """Read the eleven prediction columns, including files committed since the last scan."""
     if refresh:
-        spark.catalog.refreshTable(table)
+        add_partitions(spark, table)
     return spark.table(table).select(*PREDICTION_COLUMNS)
 
 
@@ -82,7 +101,7 @@ def compact(
     Each day is cut into k files of about `target_file_bytes`, k taken from the
     day's row count (rounded down, at least one), so no file is far below the
     target.  Rows are spread over a day's files by a hash of the row.  The
-    per-day file counts (one row per day) are joined back by broadcast; only
+    per-day file counts (one row per day) are joined back; only
     their total reaches the driver.  Every row is kept as it is.
     """
     rows_per_file = max(1, target_file_bytes // max(1, bytes_per_row))
@@ -92,8 +111,6 @@ def compact(
     )
     total = int(plan.agg(F.sum("_files")).first()[0] or 1)
     days = plan.withColumnRenamed("day", "_day")
-    if small_enough(days, MAX_BROADCAST_DAYS):
-        days = F.broadcast(days)
     slots = with_day.join(days, with_day["day"].eqNullSafe(F.col("_day")), "inner")
     laid_out = (
         slots.withColumn("_file", F.pmod(F.hash(*PREDICTION_COLUMNS), F.col("_files")))

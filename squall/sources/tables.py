@@ -23,15 +23,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows.
-
-    Reads no more than `max_rows + 1` rows, so the check stays cheap even when
-    the answer is no.  Used before broadcasting or collecting a dimension.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a stored message table, spread over the cluster's cores before parsing.
 

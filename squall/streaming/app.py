@@ -23,6 +23,7 @@ ends when all have.
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,12 @@ def _scorer(spark: SparkSession, path: str) -> LexiconScorer:
     return LexiconScorer.from_table(spark.read.parquet(path))
 
 
+def _loader(name: str):
+    """The model loader named as module:function."""
+    module, _, function = name.partition(":")
+    return getattr(importlib.import_module(module), function)
+
+
 def run(argv: list[str]) -> int:
     parser = argparse.ArgumentParser(prog="squall-stream")
     parser.add_argument(
@@ -62,6 +69,7 @@ def run(argv: list[str]) -> int:
     parser.add_argument("--table")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--label-cues")
+    parser.add_argument("--model-loader", help="module:function that loads a classification model, used instead of the lexicon")
     parser.add_argument("--kafka", help="Kafka bootstrap servers; topics are then topic names")
     # Folder topics: the producers' readings arrive as Parquet message files;
     # the alert and enriched topics written by these jobs are JSON lines.
@@ -98,7 +106,7 @@ def run(argv: list[str]) -> int:
         ))
     elif args.job == "route-and-store":
         queries.append(jobs.start_route_alerts(
-            _source(spark, args, args.readings, args.readings_format), args.alerts, f"{ckpt}/route_alerts", trigger))
+            _source(spark, args, args.readings, args.readings_format), args.alerts, f"{ckpt}/route_alerts", trigger, args.kafka))
         queries.append(jobs.start_store_enriched(
             _source(spark, args, args.enriched, args.enriched_format), args.table, f"{ckpt}/store_enriched", trigger,
             by_day=args.by_day))
@@ -110,10 +118,14 @@ def run(argv: list[str]) -> int:
         queries.append(jobs.start_deduplicated_readings(
             _source(spark, args, args.readings, args.readings_format), args.table, f"{ckpt}/dedup_readings",
             args.horizon, trigger, args.state_partitions))
+    elif args.model_loader:
+        queries.append(jobs.start_model_enrich(
+            _source(spark, args, args.alerts, args.alerts_format), _loader(args.model_loader), args.enriched,
+            f"{ckpt}/enrich_alerts", trigger, kafka=args.kafka))
     else:
         queries.append(jobs.start_enrich(
             _source(spark, args, args.alerts, args.alerts_format), _scorer(spark, args.label_cues), args.enriched,
-            f"{ckpt}/enrich_alerts", trigger))
+            f"{ckpt}/enrich_alerts", trigger, args.kafka))
     try:
         if args.available_now:
             # Draining: every query stops by itself once its backlog is done.

@@ -31,7 +31,7 @@ def encode_messages(df: DataFrame, columns: list[str] | None = None) -> DataFram
     """
     cols = columns or df.columns
     text = F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": MESSAGE_TIMESTAMP_FORMAT})
-    keys = "|".join(k for k in _DOUBLE_KEYS if k in cols)
+    keys = "|".join(k for k in _DOUBLE_KEYS if k in cols or (k in ("lat", "lon") and "location" in cols))
     if keys:
         text = F.regexp_replace(text, f'"({keys})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
     return df.select(text.alias("value"))
@@ -68,9 +68,10 @@ def alert_messages(messages: DataFrame) -> DataFrame:
     return encode_messages(shaped)
 
 
-def start_route_alerts(messages: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run raw readings -> alert topic (a folder of JSON lines)."""
-    return topics.write_text_topic(alert_messages(messages), sink, checkpoint, trigger, name="route_alerts")
+def start_route_alerts(messages: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+                       kafka: str | None = None) -> StreamingQuery:
+    """Run raw readings -> alert topic (a folder of JSON lines, or a topic of the `kafka` servers)."""
+    return topics.write_topic(alert_messages(messages), sink, checkpoint, trigger, "route_alerts", kafka)
 
 
 # -- alert messages -> enriched messages ------------------------------------
@@ -98,11 +99,12 @@ def enriched_messages(records: DataFrame) -> DataFrame:
 
 
 def start_enrich(
-    alerts: DataFrame, scorer: classify.LexiconScorer, sink: str, checkpoint: str, trigger: dict | None = None
+    alerts: DataFrame, scorer: classify.LexiconScorer, sink: str, checkpoint: str, trigger: dict | None = None,
+    kafka: str | None = None
 ) -> StreamingQuery:
     """Run alert topic -> enriched topic with a lexicon scorer."""
     out = enriched_messages(enriched_records(alerts, scorer))
-    return topics.write_text_topic(out, sink, checkpoint, trigger, name="enrich_alerts")
+    return topics.write_topic(out, sink, checkpoint, trigger, "enrich_alerts", kafka)
 
 
 def model_enriched_records(
@@ -118,11 +120,12 @@ def model_enriched_records(
 
 
 def start_model_enrich(
-    alerts: DataFrame, load_model, sink: str, checkpoint: str, trigger: dict | None = None, batch_size: int = 32
+    alerts: DataFrame, load_model, sink: str, checkpoint: str, trigger: dict | None = None, batch_size: int = 32,
+    kafka: str | None = None
 ) -> StreamingQuery:
     """Run alert topic -> enriched topic with a model (loaded once per worker process)."""
     out = enriched_messages(model_enriched_records(alerts, load_model, batch_size=batch_size))
-    return topics.write_text_topic(out, sink, checkpoint, trigger, name="model_enrich_alerts")
+    return topics.write_topic(out, sink, checkpoint, trigger, "model_enrich_alerts", kafka)
 
 
 # -- enriched messages -> predictions table ----------------------------------
@@ -231,16 +234,16 @@ def start_window_aggregates(
 def deduplicated_readings(messages: DataFrame, horizon: str = "10 minutes") -> DataFrame:
     """Drop messages whose payload repeats one seen within `horizon` of event time.
 
-    State holds one entry per payload and is evicted once the watermark
+    State holds the SHA-256 of each payload and is evicted once the watermark
     passes the payload's event time plus the horizon, so it stays bounded.
     Messages without a readable event time cannot be placed on the event-time
     axis; they pass through unchanged rather than being lost.
     """
-    staged = messages.withColumn("_raw", F.col("value"))
+    staged = messages.withColumn("_raw", F.col("value")).withColumn("_digest", F.sha2(F.col("value").cast("binary"), 256))
     parsed = parse_readings(staged, keys=("timestamp",)).withColumnRenamed("_raw", "value")
     columns = ["kafka_partition", "kafka_offset", "kafka_ts", "value", "event_time"]
     timed = parsed.where(F.col("event_time").isNotNull())
-    kept = timed.withWatermark("event_time", horizon).dropDuplicatesWithinWatermark(["value"])
+    kept = timed.withWatermark("event_time", horizon).dropDuplicatesWithinWatermark(["_digest"])
     untimed = parsed.where(F.col("event_time").isNull())
     return kept.select(*columns).unionByName(untimed.select(*columns))
 
