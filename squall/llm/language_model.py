@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from squall.llm.arrays import NOT_WHITE, mix, prepare, slices, word_hashes
 from squall.llm.components import stored
+from squall.llm.exchange import key_ranges, pack, unpack
 
 CHUNK_BYTES = 5 << 20
 END = np.uint64(0x5DEECE66D)  # the token that ends every text; it is also the context of a first word
@@ -38,23 +39,14 @@ BINS_PER_OCTAVE = 4
 EM_ROUNDS = 60
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return len(values).to_bytes(8, "little") + values.dtype.char.encode() + pa.compress(np.ascontiguousarray(values).view(np.uint8), "zstd", asbytes=True)
-
-
-def _unpack(block: bytes) -> np.ndarray:
-    kind, size = np.dtype(block[8:9].decode()), int.from_bytes(block[:8], "little")
-    return np.frombuffer(pa.decompress(block[9:], size * kind.itemsize, "zstd", asbytes=True), dtype=kind)
-
-
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as numbered tokens: per chunk its distinct tokens, each text's tokens, ids and uses."""
+    """Texts as numbered tokens, tuning texts in odd chunks of their own: per chunk its distinct tokens, each text's tokens, ids and uses."""
     ids, uses, lengths, tokens, size, made = [], [], [], [], 0, 0
 
     def chunk() -> pa.RecordBatch:
         distinct, at = np.unique(np.concatenate(tokens), return_inverse=True)
-        row = {"chunk": (TaskContext.get().partitionId() << 32) + made, "ids": pa.concat_arrays(ids), "uses": np.concatenate(uses),
-               "lengths": np.concatenate(lengths), "vocabulary": _pack(distinct), "tokens": _pack(at.astype(np.uint32))}
+        row = {"chunk": 2 * ((TaskContext.get().partitionId() << 32) + made) + int(uses[0][0] == TUNING), "ids": pa.concat_arrays(ids), "uses": np.concatenate(uses),
+               "lengths": np.concatenate(lengths), "vocabulary": pack(distinct), "tokens": pack(at.astype(np.uint32))}
         return pa.RecordBatch.from_pylist([{k: v.tolist() if isinstance(v, np.ndarray) else v.to_pylist() if isinstance(v, pa.Array) else v for k, v in row.items()}],
                                           schema=pa.schema([("chunk", pa.int64()), ("ids", pa.list_(pa.int64())), ("uses", pa.list_(pa.int32())),
                                                             ("lengths", pa.list_(pa.int32())), ("vocabulary", pa.binary()), ("tokens", pa.binary())]))
@@ -85,7 +77,7 @@ class Keys:
 
 
 def _keys(row: dict) -> Keys:
-    tokens = _unpack(row["vocabulary"])[_unpack(row["tokens"])]
+    tokens = unpack(row["vocabulary"])[unpack(row["tokens"])]
     lengths = np.array(row["lengths"])
     before = np.roll(tokens, 1)  # a text's first word comes after the END of the text before
     pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) & ~np.uint64(1)
@@ -93,11 +85,6 @@ def _keys(row: dict) -> Keys:
     return Keys(keys, at[:len(tokens)], at[len(tokens):], np.repeat(np.array(row["uses"]), lengths), np.concatenate([[0], np.cumsum(lengths)[:-1]]))
 
 
-def _ranges(keys: np.ndarray, owners: int) -> np.ndarray:
-    """Where each owner's key range begins among sorted keys."""
-    return np.searchsorted(keys, np.array([(k << 64) // owners for k in range(owners)], dtype=np.uint64)).tolist() + [len(keys)]
-
-
 def _ask(owners: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,24 +92,24 @@ def _ask(owners: int):
                 asked = _keys(row)
                 both = np.concatenate([asked.word_at, asked.pair_at])
                 counted, tuning = (np.bincount(both[np.tile(asked.use >= use, 2)], minlength=len(asked.keys)).astype(np.uint32) for use in (COUNTED, TUNING))
-                edges = _ranges(asked.keys, owners)
+                edges = key_ranges(asked.keys, owners)
                 for owner, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
                     if b > a:
                         steps = np.diff(asked.keys[a:b], prepend=np.uint64(0))
-                        yield pa.RecordBatch.from_pylist([{"chunk": row["chunk"], "owner": owner, "keys": _pack(steps), "counted": _pack(counted[a:b]), "tuning": _pack(tuning[a:b])}])
+                        yield pa.RecordBatch.from_pylist([{"chunk": row["chunk"], "owner": owner, "keys": pack(steps), "counted": pack(counted[a:b]), "tuning": pack(tuning[a:b])}])
     return run
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Add up a key range over all chunks; each chunk gets the totals in the order it asked."""
     rows = asked.to_pylist()
-    parts = [np.cumsum(_unpack(r["keys"]), dtype=np.uint64) for r in rows]
+    parts = [np.cumsum(unpack(r["keys"]), dtype=np.uint64) for r in rows]
     keys, at = np.unique(np.concatenate(parts), return_inverse=True)
-    totals = [np.bincount(at, np.concatenate([_unpack(r[name]) for r in rows]), len(keys)).astype(np.uint64) for name in ("counted", "tuning")]
+    totals = [np.bincount(at, np.concatenate([unpack(r[name]) for r in rows]), len(keys)).astype(np.uint64) for name in ("counted", "tuning")]
     distinct = [int(np.count_nonzero((keys & np.uint64(1) == 1) & (total > 0))) for total in (totals[0], totals[0] - totals[1])]
     edges = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
     return pa.Table.from_pylist([
-        {"chunk": r["chunk"], "owner": r["owner"], "counted": _pack(totals[0][at[a:b]]), "tuning": _pack(totals[1][at[a:b]]),
+        {"chunk": r["chunk"], "owner": r["owner"], "counted": pack(totals[0][at[a:b]]), "tuning": pack(totals[1][at[a:b]]),
          "words": distinct[0] if k == 0 else 0, "words_without_tuning": distinct[1] if k == 0 else 0}
         for k, (r, a, b) in enumerate(zip(rows, edges[:-1], edges[1:]))])
 
@@ -145,7 +132,7 @@ def _token_counts(left: pa.Table, right: pa.Table, name: str) -> tuple[dict, Key
     row = left.to_pylist()[0]
     asked = _keys(row)
     blocks = sorted(right.select(["owner", name]).to_pylist(), key=lambda r: r["owner"])
-    return row, asked, np.concatenate([_unpack(r[name]) for r in blocks]).astype(np.float64)
+    return row, asked, np.concatenate([unpack(r[name]) for r in blocks]).astype(np.float64)
 
 
 def _estimates(asked: Keys, count: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,8 +196,9 @@ def score_texts(docs: DataFrame, counted: Column, tuning: Column, id_column: str
     """
     prepare(docs.sparkSession)
     use = F.when(F.coalesce(counted, F.lit(False)), F.when(F.coalesce(tuning, F.lit(False)), TUNING).otherwise(COUNTED)).otherwise(SCORED)
-    chunks = stored(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), use.alias("use"))
-                    .mapInArrow(_chunks, "chunk long, ids array<long>, uses array<int>, lengths array<int>, vocabulary binary, tokens binary"), "chunks")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), use.alias("use"))
+    kind = "chunk long, ids array<long>, uses array<int>, lengths array<int>, vocabulary binary, tokens binary"
+    chunks = stored(texts.where(F.col("use") == TUNING).mapInArrow(_chunks, kind).unionAll(texts.where(F.col("use") != TUNING).mapInArrow(_chunks, kind)), "chunks")
     owners = max(8, chunks.count() // 2)
     asked = chunks.select("chunk", "uses", "lengths", "vocabulary", "tokens").mapInArrow(_ask(owners), "chunk long, owner long, keys binary, counted binary, tuning binary")
     answers = stored(asked.repartition(owners, "owner").groupBy("owner").applyInArrow(
@@ -219,7 +207,8 @@ def score_texts(docs: DataFrame, counted: Column, tuning: Column, id_column: str
     total = {r[0]: int(r[1]) for r in tokens}
     words, fewer = (int(x or 0) for x in answers.agg(F.sum("words"), F.sum("words_without_tuning")).head())
     both = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-    cells = both.applyInArrow(_tuning_cells(total.get(COUNTED, 0)), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    tuning_chunks = chunks.where("chunk % 2 = 1").groupBy("chunk").cogroup(answers.where("chunk % 2 = 1").groupBy("chunk"))
+    cells = tuning_chunks.applyInArrow(_tuning_cells(total.get(COUNTED, 0)), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     weights = learn_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.float64), fewer)
     model = Mixture(total.get(COUNTED, 0) + total.get(TUNING, 0), words, weights)
     return both.applyInArrow(_score(model), "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_column)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import bpe, decontamination, exact_dedup, html_extract, language_model, license_scan, quality, sharding, similarity_join
+from squall.llm import bpe, decontamination, exact_dedup, html_extract, language_model, license_scan, quality, repeated_passages, sharding, similarity_join
 from squall.sources.tables import read_table
 
 SHARDS = 8
@@ -80,3 +80,9 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = quality.in_fold(F.col("doc_id"), 7, 2)
     scored = language_model.score_texts(docs, ~held_out, quality.in_fold(F.col("doc_id"), 7, 3))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document consists of passages of 200 bytes or more that stand elsewhere too."""
+    cut = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
-from squall.llm import bpe, components, decontamination, exact_dedup, html_extract, language_model, license_scan, quality, sharding, similarity_join
+from squall.llm import bpe, components, decontamination, exact_dedup, html_extract, language_model, license_scan, quality, repeated_passages, sharding, similarity_join
 
 RANDOM = random.Random(5)
 VOCABULARY = ["".join(RANDOM.choices("abcdefgh", k=RANDOM.randint(2, 6))) for _ in range(300)]
@@ -187,3 +187,20 @@ def test_empty_tables(spark, docs):
                    license_scan.scan_licenses(none), decontamination.find_hits(docs, decontamination.test_grams(benchmark)),
                    language_model.score_texts(none, none["doc_id"] > 0, none["doc_id"] > 1)):
         assert result.count() == 0
+
+
+def test_repeated_passages(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CHUNK_BYTES", 3000)
+    passage = prose(70, 50)
+    texts = [*TEXTS[:10], "y" * 450, prose(30, 51) + passage + prose(30, 52), passage[:230] + prose(30, 53), prose(20, 54) + passage[100:] + "é", passage[:199], passage * 2]
+    windows = collections.Counter(t[k:k + 200] for t in ((x or "").encode() for x in texts) for k in range(len(t) - 199))
+    rows = {r.doc_id: r for r in repeated_passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate((x or "").encode() for x in texts):
+        gone = set()
+        for k in range(len(text) - 199):
+            if windows[text[k:k + 200]] > 1:
+                gone |= set(range(k, k + 200))
+        spans = sum(k not in gone and k + 1 in gone for k in range(-1, len(text)))
+        assert (rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans) == (len(text), len(gone), spans)
+        assert bytes(rows[i].kept) == bytes(b for k, b in enumerate(text) if k not in gone)
