@@ -90,36 +90,27 @@ def grid_cell(df: DataFrame, cell: float) -> DataFrame:
 def with_city_label(
     df: DataFrame,
     cities: DataFrame,
-    key: tuple[str, ...],
     radius: float = DEFAULT_CITY_RADIUS,
     name: str = "cities",
 ) -> DataFrame:
     """Add `name`: the names of the cities whose boxes hold each row, sorted and
     joined by ', ' ('' when none).
 
-    `key` must identify rows.  The grid-cell index is joined on the cell with
-    the exact box test in the join condition, as an outer join so rows in no
-    box are kept, and the matches are gathered per row (at most a few cities
-    per row).  Rows without usable coordinates get ''.
+    The index has one row per grid cell with all boxes that overlap it, so
+    every row meets at most one index row and tests the boxes in place.  Rows
+    without usable coordinates get ''.
     """
     cell = 2.0 * radius if radius > 0 else 1.0
-    index = city_cells(cities, radius, cell).select(
-        F.col("city").alias("_city"), "_cell_lat", "_cell_lon", "_lat_lo", "_lat_hi", "_lon_lo", "_lon_hi"
+    box = F.struct("city", "_lat_lo", "_lat_hi", "_lon_lo", "_lon_hi")
+    index = city_cells(cities, radius, cell).groupBy("_cell_lat", "_cell_lon").agg(F.collect_list(box).alias("_boxes"))
+    located = df.withColumn("_cell_lat", F.floor(F.col("lat") / F.lit(cell))).withColumn(
+        "_cell_lon", F.floor(F.col("lon") / F.lit(cell))
     )
-    located = df.withColumn("_row_cell_lat", F.floor(F.col("lat") / F.lit(cell))).withColumn(
-        "_row_cell_lon", F.floor(F.col("lon") / F.lit(cell))
+    inside = F.filter(
+        "_boxes",
+        lambda b: F.col("lat").between(b["_lat_lo"], b["_lat_hi"]) & F.col("lon").between(b["_lon_lo"], b["_lon_hi"]),
     )
-    inside = (
-        (F.col("_row_cell_lat") == F.col("_cell_lat"))
-        & (F.col("_row_cell_lon") == F.col("_cell_lon"))
-        & F.col("lat").between(F.col("_lat_lo"), F.col("_lat_hi"))
-        & F.col("lon").between(F.col("_lon_lo"), F.col("_lon_hi"))
-        & usable(F.col("lat"))
-        & usable(F.col("lon"))
-    )
-    joined = located.join(index, on=inside, how="left")
-    others = [c for c in df.columns if c not in key]
-    label = F.array_join(F.array_sort(F.collect_list("_city")), ", ")
-    return joined.groupBy(*key).agg(*[F.any_value(c).alias(c) for c in others], label.alias(name)).select(
-        *df.columns, name
+    label = F.array_join(F.array_sort(F.transform(inside, lambda b: b["city"])), ", ")
+    return located.join(index, on=["_cell_lat", "_cell_lon"], how="left").select(
+        *df.columns, F.coalesce(label, F.lit("")).alias(name)
     )

@@ -231,46 +231,3 @@ class LexiconModelLoader:
 
     def __call__(self) -> Model:
         return LexiconModel(self.scorer)
-
-
-class OnnxZeroShotLoader:
-    """Loader of a zero-shot entailment (NLI) model exported to ONNX.
-
-    Each (text, label) pair is scored as premise = text, hypothesis =
-    `template` with the label; the entailment logit is the label's logit.
-    Texts are truncated to `max_length` tokens.  `model_path` and
-    `tokenizer_path` (a tokenizers JSON file) must be readable on every
-    executor.
-    """
-
-    def __init__(self, model_path: str, tokenizer_path: str, template: str = "This example is {}.",
-                 entailment_index: int = 0, max_length: int = 512):
-        self.model_path = model_path
-        self.tokenizer_path = tokenizer_path
-        self.template = template
-        self.entailment_index = entailment_index
-        self.max_length = max_length
-        self.cache_key = ("onnx", model_path, tokenizer_path, template, entailment_index, max_length)
-
-    def __call__(self) -> Model:
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        session = onnxruntime.InferenceSession(self.model_path)
-        tokenizer = Tokenizer.from_file(self.tokenizer_path)
-        tokenizer.enable_truncation(self.max_length)
-        tokenizer.enable_padding()
-        inputs = {i.name for i in session.get_inputs()}
-        template, entail = self.template, self.entailment_index
-
-        def model(texts: list[str], labels: Sequence[str]) -> np.ndarray:
-            pairs = [(t, template.format(lab)) for t in texts for lab in labels]
-            enc = tokenizer.encode_batch(pairs)
-            feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-                    "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64)}
-            if "token_type_ids" in inputs:
-                feed["token_type_ids"] = np.array([e.type_ids for e in enc], dtype=np.int64)
-            logits = session.run(None, {k: v for k, v in feed.items() if k in inputs})[0]
-            return logits[:, entail].reshape(len(texts), len(labels))
-
-        return model

@@ -107,6 +107,8 @@ def consecutive_pairs(
     time: str,
     partitions: int | None = None,
     carry: Sequence[str] = (),
+    cuts_from: DataFrame | None = None,
+    cuts_column: str | None = None,
 ) -> DataFrame:
     """Each row with `_prev`, the previous `time` of the same key in time order.
 
@@ -118,7 +120,7 @@ def consecutive_pairs(
     of the previous non-empty slice from a window over first rows alone.
     """
     order = [time, *carry]
-    rows = time_slices(df.where(F.col(time).isNotNull()), time, partitions)
+    rows = time_slices(df.where(F.col(time).isNotNull()), time, partitions, cuts_from, cuts_column)
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     snapshot = F.struct(*[F.col(c).alias(c) for c in order])
     windowed = rows.select(

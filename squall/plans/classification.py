@@ -16,7 +16,7 @@ from squall.operators.filters import filter_confidence
 from squall.operators.parsing import filter_alerts, parse_readings
 from squall.schemas import DEFAULT_CITY_RADIUS, LABELS
 from squall.session import use_utc
-from squall.sources.tables import read_messages, read_table
+from squall.sources.tables import read_table
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> classify.LexiconScorer:
@@ -63,7 +63,7 @@ def city_alert_summary(spark: SparkSession, data_dir: str, radius: float = DEFAU
     broadcast join.
     """
     use_utc(spark)
-    messages = read_messages(spark, data_dir, "reading_messages")
+    messages = read_table(spark, data_dir, "reading_messages")
     readings = filter_alerts(parse_readings(messages, keys=("location", "alert")))
     scored = classify.enrich_alerts(readings.select("alert", "lat", "lon"), lexicon(spark, data_dir))
     confident = filter_confidence(scored)
@@ -84,9 +84,9 @@ def model_analyze_batch(spark: SparkSession, data_dir: str, load_model=None, bat
                         max_chars: int | None = None) -> DataFrame:
     """Classify batch requests with a model run on the executors, 32 texts per call.
 
-    Pass `load_model` (e.g. `OnnxZeroShotLoader(...)`) to use a pretrained
-    multilingual zero-shot model; without one, the folder's label-cue lexicon
-    stands in as the model so the batched path can run.
+    Pass `load_model` to use a pretrained multilingual zero-shot model; without
+    one, the folder's label-cue lexicon stands in as the model so the batched
+    path can run.
     """
     use_utc(spark)
     requests = read_table(spark, data_dir, "analyze_requests")

@@ -11,27 +11,27 @@ from squall.operators.messages import dedup_messages, enriched_problem
 from squall.operators.parsing import parse_document
 from squall.operators.sequence import seconds_between
 from squall.session import run_folder, use_utc
-from squall.sources.tables import read_messages
+from squall.sources.tables import append_run, read_table
 
 
 def dedup_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert messages with replays removed, keeping the first arrival of each payload."""
     use_utc(spark)
-    return dedup_messages(read_messages(spark, data_dir, "alert_messages"))
+    return dedup_messages(read_table(spark, data_dir, "alert_messages"))
 
 
 def invalid_enriched_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Classifier output messages that break the output rules, with the first broken rule.
 
-    The invalid messages are written with their payload to a quarantine
-    Parquet table (`quarantine` or a fresh folder under the work root).
+    The invalid messages are added with their payload to a quarantine Parquet
+    table (`quarantine` or a fresh folder under the work root), each run in a
+    `run=...` partition of its own; only this run's are returned.
     """
     use_utc(spark)
-    checked = enriched_problem(read_messages(spark, data_dir, "enriched_messages"))
+    checked = enriched_problem(read_table(spark, data_dir, "enriched_messages"))
     bad = checked.where(F.col("reason").isNotNull()).select("kafka_partition", "kafka_offset", "value", "reason")
-    target = quarantine or run_folder(spark, "quarantine-enriched")
-    bad.write.mode("append").parquet(target)
-    return spark.read.schema(bad.schema).parquet(target).select("kafka_partition", "kafka_offset", "reason")
+    stored = append_run(bad, quarantine or run_folder(spark, "quarantine-enriched"))
+    return stored.select("kafka_partition", "kafka_offset", "reason")
 
 
 def enrichment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def enrichment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     latency.
     """
     use_utc(spark)
-    parsed = parse_document(read_messages(spark, data_dir, "enriched_messages"), schemas.ENRICHED, keys=("timestamp",))
+    parsed = parse_document(read_table(spark, data_dir, "enriched_messages"), schemas.ENRICHED, keys=("timestamp",))
     timed = parsed.withColumn("event_time", event_time_from_text(F.col("timestamp"))).where(
         F.col("event_time").isNotNull()
     )

@@ -28,12 +28,13 @@ from squall.operators.sequence import (
 )
 from squall.schemas import DEFAULT_CITY_RADIUS
 from squall.session import run_folder, use_utc
-from squall.sources.tables import read_messages, read_table
+from squall.sources.tables import append_run, read_table
+from squall.sources.topics import publish_messages
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_messages(spark, data_dir, "reading_messages")
+    return read_table(spark, data_dir, "reading_messages")
 
 
 def _readings(spark: SparkSession, data_dir: str, keys=None) -> DataFrame:
@@ -80,17 +81,22 @@ def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bad_reading_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def bad_reading_messages(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None, passed: str | None = None
+) -> DataFrame:
     """Quarantine reading messages that cannot yield a usable reading.
 
     The quarantined rows (partition, offset, raw bytes, first reason) are
-    written to their own Parquet table - `quarantine`, or a fresh folder under
-    the work root - and returned as read back from it.
+    added to their own Parquet table - `quarantine`, or a fresh folder under
+    the work root - each run in a `run=...` partition; only this run's are
+    returned.  With `passed`, the remaining messages are appended unchanged to
+    that folder-backed topic.
     """
-    bad, _ = split_reading_messages(_messages(spark, data_dir))
-    target = quarantine or run_folder(spark, "quarantine-readings")
-    bad.write.mode("append").parquet(target)
-    return spark.read.schema(bad.schema).parquet(target)
+    bad, good = split_reading_messages(_messages(spark, data_dir))
+    stored = append_run(bad, quarantine or run_folder(spark, "quarantine-readings"))
+    if passed:
+        publish_messages(good, passed)
+    return stored
 
 
 def dedup_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,15 +230,19 @@ def temperature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     )
 
 
-def approx_active_sensors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per city and UTC hour: exact reading count and approximate distinct sensors (HLL++)."""
+def approx_active_sensors(spark: SparkSession, data_dir: str, precision: int = 12) -> DataFrame:
+    """Per city and UTC hour: exact reading count and approximate distinct sensors.
+
+    A HyperLogLog sketch of 2**precision registers (standard error 1.6% at 12)
+    per group starts small and grows with the group's sensors.
+    """
     rows = _timed(spark, data_dir, ("sensor_id", "timestamp", "location")).where(F.col("sensor_id").isNotNull())
     return (
         _in_cities(rows, spark, data_dir)
         .groupBy("city", F.window("event_time", "1 hour").start.alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
-            F.approx_count_distinct("sensor_id", rsd).alias("active_sensors"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", precision)).alias("active_sensors"),
         )
     )
 
@@ -375,14 +385,17 @@ def city_temperature_anomalies(spark: SparkSession, data_dir: str, z: float = 3.
     included, as sent), then each reading is compared with its own
     city-hour.  The statistics are one row per city-hour and are joined back
     by (city, hour); groups with fewer than two readings or no spread give no
-    anomalies.  Columns: kafka_partition, kafka_offset, city, hour_start,
-    event_time, temperature, mean_temperature, stddev_temperature, z_score.
+    anomalies.  The located temperatures are stored under the work root, so
+    that both steps read them without decoding the payloads again.  Columns:
+    kafka_partition, kafka_offset, city, hour_start, event_time, temperature,
+    mean_temperature, stddev_temperature, z_score.
     """
-    keys = ("sensor_id", "timestamp", "location", "temperature")
-    rows = _timed(spark, data_dir, keys).where(usable(F.col("temperature")))
-    located = _in_cities(rows, spark, data_dir).withColumn(
-        "hour_start", F.window("event_time", "1 hour").start
+    rows = _timed(spark, data_dir, ("timestamp", "location", "temperature")).where(usable(F.col("temperature")))
+    placed = _in_cities(rows, spark, data_dir).select(
+        "kafka_partition", "kafka_offset", "city", F.window("event_time", "1 hour").start.alias("hour_start"),
+        "event_time", "temperature",
     )
+    located = append_run(placed, run_folder(spark, "located-temperatures"))
     stats = located.groupBy("city", "hour_start").agg(
         F.avg("temperature").alias("mean_temperature"),
         F.stddev_samp("temperature").alias("stddev_temperature"),
@@ -411,10 +424,12 @@ def sensor_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _hashed(spark, data_dir, keys).where(
         F.col("event_time").isNotNull() & usable(F.col("lat")) & usable(F.col("lon"))
     )
-    slim = rows.select("kafka_partition", "kafka_offset", "sensor_id_hash", "event_time", "lat", "lon")
-    labelled = geo.with_city_label(slim, read_table(spark, data_dir, "cities"), ("kafka_partition", "kafka_offset"))
+    labelled = geo.with_city_label(
+        rows.select("sensor_id_hash", "event_time", "lat", "lon"), read_table(spark, data_dir, "cities")
+    )
     pairs = consecutive_pairs(
-        labelled.select("sensor_id_hash", "event_time", "cities"), ["sensor_id_hash"], "event_time", carry=["cities"]
+        labelled.select("sensor_id_hash", "event_time", "cities"), ["sensor_id_hash"], "event_time", carry=["cities"],
+        cuts_from=_messages(spark, data_dir), cuts_column="kafka_ts",
     )
     return pairs.where(F.col("_prev").isNotNull() & (F.col("_prev_cities") != F.col("cities"))).select(
         "sensor_id_hash",

@@ -51,17 +51,20 @@ def compact_predictions(
     data_dir: str,
     target: str | None = None,
     target_file_bytes: int = 128 * 1024 * 1024,
+    table: str | None = None,
 ) -> DataFrame:
     """Rewrite the predictions table into day partitions of large files and read it back.
 
     The new layout is written to a new folder (`target`, or a fresh one under
     the work root); readers keep using the old files until the write has
-    committed, and a catalog table is switched over only then (see
-    `switch_table`).  Returns the rewritten rows with their `day`.
+    committed, and only then is the catalog table `table`, if named, switched
+    to the new ones.  Returns the rewritten rows with their `day`.
     """
     use_utc(spark)
     out = target or run_folder(spark, "compacted-predictions")
     predictions.compact(read_table(spark, data_dir, "predictions"), out, target_file_bytes)
+    if table:
+        switch_table(spark, table, out)
     laid_out = T.StructType(PREDICTION.fields + [T.StructField("day", T.DateType())])
     return spark.read.schema(laid_out).parquet(out).select(*PREDICTION_COLUMNS, "day")
 

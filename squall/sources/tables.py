@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from squall import schemas
@@ -23,16 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored message table, spread over the cluster's cores before parsing.
-
-    Parsing JSON dominates the message queries.  A small table stored as a few
-    large row groups yields fewer scan tasks than there are cores; such a
-    scan is spread round-robin first.  A large table already has more splits
-    than cores and is left as it is.
-    """
-    df = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def append_run(rows: DataFrame, folder: str) -> DataFrame:
+    """Append rows to a Parquet table as a run of their own (`run=...`) and return just these, as stored."""
+    path = f"{folder.rstrip('/')}/run={uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

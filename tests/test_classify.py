@@ -167,47 +167,6 @@ def test_cues_with_quotes_and_backslashes(spark):
     assert got == [(2.5, 1e-05), (2.0, 1e-05), (4.5, 1e-05), (0.5, 1e-05), (0.5, 1e-05)]
 
 
-def test_onnx_loader_glue(tmp_path, monkeypatch):
-    import numpy as np
-    import onnxruntime
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    vocab = {"[UNK]": 0, "[PAD]": 1, "this": 2, "example": 3, "is": 4, "heat": 5, "storm": 6}
-    tok = Tokenizer(models.WordLevel(vocab, unk_token="[UNK]"))
-    tok.pre_tokenizer = pre_tokenizers.Whitespace()
-    tok_path = str(tmp_path / "tokenizer.json")
-    tok.save(tok_path)
-
-    class Input:
-        def __init__(self, name):
-            self.name = name
-
-    class FakeSession:
-        """Stands in for an exported entailment model: logit = how many premise
-        words occur in the hypothesis (made up for the test)."""
-
-        def __init__(self, path):
-            self.path = path
-
-        def get_inputs(self):
-            return [Input("input_ids"), Input("attention_mask")]
-
-        def run(self, _, feed):
-            ids = feed["input_ids"]
-            out = np.zeros((ids.shape[0], 3))
-            for i, row in enumerate(ids):
-                words = [w for w in row if w > 4]
-                out[i, 2] = len(words) - len(set(words))  # a repeated word: premise word in hypothesis
-            return [out]
-
-    monkeypatch.setattr(onnxruntime, "InferenceSession", FakeSession)
-    loader = inference.OnnxZeroShotLoader("model.onnx", tok_path, template="this example is {}", entailment_index=2)
-    model = loader()
-    logits = model(["heat", "storm heat", "calm"], ["heat", "storm"])
-    assert logits.shape == (3, 2)
-    assert logits.tolist() == [[1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]
-
-
 def test_label_confidence_calibration(spark, sf001, lex):
     p = brute.read_table(sf001, "predictions")
     ok = p.alert.notna() & p.predicted_event.notna() & p.confidence.notna() & (p.confidence >= 0) & (p.confidence <= 1)

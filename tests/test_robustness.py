@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from squall.operators import inference
+from squall.operators import geo, inference
 from squall.operators.classify import LexiconScorer, score_labels
 from squall.operators.parsing import parse_readings
-from squall.plans import dashboard, tables
+from squall.plans import dashboard, messages, readings, tables
 from squall.sources import predictions, topics
 from squall.streaming import app, jobs
 
@@ -29,12 +29,31 @@ def test_a_named_table_moves_to_a_compacted_folder(spark, sf0001, tmp_path):
     source = f"{sf0001}/predictions.parquet"
     predictions.register_predictions(spark, "moved_predictions", source)
     before = predictions.scan_predictions(spark, "moved_predictions").count()
-    tables.compact_predictions(spark, sf0001, f"{tmp_path}/by-day")
-    predictions.register_predictions(spark, "moved_predictions", f"{tmp_path}/by-day")
+    tables.compact_predictions(spark, sf0001, f"{tmp_path}/by-day", table="moved_predictions")
     assert predictions.scan_predictions(spark, "moved_predictions").count() == before
+    assert "by-day" in spark.table("moved_predictions").inputFiles()[0]
     assert os.path.exists(source)
 
 
+def test_quarantine_returns_its_own_run_and_passes_the_rest_on(spark, sf0001, tmp_path):
+    quarantine, passed = f"{tmp_path}/quarantine", f"{tmp_path}/passed"
+    total = spark.read.parquet(f"{sf0001}/reading_messages.parquet").count()
+    first = readings.bad_reading_messages(spark, sf0001, quarantine, passed).count()
+    assert first > 0 and spark.read.parquet(passed).count() == total - first
+    assert readings.bad_reading_messages(spark, sf0001, quarantine).count() == first
+    assert spark.read.parquet(quarantine).groupBy("run").count().count() == 2
+    invalid = messages.invalid_enriched_messages(spark, sf0001, f"{tmp_path}/enriched").count()
+    assert messages.invalid_enriched_messages(spark, sf0001, f"{tmp_path}/enriched").count() == invalid
+
+
+def test_city_labels_of_overlapping_boxes(spark):
+    cities = spark.createDataFrame([("b", 0.5, 0.5), ("a", 1.0, 1.0), ("far", -40.0, 9.0), ("none", None, 1.0)], "city string, lat double, lon double")
+    nan = float("nan")
+    rows = [(1, 0.8, 0.8), (2, 0.0, 0.0), (3, 1.6, 1.6), (4, 20.0, 20.0), (5, None, 0.8), (6, nan, 0.8), (7, 0.8, nan), (7, -40.6, 8.4)]
+    found = geo.with_city_label(spark.createDataFrame(rows, "id int, lat double, lon double"), cities).select("id", "cities").collect()
+    assert sorted(map(tuple, found)) == [(1, "a, b"), (2, "b"), (3, "a"), (4, ""), (5, ""), (6, ""), (7, ""), (7, "far")]
+
+
 # Made-up payloads.
 @pytest.mark.parametrize("text", [
     '{"sensor_id":"a"} {"sensor_id":"b"}', '{"sensor_id":"a"} junk}', '{"sensor_id":"a"}}', '{"sensor_id":"a"},{}', '{"sensor_id":"a"}, {"sensor_id":"b"}'])
