@@ -87,18 +87,17 @@ def grid_cell(df: DataFrame, cell: float) -> DataFrame:
     )
 
 
-def with_city_label(
+def with_city_names(
     df: DataFrame,
     cities: DataFrame,
     radius: float = DEFAULT_CITY_RADIUS,
     name: str = "cities",
 ) -> DataFrame:
-    """Add `name`: the names of the cities whose boxes hold each row, sorted and
-    joined by ', ' ('' when none).
+    """Add `name`: the sorted names of the cities whose boxes hold each row, an empty array when none.
 
     The index has one row per grid cell with all boxes that overlap it, so
     every row meets at most one index row and tests the boxes in place.  Rows
-    without usable coordinates get ''.
+    without usable coordinates are in no city.
     """
     cell = 2.0 * radius if radius > 0 else 1.0
     box = F.struct("city", "_lat_lo", "_lat_hi", "_lon_lo", "_lon_hi")
@@ -110,7 +109,17 @@ def with_city_label(
         "_boxes",
         lambda b: F.col("lat").between(b["_lat_lo"], b["_lat_hi"]) & F.col("lon").between(b["_lon_lo"], b["_lon_hi"]),
     )
-    label = F.array_join(F.array_sort(F.transform(inside, lambda b: b["city"])), ", ")
+    names = F.array_sort(F.transform(inside, lambda b: b["city"]))
     return located.join(index, on=["_cell_lat", "_cell_lon"], how="left").select(
-        *df.columns, F.coalesce(label, F.lit("")).alias(name)
+        *df.columns, F.coalesce(names, F.array().cast("array<string>")).alias(name)
     )
+
+
+def with_city_label(
+    df: DataFrame,
+    cities: DataFrame,
+    radius: float = DEFAULT_CITY_RADIUS,
+    name: str = "cities",
+) -> DataFrame:
+    """Add `name`: the names of the cities whose boxes hold each row, joined by ', ' ('' when none)."""
+    return with_city_names(df, cities, radius, name).withColumn(name, F.array_join(name, ", "))

@@ -8,9 +8,10 @@ text.  Each query decodes only the payload keys it uses.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squall.functions.columns import interval_seconds, pseudonym, usable
@@ -438,3 +439,63 @@ def sensor_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_prev_cities").alias("from_cities"),
         F.col("cities").alias("to_cities"),
     )
+
+
+# -- calibration -----------------------------------------------------------
+
+# Air temperatures that a working sensor can report; others are fault codes.
+PLAUSIBLE_TEMPERATURE = (-90.0, 60.0)
+
+
+def sensor_temperature_bias(spark: SparkSession, data_dir: str, cell: float = 0.1) -> DataFrame:
+    """How much warmer or cooler each sensor reads than the others of its grid cell in the same hour.
+
+    Readings are summed per cell, hour and sensor first; the neighbours of a
+    sensor's readings are then the cell's sum without its own.  Readings
+    without neighbours are not compared.
+    """
+    finite = [usable(F.col(c)) & (F.abs(c) < F.lit(float("inf"))) for c in ("lat", "lon")]
+    rows = _timed(spark, data_dir, ("sensor_id", "timestamp", "location", "temperature")).where(
+        F.col("sensor_id").isNotNull() & finite[0] & finite[1] & F.col("temperature").between(*PLAUSIBLE_TEMPERATURE)
+    )
+    place = ["_hour", "lat_cell", "lon_cell"]
+    own = geo.grid_cell(rows.withColumn("_hour", F.date_trunc("hour", "event_time")), cell).groupBy(*place, "sensor_id").agg(
+        F.count("*").alias("_n"), F.sum("temperature").alias("_sum")
+    )
+    around = Window.partitionBy(*place)
+    others = own.withColumn("_others", F.sum("_n").over(around) - F.col("_n")).withColumn("_others_sum", F.sum("_sum").over(around) - F.col("_sum"))
+    per_sensor = others.where("_others > 0").groupBy("sensor_id").agg(
+        F.sum("_n").alias("compared"),
+        (F.sum("_sum") / F.sum("_n")).alias("mean_temperature"),
+        (F.sum(F.col("_n") * F.col("_others_sum") / F.col("_others")) / F.sum("_n")).alias("neighbour_temperature"),
+    )
+    return per_sensor.select(
+        pseudonym(F.col("sensor_id")).alias("sensor_id_hash"), "compared", "mean_temperature", "neighbour_temperature",
+        (F.col("mean_temperature") - F.col("neighbour_temperature")).alias("bias"),
+    )
+
+
+def fit_city_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's daily temperature curve, base + amplitude * sin(2 pi hour / 24), by least squares.
+
+    Cities whose readings lie at fewer than two values of the sine have no
+    curve.  `rmse` is the root of the mean squared residual; base, amplitude
+    and rmse are rounded to 3 decimals.
+    """
+    rows = _timed(spark, data_dir, ("timestamp", "location", "temperature")).where(F.col("temperature").between(*PLAUSIBLE_TEMPERATURE))
+    # Rounded, so that hours with the same true sine, such as 0 and 12, share one value.
+    sine = F.round(F.sin(F.lit(2 * math.pi / 24) * F.hour("event_time")), 12)
+    placed = _in_cities(rows, spark, data_dir).select("city", "temperature", sine.alias("_sine"))
+    fits = placed.groupBy("city").agg(
+        F.count("*").alias("readings"),
+        F.regr_intercept("temperature", "_sine").alias("base"),
+        F.regr_slope("temperature", "_sine").alias("amplitude"),
+        F.regr_syy("temperature", "_sine").alias("_syy"),
+        F.regr_sxx("temperature", "_sine").alias("_sxx"),
+        (F.min("_sine") < F.max("_sine")).alias("_curved"),
+    ).where("_curved")
+    squares = F.greatest(F.col("_syy") - F.col("amplitude") * F.col("amplitude") * F.col("_sxx"), F.lit(0.0))
+    return fits.select(
+        "city", "readings", F.round("base", 3).alias("base"), F.round("amplitude", 3).alias("amplitude"),
+        F.round(F.sqrt(squares / F.col("readings")), 3).alias("rmse"),
+    )

@@ -1,17 +1,21 @@
-"""Queries over the predictions table as a table: catalog scan, re-encoding, compaction."""
+"""Queries over the stored tables as tables: catalog scan, re-encoding, compaction, merging, erasure."""
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from squall.functions.columns import pseudonym
+from squall.operators.parsing import parse_alerts, parse_enriched, parse_readings
+from squall.operators.ranking import first_per_group
 from squall.schemas import PREDICTION, PREDICTION_COLUMNS
 from squall.session import run_folder, use_utc
 from squall.sources import predictions
-from squall.sources.tables import read_table, table_path
+from squall.sources.tables import append_run, read_table, table_path
 from squall.streaming.jobs import encode_messages
 
 
@@ -72,3 +76,73 @@ def compact_predictions(
 def switch_table(spark: SparkSession, table: str, new_path: str) -> None:
     """Point an external table at a completed rewrite, then refresh it."""
     predictions.register_predictions(spark, table, new_path)
+
+
+# What makes two records the same alert.
+IDENTITY = ("sensor_id_hash", "event_time", "alert")
+
+
+def merge_enriched(spark: SparkSession, data_dir: str, table: str | None = None, set_aside: str | None = None) -> DataFrame:
+    """The predictions table after loading the classifier's output, without adding anything twice.
+
+    A message adds a row when no stored row has its sensor, event time and
+    alert; of several such messages the first to arrive counts.  Stored rows
+    stay as they are.  Messages that lack one of the three are written with
+    their payload to `set_aside`, or a fresh folder under the work root.  The
+    result is a new folder, complete before the catalog table `table`, if
+    named, is switched to it, so readers see the old table or the new one.
+    """
+    use_utc(spark)
+    stored = read_table(spark, data_dir, "predictions").select(*PREDICTION_COLUMNS)
+    messages = read_table(spark, data_dir, "enriched_messages").withColumn("payload", F.col("value"))
+    parsed = parse_enriched(messages)
+    incomplete = F.lit(False)
+    for column in IDENTITY:
+        incomplete = incomplete | F.col(column).isNull()
+    append_run(parsed.where(incomplete).select("kafka_partition", "kafka_offset", "kafka_ts", "payload"), set_aside or run_folder(spark, "incomplete-enriched"))
+    values = [c for c in PREDICTION_COLUMNS if c not in IDENTITY]
+    arrival = [F.col(c) for c in ("kafka_ts", "kafka_partition", "kafka_offset")]
+    first = first_per_group(parsed.where(~incomplete), IDENTITY, arrival, values)
+    added = first.join(stored.select(*IDENTITY), list(IDENTITY), "left_anti").select(*PREDICTION_COLUMNS)
+    path = run_folder(spark, "merged-predictions")
+    stored.unionAll(added).write.parquet(path)
+    if table:
+        switch_table(spark, table, path)
+    return spark.read.schema(PREDICTION).parquet(path).select(*PREDICTION_COLUMNS)
+
+
+def erase_sensors(spark: SparkSession, data_dir: str, sensor_ids: Sequence[str], target: str | None = None) -> DataFrame:
+    """Forget sensors: rewrite the message archives and the predictions without anything that they sent.
+
+    A message goes when its sensor is listed, or its payload, readable or not,
+    holds a listed id or its pseudonym in double quotes.  The four stores are
+    written to `target`, a data folder of the same layout, or a fresh one
+    under the work root; the old ones stay untouched until the caller replaces
+    them.  Ids reach the tasks as rows, not as part of the plan, so that plan
+    texts in logs do not repeat them.  Returns rows_before, erased and kept
+    per store.
+    """
+    use_utc(spark)
+    out = target or run_folder(spark, "erased")
+    ids = spark.createDataFrame([(i,) for i in sensor_ids], "id string").select("id", pseudonym(F.col("id")).alias("hash"))
+    # One row that holds the whole list, set beside every message or prediction.
+    listed = ids.agg(F.collect_set("id").alias("_ids"), F.collect_set("hash").alias("_hashes"))
+    quoted = F.exists(F.concat("_ids", "_hashes"), lambda name: F.contains("_payload", F.encode(F.concat(F.lit('"'), name, F.lit('"')), "UTF-8")))
+
+    report = None
+    topics = {"reading_messages": (parse_readings, "sensor_id", "_ids"), "alert_messages": (parse_alerts, "sensor_id_hash", "_hashes"), "enriched_messages": (parse_enriched, "sensor_id_hash", "_hashes")}
+    for store in (*topics, "predictions"):
+        rows = read_table(spark, data_dir, store)
+        if store in topics:
+            parse, key, names = topics[store]
+            checked = parse(rows.withColumn("_payload", F.col("value")), keys=(key,)).crossJoin(listed)
+            gone = F.coalesce(F.array_contains(names, F.col(key)), F.lit(False)) | F.coalesce(quoted, F.lit(False))
+        else:
+            checked = rows.crossJoin(listed)
+            gone = F.coalesce(F.array_contains("_hashes", F.col("sensor_id_hash")), F.lit(False))
+        kept = checked.where(~gone).select(*[F.col("_payload" if c == "value" and store in topics else c).alias(c) for c in rows.columns])
+        kept.write.parquet(table_path(out, store))
+        before, after = rows.agg(F.count("*").alias("rows_before")), read_table(spark, out, store).agg(F.count("*").alias("kept"))
+        line = before.crossJoin(after).select(F.lit(store).alias("store"), "rows_before", (F.col("rows_before") - F.col("kept")).alias("erased"), "kept")
+        report = line if report is None else report.unionAll(line)
+    return report
