@@ -60,6 +60,27 @@ def long_gaps(df: DataFrame, key: str, time: str, max_gap_seconds: float) -> Dat
     return gaps.where(F.unix_micros("gap_end") - F.unix_micros("gap_start") > F.lit(width))
 
 
+def equal_cuts(times: DataFrame, n: int) -> list[float]:
+    """Times, in microseconds, that cut the `_t` column into about `n` parts of equal row counts.
+
+    Rows are counted per second, and seconds are put in order within days
+    that start at the count of all days before, so no task orders more than a
+    day's seconds.
+    """
+    per_second = times.where("_t is not null").groupBy(F.floor(F.unix_micros("_t") / F.lit(1_000_000)).alias("_second")).agg(F.count("*").alias("_n"))
+    per_second = per_second.withColumn("_day", F.floor(F.col("_second") / F.lit(86_400)))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = per_second.groupBy("_day").agg(F.sum("_n").alias("_rows")).select(
+        "_day",
+        F.coalesce(F.sum("_rows").over(before.orderBy("_day")), F.lit(0)).alias("_start"),
+        F.sum("_rows").over(Window.partitionBy()).alias("_total"),
+    )
+    earlier = F.col("_start") + F.coalesce(F.sum("_n").over(before.partitionBy("_day").orderBy("_second")), F.lit(0))
+    part = F.floor(earlier * F.lit(n) / F.col("_total"))
+    firsts = per_second.join(days, "_day").select("_second", part.alias("_part")).groupBy("_part").agg(F.min("_second").alias("_second"))
+    return [r["_second"] * 1e6 for r in firsts.where("_part > 0").collect()]
+
+
 def time_slices(
     df: DataFrame,
     time: str,
@@ -69,11 +90,12 @@ def time_slices(
 ) -> DataFrame:
     """Add `_slice`: which of about `partitions` equal-count time ranges a row is in.
 
-    Boundaries are approximate quantiles (one sketch pass; only the
-    `partitions - 1` boundaries reach the driver) applied to `time` with a
-    binary-search `Bucketizer`, so a slice is a pure function of the time
-    value and equal times share a slice.  Rows without a time get slice -1.
-    The quantiles may come from another table and column (`cuts_from`,
+    Boundaries lie where the running count of rows per second passes equal
+    shares (only the `partitions - 1` boundaries reach the driver).  They are
+    applied to `time` with a binary-search `Bucketizer`, so a slice is a pure
+    function of the time value and equal times share a slice.  Rows without a
+    time get slice -1.
+    The counts may come from another table and column (`cuts_from`,
     `cuts_column`) - e.g. the stored broker arrival time, which tracks event
     time closely and is read without decoding any payload; that affects only
     how even the slices are, never the results.
@@ -82,9 +104,7 @@ def time_slices(
 
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = cuts_from if cuts_from is not None else df
-    sample = source.select(F.unix_micros(F.col(cuts_column or time)).cast("double").alias("_t"))
-    probabilities = [i / n for i in range(1, n)]
-    cuts = sample.where(F.col("_t").isNotNull()).approxQuantile("_t", probabilities, 1.0 / (4 * n)) if n > 1 else []
+    cuts = equal_cuts(source.select(F.col(cuts_column or time).alias("_t")), n) if n > 1 else []
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     staged = df.withColumn("_t", F.coalesce(F.unix_micros(F.col(time)).cast("double"), F.lit(0.0)))
     if len(splits) < 3:

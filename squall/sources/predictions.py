@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from squall.schemas import PREDICTION_COLUMNS
+from squall.session import run_folder
+from squall.sources.tables import append_run
 
 
 def limit_output_files(df: DataFrame, files: int = 1) -> DataFrame:
@@ -94,26 +96,30 @@ def compact(
     df: DataFrame,
     target: str,
     target_file_bytes: int = 128 * 1024 * 1024,
-    bytes_per_row: int = 64,
+    bytes_per_row: float | None = None,
 ) -> None:
     """Rewrite prediction rows into `target`, partitioned by UTC day, in large files.
 
-    Each day is cut into k files of about `target_file_bytes`, k taken from the
-    day's row count (rounded down, at least one), so no file is far below the
-    target.  Rows are spread over a day's files by a hash of the row.  The
-    per-day file counts (one row per day) are joined back; only
-    their total reaches the driver.  Every row is kept as it is.
+    `df` reads stored files; their size gives the bytes per row unless
+    `bytes_per_row` does.  Each day is cut into k files of about
+    `target_file_bytes`, k taken from the day's row count (rounded down, at
+    least one), so no file is far below the target.  A day's rows are dealt to
+    its files by their place in the table, so copies of a row spread too.
+    The plan, one row per day, is stored once and joined back; only totals
+    reach the driver.  Every row is kept as it is.
     """
-    rows_per_file = max(1, target_file_bytes // max(1, bytes_per_row))
-    with_day = df.select(*PREDICTION_COLUMNS).withColumn("day", F.to_date("event_time"))
-    plan = with_day.groupBy("day").agg(
-        F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_files")
-    )
+    day = F.to_date("event_time").alias("day")
+    counts = append_run(df.groupBy(day).agg(F.count("*").alias("_rows")), run_folder(df.sparkSession, "rows-per-day"))
+    if bytes_per_row is None:
+        files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
+        bytes_per_row = (files.agg(F.sum("file_size")).first()[0] or 0) / max(1, counts.agg(F.sum("_rows")).first()[0] or 0)
+    share = F.floor(F.col("_rows") * F.lit(float(bytes_per_row)) / F.lit(float(target_file_bytes)))
+    plan = counts.select(F.col("day").alias("_day"), F.greatest(F.lit(1), share).alias("_files"))
     total = int(plan.agg(F.sum("_files")).first()[0] or 1)
-    days = plan.withColumnRenamed("day", "_day")
-    slots = with_day.join(days, with_day["day"].eqNullSafe(F.col("_day")), "inner")
+    rows = df.select(*PREDICTION_COLUMNS, day, F.monotonically_increasing_id().alias("_place"))
     laid_out = (
-        slots.withColumn("_file", F.pmod(F.hash(*PREDICTION_COLUMNS), F.col("_files")))
+        rows.join(plan, rows["day"].eqNullSafe(F.col("_day")), "inner")
+        .withColumn("_file", F.pmod("_place", "_files"))
         .repartition(total, "day", "_file")
         .select(*PREDICTION_COLUMNS, "day")
     )

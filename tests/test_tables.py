@@ -43,8 +43,9 @@ def test_messages_round_trip(spark, sf001):
 
 def test_compaction_keeps_every_row(spark, sf001, tmp_path):
     target = str(tmp_path / "compacted")
-    got = T.compact_predictions(spark, sf001, target=target, target_file_bytes=64 * 400).toPandas()
     original = brute.read_table(sf001, "predictions")
+    bytes_per_row = os.path.getsize(f"{sf001}/predictions.parquet") / len(original)
+    got = T.compact_predictions(spark, sf001, target=target, target_file_bytes=int(bytes_per_row * 401)).toPandas()
     assert_same(got[schemas.PREDICTION_COLUMNS], original)
     days = pd.to_datetime(got.event_time).dt.date
     assert all((d is None and pd.isna(t)) or d == e for d, e, t in zip(got.day, days, got.event_time))
@@ -56,6 +57,15 @@ def test_compaction_keeps_every_row(spark, sf001, tmp_path):
         assert min(sizes) >= 400 or len(sizes) == 1, (day_dir, sizes)
 
 
+def test_compaction_spreads_copies_of_a_row(spark, tmp_path):
+    values = ("a", None, 1.0, 1.0, 1.0, "x", "flood", "HIGH", 0.9, 1.0, 1.0)
+    spark.createDataFrame([values] * 1000, schemas.PREDICTION).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.schema(schemas.PREDICTION).parquet(str(tmp_path / "rows"))
+    P.compact(stored, str(tmp_path / "compacted"), target_file_bytes=1000, bytes_per_row=4.0)
+    places = spark.read.parquet(str(tmp_path / "compacted")).select("_metadata.file_path").groupBy("file_path").count().collect()
+    assert len(places) > 1 and sum(p["count"] for p in places) == 1000 and max(p["count"] for p in places) < 1000
+
+
 def test_table_scan_sees_committed_files_only(spark, sf001, tmp_path):
     path, ckpt = str(tmp_path / "preds"), str(tmp_path / "ckpt")
     topic = str(tmp_path / "topic")
