@@ -95,6 +95,19 @@ def test_dense_group_of_near_copies_is_one_class(spark):
     assert {r.class_id for r in found} == {0} and all(r.n_links > 0 for r in found)
 
 
+@pytest.mark.parametrize("block", [40, 1000])
+def test_large_groups_keep_every_link(spark, block):
+    # Made-up texts: near copies of one text, some of them twice, and texts that share half of another one.
+    words, frame = prose(200, 4).split(), prose(100, 5)
+    texts = [" ".join(words[:k % 190] + [f"edit{k}"] * (k % 9) + words[k % 190:]) for k in range(150)] + [f"{frame} {prose(50, 1000 + k)}" for k in range(150)]
+    texts += texts[:20]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    found = similarity_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), recall=0.999999, block=block).collect()
+    assert {r.doc_id: r.n_links for r in found} == dict(enumerate(links))
+    assert {r.class_id for r in found if not 150 <= r.doc_id < 300} == {0}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components.components(links).collect()} == {**{k: 0 for k in range(41)}, 100: 100, 101: 100}
