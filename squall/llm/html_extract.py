@@ -3,8 +3,8 @@
 The pages of a host are merged into one tree of elements.  A branch whose
 layout and text hardly vary from page to page carries little information about
 any one of them, so it has low importance and is removed from each page.
-Branches whose markup declares what they are (an article; a menu, footer,
-form, advert, comment list) have their importance from that declaration.
+What the markup declares adds to that: text of an article counts more, text
+beside it less, and menus, footers, forms, adverts and comments not at all.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squall.llm.arrays import prepare
@@ -22,6 +22,9 @@ from squall.session import run_folder
 
 # Branches less important than this (0 to 1) are removed.
 MIN_IMPORTANCE = 0.3
+# Added to the importance of text in a declared article, and the pages that must repeat it before it is removed all the same:
+# fewer may be quotations or revised copies.
+MAIN_WEIGHT, MIN_REPEATS = 0.2, 10
 
 # Elements that are never part of the main text.
 NOISE_TAGS = frozenset("nav header footer aside form button select textarea script style noscript template iframe object svg canvas head title dialog menu".split())
@@ -90,41 +93,35 @@ def page_blocks(page: str) -> list[tuple[str, str, bool]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
+    kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("main", pa.bool_())]))
     for whole in batches:
         for first in range(0, whole.num_rows, 500):
             batch = whole.slice(first, 500)
-            blocks, texts = [], []
-            for page in batch.column("html").to_pylist():
-                found = page_blocks(page or "")
-                declared = [text for _, text, main in found if main]
-                texts.append("\n".join(declared) if declared or not found else None)
-                blocks.append([] if declared else [{"path": path, "text": text} for path, text, _ in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page"), batch.column("url"), pa.array(texts, pa.string()), pa.array(blocks, kind)], ["page", "url", "text", "blocks"])
+            blocks = [[{"path": path, "text": text, "main": main} for path, text, main in page_blocks(page or "")] for page in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("page"), batch.column("url"), pa.array(blocks, kind)], ["page", "url", "blocks"])
 
 
-def important_blocks(pages: DataFrame) -> DataFrame:
-    """Pages whose markup declares no main text: keep the blocks that the host's style tree finds important.
+def unimportant_blocks(pages: DataFrame) -> DataFrame:
+    """Per host, the blocks that its style tree finds unimportant: (host, low, lowest), `lowest` being those to remove even from an article.
 
     With m pages of a host sharing an element, layouts of share p_i give it the
     presentation importance -sum(p_i log_m p_i); a text found on n of them has
     the content importance 1 - log_m n.  A block counts with the larger one,
-    and an element on a single page with 1.
+    and an element on a single page with 1.  Pages of equal text are one page.
     """
-    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    blocks = pages.select("page", "url", host.alias("host"), F.posexplode("blocks").alias("at", "block")).select("page", "url", "host", "at", "block.*")
+    marks = pages.select("host", F.transform("blocks", lambda b: F.struct(b["path"].alias("path"), b["content"].alias("content"))).alias("blocks"))
+    marks = marks.withColumn("page", F.xxhash64("blocks")).dropDuplicates(["host", "page"])
+    blocks = marks.select("host", "page", F.explode("blocks").alias("block")).select("host", "page", "block.*")
     # What an element looks like on a page: how many blocks it holds there.
     layouts = blocks.groupBy("host", "path", "page").agg(F.count("*").alias("layout")).groupBy("host", "path", "layout").agg(F.count("*").alias("pages"))
     shared = (layouts.groupBy("host", "path")
-              .agg(F.sum("pages").alias("m"), F.sum(F.col("pages") * F.log("pages")).alias("plogp"))
-              .select("host", "path", "m", F.when(F.col("m") == 1, 1.0).otherwise((F.log("m") - F.col("plogp") / F.col("m")) / F.log("m")).alias("layout_importance")))
-    contents = blocks.groupBy("host", "path", F.xxhash64("text").alias("content")).agg(F.countDistinct("page").alias("n"))
-    low = (contents.join(shared, ["host", "path"])
-           .where((F.col("m") > 1) & (F.greatest("layout_importance", 1 - F.log("n") / F.log("m")) < MIN_IMPORTANCE)).select("host", "path", "content"))
-    kept = blocks.withColumn("content", F.xxhash64("text")).join(low, ["host", "path", "content"], "left_anti")
-    texts = kept.groupBy("page").agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "text"))), lambda b: b["text"]), "\n").alias("text"))
-    return pages.select("page", "url").join(texts, "page", "left").select("page", "url", F.coalesce("text", F.lit("")).alias("text"))
+              .agg(F.sum("pages").alias("m"), F.sum(F.col("pages") * F.log("pages")).alias("plogp")).where("m > 1")
+              .select("host", "path", "m", ((F.log("m") - F.col("plogp") / F.col("m")) / F.log("m")).alias("layout_importance")))
+    contents = blocks.groupBy("host", "path", "content").agg(F.countDistinct("page").alias("n")).where("n > 1")
+    importance = F.greatest("layout_importance", 1 - F.log("n") / F.log("m"))
+    low = contents.join(shared, ["host", "path"]).withColumn("importance", importance).where(F.col("importance") < MIN_IMPORTANCE)
+    lowest = (F.col("importance") + MAIN_WEIGHT < MIN_IMPORTANCE) & (F.col("n") >= MIN_REPEATS)
+    return low.groupBy("host").agg(F.collect_set("content").alias("low"), F.collect_set(F.when(lowest, F.col("content"))).alias("lowest"))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -140,8 +137,15 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     rows = pages.select(F.col(id_column).alias("page"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     kind = dict(rows.dtypes)["page"]
     path = run_folder(spark, "page-blocks")
-    rows.mapInArrow(_parse, f"page {kind}, url string, text string, blocks array<struct<path:string,text:string>>").write.parquet(path)
+    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
+    (rows.mapInArrow(_parse, f"page {kind}, url string, blocks array<struct<path:string,text:string,main:boolean>>")
+     .select("page", "url", host.alias("host"), F.transform("blocks", lambda b: F.struct(
+         F.xxhash64(b["path"]).alias("path"), F.xxhash64(b["path"], b["text"]).alias("content"), b["text"].alias("text"), b["main"].alias("main"))).alias("blocks"))
+     .write.parquet(path))
     parsed = spark.read.parquet(path)
-    declared = parsed.where(F.col("text").isNotNull()).select("page", "url", "text")
-    return declared.unionByName(important_blocks(parsed.where(F.col("text").isNull()))).select(
-        F.col("page").alias(id_column), F.col("url").alias(url_column), "text")
+    has = lambda name, block: F.coalesce(F.array_contains(name, block["content"]), F.lit(False))
+    in_article = F.filter("blocks", lambda b: b["main"] & ~has("lowest", b))
+    anywhere = F.filter("blocks", lambda b: ~has("low", b))
+    kept = F.when(F.exists("blocks", lambda b: b["main"]), in_article).otherwise(anywhere)
+    return parsed.join(unimportant_blocks(parsed), "host", "left").select(
+        F.col("page").alias(id_column), F.col("url").alias(url_column), F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))

@@ -108,6 +108,14 @@ def test_large_groups_keep_every_link(spark, block):
     assert {r.class_id for r in found if not 150 <= r.doc_id < 300} == {0}
 
 
+def test_style_tree_learns_from_pages_with_an_article(spark):
+    # Made-up pages of one host; the last one lacks an article.
+    menu, feed = "<div class=top>Home News Sport</div>", "<div class=feed>Read our feed</div>"
+    pages = [(k, "http://c.example/", f"{menu}<article><p>{prose(9, k)}</p>{feed}</article>") for k in range(12)] + [(12, "http://c.example/x", f"{menu}<p>{prose(9, 12)}</p>")]
+    rows = html_extract.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {k: prose(9, k) for k in range(13)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components.components(links).collect()} == {**{k: 0 for k in range(41)}, 100: 100, 101: 100}
