@@ -28,10 +28,11 @@ MAIN_WEIGHT, MIN_REPEATS = 0.2, 10
 
 # Elements that are never part of the main text.
 NOISE_TAGS = frozenset("nav header footer aside form button select textarea script style noscript template iframe object svg canvas head title dialog menu".split())
-# Words in a class, id or role that declare such a part.
+# Classes, ids and roles that declare such a part.
 NOISE_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer form header
 masthead menu nav navbar navigation newsletter notice notices popup promo promoted related responses share sharing sidebar social sponsor sponsored
-subscribe toolbar widget contentinfo complementary search alert consent""".split())
+subscribe toolbar widget contentinfo complementary search alert consent navigation-menu nav-menu main-menu main-nav site-header site-footer page-header
+page-footer site-navigation comment-list comments-area ad-banner ad-container cookie-banner cookie-notice related-posts share-buttons social-links""".split())
 MAIN_TAGS = frozenset(["article", "main"])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -45,22 +46,26 @@ _NAME = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
-def page_blocks(page: str) -> list[tuple[str, str, bool]]:
+def page_blocks(page: str, skip_forms: bool = True) -> list[tuple[str, str, bool]]:
     """A page's text blocks in order: (path of elements, text, inside declared main content).
 
-    Branches that declare themselves as other than main text are left out.  An
-    unclosed element ends with the element around it.
+    Branches that declare themselves as other than main text are left out,
+    except for an article in them if the page has no other, and for forms if
+    the page has no text beside them.  An unclosed element ends with the
+    element around it.
     """
     blocks: list[tuple[str, str, bool]] = []
+    enclosed: list[tuple[str, str, bool]] = []  # articles inside such branches
     open_tags: list[tuple[str, str]] = []
     text: list[str] = []
     skip = main = 0  # depth at which the skipped or main branch began
+    outer = 0  # depth of the skipped branch around the main one
 
     def end_block() -> None:
         words = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if words:
-            blocks.append(("/".join(name for _, name in open_tags), words, main > 0))
+            (enclosed if outer else blocks).append(("/".join(name for _, name in open_tags), words, main > 0))
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -77,19 +82,26 @@ def page_blocks(page: str) -> list[tuple[str, str, bool]]:
             if depth:
                 del open_tags[depth - 1:]
                 skip, main = skip if skip < depth else 0, main if main < depth else 0
+                if outer and not main:
+                    skip, outer = outer if outer < depth else 0, 0
         elif tag not in VOID_TAGS and not token[4].endswith("/"):
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_tags and open_tags[-1][0] == tag and len(open_tags) != skip:
                 open_tags.pop()
             names = {n for value in _NAMES.findall(token[4]) for n in _NAME.findall(value.lower())} if "=" in token[4] else set()
             open_tags.append((tag, ".".join([tag, *sorted(names)])))
-            if not skip and (tag in NOISE_TAGS or names & NOISE_NAMES) and tag not in ("html", "body"):
-                skip = len(open_tags)
-            elif not skip and not main and (tag in MAIN_TAGS or "main" in names and "role" in token[4].lower()):
+            declared = {n for value in _NAMES.findall(token[4]) for n in value.lower().strip("\"'").split()} if names else set()
+            noise = (tag in NOISE_TAGS and (skip_forms or tag != "form") or declared & NOISE_NAMES) and tag not in ("html", "body")
+            if not main and (tag in MAIN_TAGS or "main" in declared and "role" in token[4].lower()):
                 main = len(open_tags)
+                skip, outer = 0, skip or (main if noise else 0)
+            elif not skip and noise:
+                skip = len(open_tags)
     if not skip:
         text.append(page[at:])
         end_block()
-    return blocks
+    if enclosed and not any(inside for _, _, inside in blocks):
+        return enclosed
+    return blocks if blocks or not skip_forms else page_blocks(page, skip_forms=False)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

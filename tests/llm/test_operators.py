@@ -108,6 +108,14 @@ def test_large_groups_keep_every_link(spark, block):
     assert {r.class_id for r in found if not 150 <= r.doc_id < 300} == {0}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content no-sidebar'><p>Text</p></div>", "<article class='post category-social'>Text</article>", "<article class='social'>Text</article><p>more</p>",
+    "<form><input><p>Text</p><button>Send</button></form>", "<form><div class=menu>Home</div><main>Text<aside>x</aside></main>y</form>",
+    "<article>Text</article><div class=comments>a<article>me too</article>b</div>", "<div class=comments>a<article>Text</article>b</div>c"])
+def test_page_keeps_its_article(page):
+    assert [text for _, text, _ in html_extract.page_blocks(page)] == ["Text"]
+
+
 def test_style_tree_learns_from_pages_with_an_article(spark):
     # Made-up pages of one host; the last one lacks an article.
     menu, feed = "<div class=top>Home News Sport</div>", "<div class=feed>Read our feed</div>"
