@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squall.llm.arrays import prepare
+from squall.llm.components import stored
 from squall.session import run_folder
 
 # Branches less important than this (0 to 1) are removed.
@@ -26,6 +27,9 @@ MIN_IMPORTANCE = 0.3
 # fewer may be quotations or revised copies.
 MAIN_WEIGHT, MIN_REPEATS = 0.2, 10
 
+# Unimportant blocks are sent to every task up to this many (8 bytes each); beyond it, pages are shuffled to those of their host.
+BROADCAST_BLOCKS = 2_000_000
+
 # Elements that are never part of the main text.
 NOISE_TAGS = frozenset("nav header footer aside form button select textarea script style noscript template iframe object svg canvas head title dialog menu".split())
 # Classes, ids and roles that declare such a part.
@@ -159,5 +163,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     in_article = F.filter("blocks", lambda b: b["main"] & ~has("lowest", b))
     anywhere = F.filter("blocks", lambda b: ~has("low", b))
     kept = F.when(F.exists("blocks", lambda b: b["main"]), in_article).otherwise(anywhere)
-    return parsed.join(unimportant_blocks(parsed), "host", "left").select(
+    unimportant = stored(unimportant_blocks(parsed), "unimportant-blocks")
+    few = (unimportant.agg(F.sum(F.size("low") + F.size("lowest"))).head()[0] or 0) <= BROADCAST_BLOCKS
+    return parsed.join(F.broadcast(unimportant) if few else unimportant, "host", "left").select(
         F.col("page").alias(id_column), F.col("url").alias(url_column), F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
