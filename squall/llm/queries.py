@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import bpe, decontamination, exact_dedup, html_extract, language_model, license_scan, quality, repeated_passages, sharding, similarity_join
+from squall.llm import (
+    bpe, decontamination, exact_dedup, html_extract, language_model, license_scan, quality, repeated_passages, sharding, similarity_join, token_alignment,
+    word_bpe)
 from squall.sources.tables import read_table
 
 SHARDS = 8
 MIN_QUALITY = 0.3
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_FILE = "word_bpe_49k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +92,26 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document consists of passages of 200 bytes or more that stand elsewhere too."""
     cut = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+@F.pandas_udf("string")
+def _ids_digest(ids: pd.Series) -> pd.Series:
+    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
+    return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
+
+
+def word_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of every document by the vocabulary with word ends, with digests of its ids and of the text they decode to."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_FILE)
+    encoded = word_bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return word_bpe.decode_tokens(encoded, vocabulary).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), _ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how usual their links are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, RANK_FILE), os.path.join(folder, PIECE_FILE))
+    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256"))
