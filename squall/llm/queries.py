@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,18 +92,12 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-@F.pandas_udf("string")
-def _ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
-
-
 def word_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document by the vocabulary with word ends, with digests of its ids and of the text they decode to."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_FILE)
     encoded = word_bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
     return word_bpe.decode_tokens(encoded, vocabulary).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), _ids_digest("token_ids").alias("ids_sha256"),
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

@@ -173,29 +173,30 @@ def encoder(content: bytes) -> WordEncoder:
 
 
 def encode_texts(docs: DataFrame, vocabulary_file: str, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
-    """Add the token ids (array of int) of every document; a null text has none, like an empty one.  A column of that name is replaced."""
+    """Add the token ids of every document, packed as little-endian unsigned 32-bit integers.
+
+    A null text has none, like an empty one.  A column of that name is replaced.
+    """
     spark = docs.sparkSession
     prepare(spark)
     content = spark.sparkContext.broadcast(read_ranks(spark, vocabulary_file))
-    others = docs.drop(ids_column) if ids_column != text_column else docs
+    others = docs.drop(ids_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content.value).encode
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_ROWS):
                 batch = whole.slice(first, BATCH_ROWS)
-                ids = [encode(text or "") for text in batch.column(text_column).to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))]))
-                yield pa.RecordBatch.from_arrays([*batch.columns, tokens], [*batch.schema.names, ids_column])
+                ids = pa.array([encode(text or "") for text in batch.column(text_column).to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, ids_column])
 
-    return others.mapInArrow(run, others.limit(0).withColumn(ids_column, F.lit(None).cast("array<int>")).schema)
+    return others.mapInArrow(run, others.limit(0).withColumn(ids_column, F.lit(None).cast("binary")).schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary_file: str, ids_column: str = "token_ids", decoded_column: str = "decoded") -> DataFrame:
-    """Add the text that token ids stand for: the tokens as the vocabulary writes them, word ends included, one space between two.
+    """Add the text that packed token ids stand for: the tokens as the vocabulary writes them, word ends included, one space between two.
 
-    All tokens lie in one block of bytes; a table of offsets says where each begins.  A null list gives an empty text.
+    All tokens lie in one block of bytes; a table of offsets says where each begins.  Null ids give an empty text.
     """
     spark = encoded.sparkSession
     prepare(spark)
@@ -207,13 +208,10 @@ def decode_tokens(encoded: DataFrame, vocabulary_file: str, ids_column: str = "t
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_ROWS):
                 batch = whole.slice(first, BATCH_ROWS)
-                lists = batch.column(ids_column)
-                rows = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
-                spelled = table.take(lists.flatten())
-                _, offsets, data = spelled.buffers()
-                at = np.frombuffer(offsets, dtype=np.int64)[rows].tolist() if len(spelled) else [0] * len(rows)
-                data = memoryview(data or b"")
-                texts = pa.array([bytes(data[a:max(a, b - 1)]) for a, b in zip(at[:-1], at[1:])], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, decoded_column])
+                texts = []
+                for ids in batch.column(ids_column).to_pylist():
+                    spelled = table.take(pa.array(np.frombuffer(ids or b"", dtype="<u4")))
+                    texts.append(spelled.buffers()[2].to_pybytes()[:-1].decode() if len(spelled) else "")
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, decoded_column])
 
     return others.mapInArrow(run, others.limit(0).withColumn(decoded_column, F.lit(None).cast("string")).schema)

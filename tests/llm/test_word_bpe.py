@@ -23,7 +23,7 @@ def test_round_trip(spark, library):
     docs = spark.createDataFrame([(k, text, "clash") for k, text in enumerate(TEXTS)], "doc_id long, text string, token_ids string").repartition(3)
     rows = word_bpe.decode_tokens(word_bpe.encode_texts(docs, FILE), FILE).collect()
     ids = {k: library.encode(text or "", add_special_tokens=False).ids for k, text in enumerate(TEXTS)}
-    assert {r.doc_id: r.token_ids for r in rows} == ids
+    assert {r.doc_id: word_bpe.np.frombuffer(r.token_ids, dtype="<u4").tolist() for r in rows} == ids
     assert {r.doc_id: r.decoded for r in rows} == {k: library.decode(x, skip_special_tokens=False) for k, x in ids.items()}
 
 
