@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -30,8 +31,8 @@ from squall.session import run_folder
 PAIR = 1 << 32
 
 # Tokens aligned at a time, and pairs that a task counts before it passes them on.
-SLICE_TOKENS = 1 << 20
-TASK_PAIRS = 1 << 22
+SLICE_TOKENS = 1 << 18
+TASK_PAIRS = 1 << 20
 
 # Pair counts sent to every task at once (16 bytes each); more of them are sent in turns.
 TURN_PAIRS = 1 << 23
@@ -70,16 +71,18 @@ def encode_both(docs: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = bpe.encoding(ranks.value), processor(model.value)
-        texts_of = rank_bytes(ranks.value), piece_bytes(model.value)
+        pieces = pa.array(piece_bytes(model.value), pa.large_binary())
         for whole in batches:
             for at in range(0, whole.num_rows, 200):
                 batch = whole.slice(at, 200)
-                both = []
+                both: tuple[list[np.ndarray], list[np.ndarray]] = [], []
                 for text in batch.column("text").to_pylist():
-                    ids = (bpe.encode(first, f" {text}").tolist(), second.encode(text, num_threads=1)) if text else ([], [])
-                    same = not text or all(b"".join(map(texts.__getitem__, x)) == f" {text}".encode() for texts, x in zip(texts_of, ids))
-                    both.append(ids if same else ([], []))
-                ids = [pa.array([x[k] for x in both], pa.list_(pa.int32())) for k in (0, 1)]
+                    ids = np.array(second.encode(text or "", num_threads=1), dtype=np.int32)
+                    # Byte-level BPE keeps every byte; the other tokenizer may change some.
+                    same = text and pieces.take(pa.array(ids)).buffers()[2].to_pybytes() == f" {text}".encode()
+                    both[0].append(bpe.encode(first, f" {text}").astype(np.int32) if same else ids[:0])
+                    both[1].append(ids if same else ids[:0])
+                ids = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, x)]).astype(np.int32), pa.array(np.concatenate(x))) for x in both]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *ids], ["doc_id", "first_ids", "second_ids"])
 
     docs = docs.select("doc_id", "text")
@@ -114,7 +117,8 @@ def group_starts(first: np.ndarray, second: np.ndarray, rows: np.ndarray) -> np.
             waiting = waiting[(cut[waiting] == 0) & (away <= (high - low)[waiting] // 2 + 1)]
         low, high, cut = low[cut > 0], high[cut > 0], cut[cut > 0]
         starts.append(cut)
-        low, high = np.concatenate([low, cut]), np.concatenate([cut, high])
+        # Stretches stay in text order, in which bisection is fastest.
+        low, high = np.stack([low, cut], axis=1).ravel(), np.stack([cut, high], axis=1).ravel()
 
 
 @dataclass
@@ -140,9 +144,11 @@ def align_slice(batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) ->
     starts = group_starts(first, second, rows[0])
     starts_second = np.where(starts > 0, np.searchsorted(second, first[starts - 1]) + 1, 0)
     # Between two neighbouring ends of either kind lies one token of each: one link.
-    ends = np.sort(np.concatenate([first, second]), kind="stable")
-    ends = ends[np.diff(ends, prepend=-1) > 0]
-    pairs = ids[0][np.searchsorted(first, ends)].astype(np.int64) * PAIR + ids[1][np.searchsorted(second, ends)]
+    ending = [np.zeros(first[-1] + 1, dtype=bool) for _ in ids]
+    ending[0][first] = ending[1][second] = True
+    ends = np.flatnonzero(ending[0] | ending[1])
+    tokens = [np.cumsum(x[ends]) - x[ends] for x in ending]
+    pairs = ids[0][tokens[0]].astype(np.int64) * PAIR + ids[1][tokens[1]]
     text_ends = np.concatenate([[0], first])[rows[0]]
     return Aligned(ids, rows, (starts, starts_second), pairs, np.searchsorted(ends, text_ends, "right"))
 
@@ -225,7 +231,7 @@ def rate_links(encoded: DataFrame, sizes: tuple[np.ndarray, np.ndarray], counts:
         names = pa.array([f"{k}{mark}" for mark in ",|,;" for k in range(max(map(len, sizes)))], pa.large_string())
         for batch in slices(batches):
             found = align_slice(batch, sizes)
-            asked, which = np.unique(found.pairs, return_inverse=True)
+            which, asked = pd.factorize(found.pairs)
             at = np.minimum(np.searchsorted(pairs, asked), max(len(pairs) - 1, 0))
             count = np.where(pairs[at] == asked, links[at], 0) if len(pairs) else np.zeros(len(asked), dtype=np.int64)
             usual = (count > 0) & (count == most[asked % PAIR])
