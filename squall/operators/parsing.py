@@ -84,19 +84,25 @@ def _decode(
     )
     flagged = staged.withColumn("_readable", F.coalesce(readable, F.lit(False)))
 
-    def number(name: str, v: Column) -> Column:
-        # The reader also takes these tokens in quotes, where they are text.
-        quoted = F.col("_text").rlike(f'"{name}"\\s*:\\s*"')
-        return F.when((F.isnan(v) | (F.abs(v) == float("inf"))) & quoted, F.lit(None)).otherwise(v)
+    def number(v: Column, *keys: str) -> Column:
+        # The reader also takes NaN and Infinity in quotes, where they are text.  A payload that gives one of them, which is
+        # rare, is read again to learn the kind of value that the key itself has.
+        kinds = T.StructType([T.StructField(keys[-1], T.VariantType())])
+        for key in keys[-2::-1]:
+            kinds = T.StructType([T.StructField(key, kinds)])
+        kind = F.from_json("_text", kinds, options)
+        for key in keys:
+            kind = kind[key]
+        return F.when((F.isnan(v) | (F.abs(v) == float("inf"))) & (F.schema_of_variant(kind) == "STRING"), F.lit(None)).otherwise(v)
 
     def value_of(field: T.StructField) -> Column:
         v = F.col("_pair")[0][field.name]
         if field.name in is_string:
             return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
         if isinstance(field.dataType, T.StructType):
-            inner = F.struct(*[number(f.name, v[f.name]).alias(f.name) for f in field.dataType.fields])
+            inner = F.struct(*[number(v[f.name], field.name, f.name).alias(f.name) for f in field.dataType.fields])
             return F.when(v.isNotNull(), inner)
-        return number(field.name, v) if isinstance(field.dataType, T.DoubleType) else v
+        return number(v, field.name) if isinstance(field.dataType, T.DoubleType) else v
 
     cleaned = [F.when(F.col("_readable"), value_of(f)).alias(f.name) for f in fields.fields]
     base = [c for c in df.columns if c not in fields.fieldNames()]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from squall.operators.ranking import first_per_group
 from squall.schemas import PREDICTION, PREDICTION_COLUMNS
 from squall.session import run_folder, use_utc
 from squall.sources import predictions
-from squall.sources.tables import append_run, read_table, table_path
+from squall.sources.tables import append_run, read_table, register_table, table_path
 from squall.streaming.jobs import encode_messages
 
 
@@ -74,8 +74,8 @@ def compact_predictions(
 
 
 def switch_table(spark: SparkSession, table: str, new_path: str) -> None:
-    """Point an external table at a completed rewrite, then refresh it."""
-    predictions.register_predictions(spark, table, new_path)
+    """Point a registered table at a completed rewrite; readers see all old rows or all new ones."""
+    register_table(spark, table, new_path)
 
 
 # What makes two records the same alert.
@@ -111,14 +111,17 @@ def merge_enriched(spark: SparkSession, data_dir: str, table: str | None = None,
     return spark.read.schema(PREDICTION).parquet(path).select(*PREDICTION_COLUMNS)
 
 
-def erase_sensors(spark: SparkSession, data_dir: str, sensor_ids: Sequence[str], target: str | None = None) -> DataFrame:
+def erase_sensors(
+    spark: SparkSession, data_dir: str, sensor_ids: Sequence[str], target: str | None = None, tables: Mapping[str, str] | None = None
+) -> DataFrame:
     """Forget sensors: rewrite the message archives and the predictions without anything that they sent.
 
     A message goes when its sensor is listed, or its payload, readable or not,
     holds a listed id or its pseudonym in double quotes.  The four stores are
     written to `target`, a data folder of the same layout, or a fresh one
-    under the work root; the old ones stay untouched until the caller replaces
-    them.  Ids reach the tasks as rows, not as part of the plan, so that plan
+    under the work root.  `tables` names the catalog table of each store that
+    has one; once a store's new copy is complete, its table is switched to it.
+    The old files are left for their owner to delete.  Ids reach the tasks as rows, not as part of the plan, so that plan
     texts in logs do not repeat them.  Returns rows_before, erased and kept
     per store.
     """
@@ -142,6 +145,8 @@ def erase_sensors(spark: SparkSession, data_dir: str, sensor_ids: Sequence[str],
             gone = F.coalesce(F.array_contains("_hashes", F.col("sensor_id_hash")), F.lit(False))
         kept = checked.where(~gone).select(*[F.col("_payload" if c == "value" and store in topics else c).alias(c) for c in rows.columns])
         kept.write.parquet(table_path(out, store))
+        if tables and store in tables:
+            switch_table(spark, tables[store], table_path(out, store))
         before, after = rows.agg(F.count("*").alias("rows_before")), read_table(spark, out, store).agg(F.count("*").alias("kept"))
         line = before.crossJoin(after).select(F.lit(store).alias("store"), "rows_before", (F.col("rows_before") - F.col("kept")).alias("erased"), "kept")
         report = line if report is None else report.unionAll(line)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from squall.schemas import PREDICTION_COLUMNS
 from squall.session import run_folder
-from squall.sources.tables import append_run
+from squall.sources.tables import append_run, refresh_table, register_table
 
 
 def limit_output_files(df: DataFrame, files: int = 1) -> DataFrame:
@@ -60,35 +58,14 @@ def write_predictions(
 
 
 def register_predictions(spark: SparkSession, table: str, path: str) -> None:
-    """Expose a Parquet predictions folder as an external catalog table (no copy).
-
-    A table of that name that lies elsewhere is pointed at `path`; its old
-    files stay.  Partition folders (one per day after a compaction) are added.
-    """
-    if spark.catalog.tableExists(table):
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-        if described is None or _same_place(described["data_type"]) != _same_place(path):
-            spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
-    add_partitions(spark, table)
-
-
-def _same_place(path: str) -> str:
-    """A location without the ways in which Spark may write a local path."""
-    return re.sub(r"^file:/*", "/", path).rstrip("/")
-
-
-def add_partitions(spark: SparkSession, table: str) -> None:
-    """Make the catalog know the table's partition folders, if it has any, and its newest files."""
-    if any(c.isPartition for c in spark.catalog.listColumns(table)):
-        spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
+    """Expose a Parquet predictions folder in the catalog (no copy); see `register_table`."""
+    register_table(spark, table, path)
 
 
 def scan_predictions(spark: SparkSession, table: str, refresh: bool = True) -> DataFrame:
     """Read the eleven prediction columns, including files committed since the last scan."""
     if refresh:
-        add_partitions(spark, table)
+        refresh_table(spark, table)
     return spark.table(table).select(*PREDICTION_COLUMNS)
 
 

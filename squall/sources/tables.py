@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,3 +31,44 @@ def append_run(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder.rstrip('/')}/run={uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _backing(spark: SparkSession, table: str) -> str | None:
+    """The external table that a registered name shows at the moment; None if the name is not a view of this kind."""
+    if not spark.catalog.tableExists(table):
+        return None
+    text = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'View Text'").first()
+    return text["data_type"].removeprefix("SELECT * FROM ") if text else None
+
+
+def add_partitions(spark: SparkSession, table: str) -> None:
+    """Make the catalog know an external table's partition folders, if it has any, and its newest files."""
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
+def register_table(spark: SparkSession, table: str, path: str) -> None:
+    """Give a Parquet folder a name in the catalog, or point that name at another folder (nothing is copied or deleted).
+
+    The name is a view of an external table; each folder gets an external
+    table of its own.  A new one is complete, partitions included, before the
+    view changes, and the view changes in one catalog update, so readers find
+    either all of the old rows or all of the new ones.  A plain table of that
+    name is replaced by a view the first time, which is not one update.
+    """
+    backing = f"{table}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {backing} USING parquet LOCATION '{path}'")
+    add_partitions(spark, backing)
+    known = _backing(spark, table)
+    if known == backing:
+        return
+    if known is None and spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"{'CREATE' if known is None else 'ALTER'} VIEW {table} AS SELECT * FROM {backing}")
+
+
+def refresh_table(spark: SparkSession, table: str) -> None:
+    """Include the files and partitions that a registered table has gained since it was last read."""
+    add_partitions(spark, _backing(spark, table) or table)
+    spark.catalog.refreshTable(table)

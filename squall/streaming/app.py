@@ -6,6 +6,12 @@
         --readings TOPIC --alerts TOPIC --enriched TOPIC --table PATH --checkpoint PATH
     spark-submit squall/streaming/app.py enrich \\
         --alerts TOPIC --enriched TOPIC --checkpoint PATH --label-cues PATH
+    spark-submit squall/streaming/app.py classify-through-topics \\
+        --readings TOPIC --alerts TOPIC --enriched TOPIC --table PATH --checkpoint PATH --model-loader MODULE:FUNCTION
+    spark-submit squall/streaming/app.py silent-sensors \\
+        --readings TOPIC --table PATH --checkpoint PATH [--limit '2 hours']
+    spark-submit squall/streaming/app.py lost-alerts \\
+        --alerts TOPIC --enriched TOPIC --table PATH --checkpoint PATH [--limit '10 minutes']
     spark-submit squall/streaming/app.py window-aggregates \\
         --readings TOPIC --table PATH --checkpoint PATH [--window '5 minutes'] [--delay '2 minutes']
     spark-submit squall/streaming/app.py dedup-readings \\
@@ -29,9 +35,10 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from squall.operators.classify import LexiconScorer
+from squall.operators.inference import LexiconModelLoader
 from squall.session import use_utc
 from squall.sources import topics
-from squall.streaming import jobs
+from squall.streaming import alarms, chain, jobs
 
 
 def _source(spark: SparkSession, args, topic: str, fmt: str) -> DataFrame:
@@ -61,7 +68,8 @@ def _loader(name: str):
 def run(argv: list[str]) -> int:
     parser = argparse.ArgumentParser(prog="squall-stream")
     parser.add_argument(
-        "job", choices=["readings-to-predictions", "route-and-store", "enrich", "window-aggregates", "dedup-readings"]
+        "job", choices=["readings-to-predictions", "route-and-store", "enrich", "classify-through-topics", "silent-sensors", "lost-alerts",
+                        "window-aggregates", "dedup-readings"]
     )
     parser.add_argument("--readings")
     parser.add_argument("--alerts")
@@ -84,6 +92,7 @@ def run(argv: list[str]) -> int:
     parser.add_argument("--window", default="5 minutes", help="window length for window-aggregates")
     parser.add_argument("--delay", default="2 minutes", help="accepted lateness for window-aggregates")
     parser.add_argument("--horizon", default="10 minutes", help="de-duplication horizon for dedup-readings")
+    parser.add_argument("--limit", help="silence after which silent-sensors raises an alarm, or time that lost-alerts gives the classifier")
     parser.add_argument("--by-day", action="store_true", help="lay the predictions table out by event date")
     parser.add_argument("--state-partitions", type=int, help="state partitions of a new stateful query")
     args = parser.parse_args(argv)
@@ -98,7 +107,19 @@ def run(argv: list[str]) -> int:
     ckpt = args.checkpoint.rstrip("/")
     spark.streams.resetTerminated()
     queries = []
-    if args.job == "readings-to-predictions":
+    if args.job == "classify-through-topics":
+        loader = _loader(args.model_loader) if args.model_loader else LexiconModelLoader(_scorer(spark, args.label_cues))
+        chain.classify_through_topics(
+            spark, lambda: _source(spark, args, args.readings, args.readings_format), loader, args.alerts, args.enriched, args.table, ckpt,
+            None if args.available_now else trigger, args.available_now, args.kafka, by_day=args.by_day)
+    elif args.job == "silent-sensors":
+        queries.append(alarms.start_silent_sensors(
+            _source(spark, args, args.readings, args.readings_format), args.table, f"{ckpt}/silent_sensors", args.limit or "2 hours", trigger))
+    elif args.job == "lost-alerts":
+        queries.append(alarms.start_lost_alerts(
+            _source(spark, args, args.alerts, args.alerts_format), _source(spark, args, args.enriched, args.enriched_format), args.table,
+            f"{ckpt}/lost_alerts", args.limit or "10 minutes", trigger))
+    elif args.job == "readings-to-predictions":
         queries.append(jobs.start_readings_to_predictions(
             _source(spark, args, args.readings, args.readings_format), _scorer(spark, args.label_cues), args.table,
             f"{ckpt}/readings_to_predictions", trigger or {"processingTime": "30 seconds"}, files=None,
@@ -131,7 +152,7 @@ def run(argv: list[str]) -> int:
             # Draining: every query stops by itself once its backlog is done.
             for q in queries:
                 q.awaitTermination()
-        else:
+        elif queries:
             spark.streams.awaitAnyTermination()
     finally:
         for q in queries:

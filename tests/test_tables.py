@@ -3,14 +3,17 @@
 import json
 import math
 import os
+import threading
 from datetime import datetime, timezone
 
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from squall import schemas
 from squall.plans import tables as T
 from squall.sources import predictions as P
-from squall.sources.tables import read_table
+from squall.sources.tables import read_table, register_table
 from squall.streaming import jobs
 from tests import brute
 from tests.frames import assert_same
@@ -119,3 +122,37 @@ def test_republish_and_switch_table(spark, sf0001, tmp_path):
     assert P.scan_predictions(spark, "switch_test").count() == stored.count()
     T.switch_table(spark, "switch_test", new)
     assert P.scan_predictions(spark, "switch_test").count() == stored.where("risk_level = 'HIGH'").count()
+
+
+def test_readers_see_all_old_or_all_new_rows(spark, sf0001, tmp_path):
+    rows = read_table(spark, sf0001, "predictions")
+    total = rows.count()
+    rows.write.parquet(str(tmp_path / "old"))
+    P.register_predictions(spark, "polled", str(tmp_path / "old"))
+    seen, done = [], threading.Event()
+
+    def poll():
+        while not done.is_set():
+            seen.append(spark.table("polled").agg(F.count("*"), F.count("event_time"), F.count("sensor_id_hash")).first()[0])
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    try:
+        for _ in range(3):
+            T.compact_predictions(spark, sf0001, table="polled")
+            merged = T.merge_enriched(spark, sf0001, table="polled").count()
+    finally:
+        done.set()
+        reader.join()
+    assert len(seen) > 5 and set(seen) <= {total, merged}
+    assert spark.table("polled").count() == merged
+
+
+def test_erasure_switches_every_store(spark, sf0001):
+    names = {name: f"stored_{name}" for name in ("reading_messages", "alert_messages", "enriched_messages", "predictions")}
+    for name, table in names.items():
+        register_table(spark, table, f"{sf0001}/{name}.parquet")
+    busiest = brute.read_messages(sf0001).sensor_id.value_counts().index[0]
+    report = {r.store: r for r in T.erase_sensors(spark, sf0001, [busiest], tables=names).collect()}
+    assert {name: spark.table(table).count() for name, table in names.items()} == {name: report[name].kept for name in names}
+    assert report["reading_messages"].erased > 0
