@@ -268,3 +268,91 @@ def consecutive_gaps(
     )
     across = firsts.select(*keys, seconds_between(prev_last, F.col("_first")).alias("gap_seconds"))
     return inner.unionByName(across).where(F.col("gap_seconds").isNotNull())
+
+
+def latest_before(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    time: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    prefix: str = "before_",
+    partitions: int | None = None,
+    cuts_from: DataFrame | None = None,
+    cuts_column: str | None = None,
+) -> DataFrame:
+    """As-of join: each `left` row with the latest `right` row of its key from strictly before its time.
+
+    Adds `values` of that row, named with `prefix`; all null without one.  Of
+    right rows with equal times the greatest in `order` counts.  Left rows are
+    kept as they are, repeats, null keys and null times included.
+
+    Both sides are shuffled together by (time slice, key).  A window inside
+    each slice finds the latest row there; what a slice begins with comes from
+    a table with one row per slice and key.
+    """
+    found = F.struct(time, *order, *[F.col(v).alias(f"_v{n}") for n, v in enumerate(values)])
+    original = F.struct(*[F.col(c) for c in left.columns])
+    asked = left.select(F.col(key).alias("_key"), F.col(time).alias("_time"), F.lit(0).alias("_kind"), original.alias("_row"))
+    known = right.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(time).alias("_time"), F.lit(1).alias("_kind"), found.alias("_found"))
+    matchable = F.col("_key").isNotNull() & F.col("_time").isNotNull()
+    both = time_slices(asked.where(matchable).unionByName(known, allowMissingColumns=True), "_time", partitions, cuts_from, cuts_column)
+    # At equal times the questions come first, so that they see earlier rows only.
+    in_slice = Window.partitionBy("_slice", "_key").orderBy("_time", "_kind", "_found")
+    windowed = both.select(
+        "_slice", "_key", "_kind", "_row", F.last("_found", ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_latest"),
+        F.lead(F.lit(True)).over(in_slice).isNull().alias("_ends"))
+    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = windowed.where("_ends").select("_slice", "_key", F.last("_latest", ignorenulls=True).over(earlier).alias("_carried"))
+    answered = windowed.where("_kind = 0").join(carried, ["_slice", "_key"]).select("_row", F.coalesce("_latest", "_carried").alias("_latest"))
+    rest = asked.where(~matchable).select("_row", F.lit(None).cast(answered.schema["_latest"].dataType).alias("_latest"))
+    return answered.unionAll(rest).select("_row.*", *[F.col(f"_latest._v{n}").alias(f"{prefix}{v}") for n, v in enumerate(values)])
+
+
+def greatest_shift(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    partitions: int | None = None,
+    cuts_from: DataFrame | None = None,
+    cuts_column: str | None = None,
+) -> DataFrame:
+    """Where each key's values shifted most: the split at which their running sum strays farthest from its straight line.
+
+    Returns (key, n, split_time, shift, score) for keys with at least two
+    different values: the number of values, the time of the first value after
+    the split, the mean after it minus the mean before, and the distance in
+    units of the standard deviation times the root of n.  `order[0]` is a
+    time; rows without one, or without a value, must have been left out.  Of
+    equally distant splits (to nine decimals) the first counts.
+
+    Running sums are taken inside time slices; what each slice begins with
+    comes from a table with one row per slice and key.
+    """
+    time = order[0]
+    rows = time_slices(df.select(key, *order, F.col(value).alias("_value")), time, partitions, cuts_from, cuts_column)
+    in_slice = Window.partitionBy("_slice", key).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = rows.select(
+        key, "_slice", F.row_number().over(in_slice).alias("_k"), F.sum("_value").over(so_far).alias("_sum"), F.lead(time).over(in_slice).alias("_next"),
+        F.first(time).over(so_far).alias("_first"), F.var_pop("_value").over(so_far).alias("_variance"), F.min("_value").over(so_far).alias("_least"), F.max("_value").over(so_far).alias("_most"))
+    # The last row of a slice sums it up.
+    across, all_slices = Window.partitionBy(key).orderBy("_slice"), Window.partitionBy(key)
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    slices = running.where("_next IS NULL").select(
+        key, "_slice", "_k", "_sum", "_variance", F.coalesce(F.sum("_sum").over(before), F.lit(0.0)).alias("_sum_before"), F.coalesce(F.sum("_k").over(before), F.lit(0)).alias("_k_before"),
+        F.lead("_first").over(across).alias("_next_first"), F.sum("_k").over(all_slices).alias("n"), (F.sum("_sum").over(all_slices) / F.sum("_k").over(all_slices)).alias("_mean"),
+        (F.min("_least").over(all_slices) < F.max("_most").over(all_slices)).alias("_varies")).where("_varies")
+    squares = F.col("_k") * (F.col("_variance") + F.pow(F.col("_sum") / F.col("_k") - F.col("_mean"), 2))
+    slices = slices.withColumn("_spread", F.sqrt(F.sum(squares).over(all_slices) / F.col("n"))).drop("_k", "_sum", "_variance")
+    k, total = F.col("_k") + F.col("_k_before"), F.col("_sum") + F.col("_sum_before")
+    splits = running.select(key, "_slice", "_k", "_sum", "_next").join(slices, ["_slice", key]).select(
+        key, "n", "_mean", "_spread", k.alias("_k"), total.alias("_sum"), F.coalesce("_next", "_next_first").alias("split_time"),
+        F.abs(total - k * F.col("_mean")).alias("_distance")).where("_k < n")
+    best = splits.groupBy(key).agg(F.max(F.struct(F.round("_distance", 9).alias("_rounded"), (-F.col("_k")).alias("_first_k"), "_distance", "_k", "_sum", "split_time", "n", "_mean", "_spread")).alias("_best"))
+    best = best.select(key, "_best.*")
+    after = (F.col("n") * F.col("_mean") - F.col("_sum")) / (F.col("n") - F.col("_k"))
+    return best.select(key, "n", "split_time", (after - F.col("_sum") / F.col("_k")).alias("shift"), (F.col("_distance") / (F.col("_spread") * F.sqrt("n"))).alias("score"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from squall.functions.columns import interval_seconds, pseudonym, usable
 from squall.operators import filters, geo
-from squall.operators.parsing import parse_alerts, parse_enriched, parse_readings
+from squall.operators.parsing import parse_alerts, parse_enriched, parse_readings, pseudonymize
 from squall.operators.reports import count_level
-from squall.operators.sequence import seconds_between
+from squall.operators.sequence import latest_before, seconds_between
 from squall.schemas import DEFAULT_MIN_CONFIDENCE, PREDICTION_COLUMNS, RISK_LEVELS
 from squall.session import run_folder, use_utc
 from squall.sources.tables import append_run, read_table
@@ -215,3 +215,18 @@ def mine_label_cues(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(totals, "word").join(events, "predicted_event").select(
         "predicted_event", "word", "together", "word_rows", F.round(F.log((a + half) * (d + half) / ((b + half) * (c + half))), 4).alias("weight")
     )
+
+
+def weather_before_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored alert with the last weather that its sensor reported before it, to see how conditions were changing.
+
+    The reading may be of any age, and its missing or absurd values stay as
+    they are.  An alert without an earlier reading gets nulls.
+    """
+    use_utc(spark)
+    messages = read_table(spark, data_dir, "reading_messages")
+    readings = pseudonymize(parse_readings(messages, keys=("sensor_id", "timestamp", "location", "temperature", "humidity", "wind_speed")))
+    alerts = read_table(spark, data_dir, "predictions").select(*PREDICTION_COLUMNS)
+    values = ["time", "temperature", "humidity", "wind_speed", "lat", "lon"]
+    return latest_before(alerts, readings.withColumn("time", F.col("event_time")), "sensor_id_hash", "event_time", ["kafka_ts", "kafka_partition", "kafka_offset"], values,
+                         cuts_from=messages, cuts_column="kafka_ts")

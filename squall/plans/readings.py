@@ -20,6 +20,7 @@ from squall.operators.messages import dedup_messages, split_reading_messages
 from squall.operators.parsing import parse_readings as parse_reading_messages
 from squall.operators.ranking import top_k
 from squall.operators.sequence import (
+    greatest_shift,
     consecutive_gaps,
     consecutive_pairs,
     long_gaps,
@@ -499,3 +500,15 @@ def fit_city_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         "city", "readings", F.round("base", 3).alias("base"), F.round("amplitude", 3).alias("amplitude"),
         F.round(F.sqrt(squares / F.col("readings")), 3).alias("rmse"),
     )
+
+
+def sensor_drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sensor, when its temperatures shifted most against the daily curve, by how much and how clearly.
+
+    Temperatures outside -90 to 60 degrees are faults and left out.
+    """
+    readings = _hashed(spark, data_dir, ("sensor_id", "timestamp", "temperature"))
+    sound = readings.where("sensor_id_hash IS NOT NULL AND event_time IS NOT NULL AND temperature BETWEEN -90 AND 60")
+    deviation = sound.withColumn("deviation", F.col("temperature") - quality.expected_temperature(F.lit(0.0), F.col("event_time")))
+    found = greatest_shift(deviation, "sensor_id_hash", ["event_time", "temperature"], "deviation", cuts_from=_messages(spark, data_dir), cuts_column="kafka_ts")
+    return found.select("sensor_id_hash", F.col("n").alias("readings"), F.col("split_time").alias("drift_start"), "shift", "score")
