@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from squall.functions.columns import interval_seconds, pseudonym, usable
 from squall.operators import filters, geo
+from squall.operators.clusters import density_clusters
 from squall.operators.parsing import parse_alerts, parse_enriched, parse_readings, pseudonymize
 from squall.operators.reports import count_level
 from squall.operators.sequence import latest_before, seconds_between
@@ -230,3 +231,18 @@ def weather_before_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     values = ["time", "temperature", "humidity", "wind_speed", "lat", "lon"]
     return latest_before(alerts, readings.withColumn("time", F.col("event_time")), "sensor_id_hash", "event_time", ["kafka_ts", "kafka_partition", "kafka_offset"], values,
                          cuts_from=messages, cuts_column="kafka_ts")
+
+
+def storm_cells(spark: SparkSession, data_dir: str, radius: float = 0.05, gap: str = "30 minutes", min_alerts: int = 3) -> DataFrame:
+    """Groups of high-risk alerts that are dense in space and time, wherever they lie and whatever their shape.
+
+    An alert with at least `min_alerts` alerts, itself included, within
+    `radius` degrees and `gap` is dense; chains of such alerts form a cell,
+    together with the alerts beside them.  Repeated rows count once.
+    """
+    use_utc(spark)
+    rows = filters.dashboard_rows(read_table(spark, data_dir, "predictions").select(*PREDICTION_COLUMNS), ["HIGH"]).where("event_time IS NOT NULL").distinct()
+    found = density_clusters(rows, "lat", "lon", "event_time", radius, _micros(gap), min_alerts)
+    return found.groupBy("cluster").agg(
+        F.min("event_time").alias("cell_start"), F.max("event_time").alias("cell_end"), F.count_if("dense").alias("dense_alerts"), F.count("*").alias("alerts"),
+        F.countDistinct("sensor_id_hash").alias("sensors"), *[how(c).alias(f"{name}_{c}") for c in ("lat", "lon") for name, how in (("min", F.min), ("max", F.max))]).drop("cluster")

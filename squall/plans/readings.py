@@ -14,8 +14,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from squall.functions.columns import interval_seconds, pseudonym, usable
+from squall.functions.columns import interval_seconds, pseudonym, round2, usable
 from squall.operators import geo, quality, reports, windows
+from squall.operators.nearest import nearest_places
 from squall.operators.messages import dedup_messages, split_reading_messages
 from squall.operators.parsing import parse_readings as parse_reading_messages
 from squall.operators.ranking import top_k
@@ -512,3 +513,52 @@ def sensor_drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     deviation = sound.withColumn("deviation", F.col("temperature") - quality.expected_temperature(F.lit(0.0), F.col("event_time")))
     found = greatest_shift(deviation, "sensor_id_hash", ["event_time", "temperature"], "deviation", cuts_from=_messages(spark, data_dir), cuts_column="kafka_ts")
     return found.select("sensor_id_hash", F.col("n").alias("readings"), F.col("split_time").alias("drift_start"), "shift", "score")
+
+
+def temperature_map(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Hourly temperatures on a grid of points over every city, each the mean of the `k` nearest places that reported.
+
+    A place is a position rounded to two decimals, with its mean temperature in that hour.
+    """
+    readings = _timed(spark, data_dir, ("timestamp", "location", "temperature"))
+    sound = readings.where("event_time IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND temperature BETWEEN -90 AND 60")
+    stations = sound.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), round2(F.col("lat")).alias("lat"), round2(F.col("lon")).alias("lon")).agg(F.avg("temperature").alias("temperature"))
+    stations = append_run(stations, run_folder(spark, "hourly-stations"))
+    steps = F.sequence(F.lit(-6), F.lit(6))
+    grid = read_table(spark, data_dir, "cities").select("city", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), F.explode(steps).alias("lat_step")).select("*", F.explode(steps).alias("lon_step"))
+    points = grid.select("city", "lat_step", "lon_step", (F.col("_lat") + 0.1 * F.col("lat_step")).alias("lat"), (F.col("_lon") + 0.1 * F.col("lon_step")).alias("lon"))
+    found = nearest_places(points, stations, "hour_start", k, ["temperature"])
+    mean = F.aggregate("nearest", F.lit(0.0), lambda total, place: total + place["temperature"]) / F.size("nearest")
+    return found.select("city", "hour_start", "lat_step", "lon_step", mean.alias("temperature"), F.element_at("nearest", -1)["km"].alias("reach_km"))
+
+
+def fleet_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the sensor registry against the readings: silent devices, devices away from home, and sensors nobody registered.
+
+    A reading belongs to its sensor's entry with the latest install date up to
+    its own day (of several, the greatest registry_id).  One row per entry,
+    and one per sensor with readings that belong to none.  `away` counts
+    readings outside the boxes of all cities that the entry names.
+    """
+    readings = _timed(spark, data_dir, ("sensor_id", "timestamp", "location")).where("sensor_id IS NOT NULL AND event_time IS NOT NULL")
+    # Sensors report from fixed spots, so few rows are left to match.
+    spots = readings.groupBy("sensor_id", F.to_date("event_time").alias("day"), "lat", "lon").agg(F.count("*").alias("readings"), F.max("event_time").alias("last_event"))
+    name = F.lower(F.trim("home_city"))
+    homes = read_table(spark, data_dir, "cities").groupBy(F.lower(F.trim("city")).alias("_name")).agg(F.collect_list(F.struct("lat", "lon")).alias("_homes"))
+    registry = read_table(spark, data_dir, "sensor_registry").join(homes, name == F.col("_name"), "left").drop("_name")
+    later = Window.partitionBy("sensor_id").orderBy("installed_on", "registry_id")
+    # An entry ends on the day of the next one; of entries with one date all but the last are empty.
+    valid = registry.select("registry_id", F.col("sensor_id").alias("_sensor"), "installed_on", F.lead("installed_on").over(later).alias("_until"), "_homes")
+    belongs = (F.col("sensor_id") == F.col("_sensor")) & (F.col("day") >= F.col("installed_on")) & (F.col("_until").isNull() | (F.col("day") < F.col("_until")))
+    at_home = F.exists("_homes", lambda c: F.col("lat").between(c["lat"] - DEFAULT_CITY_RADIUS, c["lat"] + DEFAULT_CITY_RADIUS)
+                       & F.col("lon").between(c["lon"] - DEFAULT_CITY_RADIUS, c["lon"] + DEFAULT_CITY_RADIUS))
+    away = F.when(usable(F.col("lat")) & usable(F.col("lon")) & ~at_home, F.col("readings")).otherwise(0)
+    matched = spots.join(valid, belongs, "left").groupBy("registry_id", F.when(F.col("registry_id").isNull(), F.col("sensor_id")).alias("sensor_id")).agg(
+        F.sum("readings").alias("readings"), F.max("last_event").alias("last_event"), F.sum(away).alias("away"))
+    known = registry.join(matched.drop("sensor_id"), "registry_id", "left").select(
+        "registry_id", pseudonym(F.col("sensor_id")).alias("sensor_id_hash"), "home_city", "installed_on", F.coalesce("readings", F.lit(0)).alias("readings"), "last_event",
+        F.when(F.col("_homes").isNotNull(), F.coalesce("away", F.lit(0))).alias("away"))
+    unknown = matched.where("registry_id IS NULL").select(
+        "registry_id", pseudonym(F.col("sensor_id")).alias("sensor_id_hash"), F.lit(None).cast("string").alias("home_city"), F.lit(None).cast("date").alias("installed_on"),
+        "readings", "last_event", F.lit(None).cast("bigint").alias("away"))
+    return known.unionByName(unknown)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squall.functions.columns import pseudonym
-from squall.operators.parsing import parse_alerts, parse_enriched, parse_readings
+from squall.operators.classify import enrich_alerts
+from squall.operators.parsing import parse_alerts, parse_enriched, parse_readings, pseudonymize
 from squall.operators.ranking import first_per_group
+from squall.plans.classification import lexicon
 from squall.schemas import PREDICTION, PREDICTION_COLUMNS
 from squall.session import run_folder, use_utc
 from squall.sources import predictions
@@ -111,6 +113,28 @@ def merge_enriched(spark: SparkSession, data_dir: str, table: str | None = None,
     return spark.read.schema(PREDICTION).parquet(path).select(*PREDICTION_COLUMNS)
 
 
+def recover_lost_alerts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The predictions table after an outage is made good: every alert of the raw readings that it lacks, classified and added.
+
+    An alert is known by its sensor, event time and text; of several readings
+    with the same three the first to arrive counts.  Stored rows stay as they
+    are, so a second run adds nothing.  The result is a new folder, complete
+    before the catalog table `table`, if named, is switched to it.
+    """
+    use_utc(spark)
+    stored = read_table(spark, data_dir, "predictions").select(*PREDICTION_COLUMNS)
+    readings = pseudonymize(parse_readings(read_table(spark, data_dir, "reading_messages"))).where(" AND ".join(f"{c} IS NOT NULL" for c in IDENTITY))
+    lost = readings.join(stored.select(*IDENTITY), list(IDENTITY), "left_anti")
+    arrival = [F.col(c) for c in ("kafka_ts", "kafka_partition", "kafka_offset")]
+    first = first_per_group(lost, IDENTITY, arrival, ["temperature", "humidity", "wind_speed", "lat", "lon"])
+    added = enrich_alerts(first, lexicon(spark, data_dir)).select(*PREDICTION_COLUMNS)
+    path = run_folder(spark, "recovered-predictions")
+    stored.unionAll(added).write.parquet(path)
+    if table:
+        switch_table(spark, table, path)
+    return spark.read.schema(PREDICTION).parquet(path).select(*PREDICTION_COLUMNS)
+
+
 def erase_sensors(
     spark: SparkSession, data_dir: str, sensor_ids: Sequence[str], target: str | None = None, tables: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from squall.operators.sequence import greatest_shift, latest_before
 from squall.plans import alerts as A
 from squall.plans import readings as R
 from squall.plans import streams as S
+from squall.plans import tables as T
 from squall.sources import topics
 from squall.sources.tables import read_table
 from squall.streaming import totals
@@ -142,3 +143,57 @@ def test_totals_after_a_failed_batch(spark, sf0001, tmp_path, monkeypatch):
     assert_same(totals.read_totals(spark, str(tmp_path / "totals")).toPandas(), first)
     topics.publish_messages(messages.where("kafka_offset % 3 = 2"), topic)
     assert_same(run(), pd.DataFrame(panels(sf0001), columns=first.columns))
+
+
+def test_recovered_alerts(spark, folder, tmp_path):
+    stored = brute.read_table(folder, "predictions").astype(object)
+
+    def identity(sensor, time, alert):
+        return None if any(pd.isna(x) for x in (sensor, time, alert)) else (sensor, brute.micros(time), alert)
+    known = {identity(r["sensor_id_hash"], r["event_time"], r["alert"]) for r in stored.to_dict("records")}
+    lost, words = {}, brute.lexicon(folder)
+    for sensor, readings in by_sensor(folder).items():
+        for r in readings:
+            key = identity(sensor, r["event_time"], r["alert"])
+            if key is not None and key not in known:
+                arrival = r["kafka_ts"], r["kafka_partition"], r["kafka_offset"]
+                lost[key] = min([(arrival, (sensor, r)), *([lost[key]] if key in lost else [])], key=lambda x: x[0])
+    added = []
+    for _, (sensor, r) in lost.values():
+        event, level, score, *_ = brute.classify(r["alert"], words)
+        added.append((sensor, r["event_time"], r["temperature"], r["humidity"], r["wind_speed"], r["alert"], event, level, round(score, 3), r["lat"], r["lon"]))
+    assert added
+    table = f"recovered_{os.path.basename(folder).replace('.', '_')}"
+    actual = T.recover_lost_alerts(spark, folder, table=table)
+    numbers = ["temperature", "humidity", "wind_speed", "confidence", "lat", "lon"]
+    expected = pd.concat([stored, pd.DataFrame(added, columns=actual.columns, dtype=object)]).astype(dict.fromkeys(numbers, float))
+    assert_same(actual.toPandas(), expected.astype(object).astype(dict.fromkeys(numbers, float)))
+    # After the repair nothing is left to recover.
+    for name in ("reading_messages", "label_cues"):
+        os.symlink(f"{folder}/{name}.parquet", tmp_path / f"{name}.parquet")
+    spark.table(table).write.parquet(str(tmp_path / "predictions.parquet"))
+    assert T.recover_lost_alerts(spark, str(tmp_path)).count() == len(expected)
+
+
+def test_fleet_registry(spark, folder):
+    registry = brute.read_table(folder, "sensor_registry").astype(object).to_dict("records")
+    entries, cities = collections.defaultdict(list), brute.cities(folder)
+    for e in registry:
+        entries[e["sensor_id"]].append((pd.Timestamp(e["installed_on"]), e["registry_id"]))
+    homes = {e["registry_id"]: [c for c in cities if isinstance(e["home_city"], str) and c["city"].lower() == e["home_city"].strip(" ").lower()] for e in registry}
+    seen = collections.defaultdict(list)
+    for r in brute.read_messages(folder).astype(object).to_dict("records"):
+        if isinstance(r["sensor_id"], str) and not pd.isna(r["event_time"]):
+            entry = max((e for e in entries[r["sensor_id"]] if e[0] <= r["event_time"].normalize()), default=(None, None))[1]
+            seen[entry, r["sensor_id"] if entry is None else None].append(r)
+    expected = []
+    for e in registry:
+        mine, places = seen.pop((e["registry_id"], None), []), homes[e["registry_id"]]
+        away = sum(brute.usable(r["lat"]) and brute.usable(r["lon"]) and not brute.in_cities(r["lat"], r["lon"], places) for r in mine) if places else None
+        expected.append((e["registry_id"], brute.sha(e["sensor_id"]), e["home_city"], e["installed_on"], len(mine), max((r["event_time"] for r in mine), default=None), away))
+    expected += [(None, brute.sha(sensor), None, None, len(rows), max(r["event_time"] for r in rows), None) for (_, sensor), rows in seen.items()]
+
+    def plain(rows):
+        return collections.Counter(tuple(None if pd.isna(x) else str(pd.Timestamp(x)) if k in (3, 5) else x for k, x in enumerate(r)) for r in rows)
+    actual = R.fleet_registry_audit(spark, folder).toPandas()
+    assert plain(actual.astype(object).itertuples(index=False, name=None)) == plain(expected)
