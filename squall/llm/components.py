@@ -1,42 +1,5 @@
-"""Connected components of a link table, by Spark joins alone."""
+"""Connected components and stored intermediate tables, as the corpus operators use them."""
 
-from __future__ import annotations
+from squall.operators.components import components, stored
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from squall.session import run_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back: later steps neither recompute it nor depend on the executors that made it."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The smallest node of each node's component: (node, component), for links `a`, `b` of two BIGINT nodes.
-
-    Alternates two steps until nothing changes: every node's larger
-    neighbours, then its smaller ones, are linked to the smallest node
-    around it.  Links become stars in a number of rounds that grows with the
-    logarithm of the longest chain.  Null nodes and links to oneself are
-    ignored.
-    """
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = larger.distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(lowest, "a")
-        links = stored(smaller.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
-                       .unionAll(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).head()
-        if state == before:
-            break
-        before = state
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+__all__ = ["components", "stored"]
