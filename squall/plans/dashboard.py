@@ -279,9 +279,9 @@ FROM ({DASHBOARD_ROWS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1
 """
 
 
-def alert_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_volume_trend(spark: SparkSession, data_dir: str, levels: Iterable[str] = RISK_LEVELS, minimum: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Dashboard alerts per UTC hour and risk level."""
-    rows = _bucketed(spark, data_dir, "1 hour").withColumnRenamed("bucket_start", "hour_start")
+    rows = _bucketed(spark, data_dir, "1 hour", levels, minimum).withColumnRenamed("bucket_start", "hour_start")
     return rows.groupBy("hour_start", "risk_level").agg(F.count(F.lit(1)).alias("alerts"))
 
 

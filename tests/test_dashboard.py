@@ -221,3 +221,10 @@ def test_headline_on_no_rows(spark):
     assert (row.records, row.high, row.medium, row.mean_confidence) == (0, 0, 0, None)
     assert reports.headline(empty, by=["risk_level"]).count() == 0
     assert reports.top_alerts(empty).count() == 0
+
+
+def test_alert_volume_follows_the_controls(spark, sf0001):
+    chosen = D.alert_volume_trend(spark, sf0001, levels=["HIGH"], minimum=0.7).collect()
+    rows = spark.read.parquet(f"{sf0001}/predictions.parquet").where(
+        "risk_level = 'HIGH' AND confidence >= 0.7 AND NOT isnan(confidence) AND event_time IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)")
+    assert {r.risk_level for r in chosen} == {"HIGH"} and sum(r.alerts for r in chosen) == rows.count()
