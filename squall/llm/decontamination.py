@@ -20,6 +20,9 @@ WINDOW = 10
 # A broadcast holds at most this many test n-grams; larger benchmarks are looked up in several passes.
 BROADCAST_GRAMS = 1_000_000
 
+# Hash of the entry that every document finds once; a window that happened to have it would add nothing.
+OWN_ENTRY = 0
+
 # Words are runs of ASCII letters and digits and of any non-ASCII characters.
 _OTHER = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
@@ -49,14 +52,22 @@ def _hash(word_hashes: Column) -> Column:
 
 
 def find_hits(docs: DataFrame, grams: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Documents that hold a test n-gram: id, `spans` (first word from 0, end; sorted, merged), `n_hit` words, `items`.
+    """The documents that hold a test n-gram; columns as `count_hits` gives them."""
+    return count_hits(docs, grams, id_column, text_column).where("n_hit > 0")
+
+
+def count_hits(docs: DataFrame, grams: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every document with the test n-grams it holds: id, `spans` (first word from 0, end; sorted, merged), `items`, `n_words`, `n_hit`.
 
     `items` lists the benchmark ids whose n-grams occur (null ids are not
-    listed).  Rows that repeat a document id are read as one document.
+    listed), `n_hit` counts words.  Rows that repeat a document id are read
+    as one document, as long as the longest of them.
     """
     count = grams.count()
     passes = max(1, -(-count // BROADCAST_GRAMS))
-    sizes = [r[0] for r in grams.select("size").distinct().collect()]  # at most the window size
+    sizes = [r[0] for r in grams.select("size").distinct().collect()] or [WINDOW]  # at most the window size
+    # One more entry, which every document finds once, so that those without hits are counted in the same pass.
+    own = grams.sparkSession.range(1).select(F.lit(OWN_ENTRY).cast("long").alias("hash"), F.lit(None).cast("string").alias("gram"), F.array().cast(grams.schema["items"].dataType).alias("items"))
     # Fenced, or the optimizer would find the words again for every window that is hashed.
     with_words = fence(docs.select(F.col(id_column), words(F.col(text_column)).alias("words")), ["words"])
     hashed = fence(with_words.select(id_column, "words", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")), ["hashes"])
@@ -67,17 +78,19 @@ def find_hits(docs: DataFrame, grams: DataFrame, id_column: str = "doc_id", text
 
     found = None
     for size in sizes:
-        looked_up = hashed.select(id_column, "words", windows(size).alias("windows")).select(id_column, "words", F.posexplode("windows").alias("start", "hash"))
         for part in range(passes):
             some = grams.where((F.col("size") == size) & (F.pmod("hash", F.lit(passes)) == part)).drop("size")
-            same = F.array_join(F.slice(looked_up["words"], looked_up["start"] + 1, F.lit(size)), " ") == some["gram"]
+            hashes = windows(size)
+            if found is None:
+                some, hashes = some.unionByName(own), F.concat(hashes, F.array(F.lit(OWN_ENTRY).cast("long")))
+            looked_up = hashed.select(id_column, "words", hashes.alias("windows")).select(id_column, "words", F.posexplode("windows").alias("start", "hash"))
+            same = some["gram"].isNull() | (F.array_join(F.slice(looked_up["words"], looked_up["start"] + 1, F.lit(size)), " ") == some["gram"])
             hits = looked_up.join(F.broadcast(some), (looked_up["hash"] == some["hash"]) & same).select(
-                id_column, F.struct(F.col("start"), (F.col("start") + size).alias("end")).alias("span"), "items")
+                id_column, F.when(F.col("gram").isNotNull(), F.struct(F.col("start"), (F.col("start") + size).alias("end"))).alias("span"), "items",
+                F.size("words").cast("long").alias("n_words"))
             found = hits if found is None else found.unionAll(hits)
-    if found is None:
-        found = docs.limit(0).select(id_column, F.struct(F.lit(0).alias("start"), F.lit(0).alias("end")).alias("span"), F.array(F.lit(0).cast("long")).alias("items"))
     # One row per document: its hits are bounded by its own length.
-    by_document = found.groupBy(id_column).agg(F.sort_array(F.collect_set("span")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    by_document = found.groupBy(id_column).agg(F.sort_array(F.collect_set("span")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"), F.max("n_words").alias("n_words"))
     merged = F.aggregate(
         "spans", F.array().cast("array<struct<start:int,end:int>>"),
         lambda done, s: F.when((F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]),
@@ -85,7 +98,7 @@ def find_hits(docs: DataFrame, grams: DataFrame, id_column: str = "doc_id", text
                                         F.array(F.struct(F.element_at(done, -1)["start"].alias("start"),
                                                          F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end")))))
         .otherwise(F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))))
-    by_document = fence(by_document.select(id_column, merged.alias("spans"), "items"), ["spans"])
+    by_document = fence(by_document.select(id_column, merged.alias("spans"), "items", "n_words"), ["spans"])
     return by_document.withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]))
 
 

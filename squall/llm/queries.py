@@ -46,12 +46,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which."""
     docs = read_table(spark, data_dir, "documents")
-    hits = decontamination.find_hits(docs, decontamination.test_grams(read_table(spark, data_dir, "benchmark")))
-    items = F.array_sort(F.coalesce(F.col("items").cast("array<string>"), F.array().cast("array<string>")))
-    lengths = docs.select("doc_id", F.size(decontamination.words(F.col("text"))).cast("long").alias("n_words"))
-    return lengths.join(hits, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))
+    hits = decontamination.count_hits(docs, decontamination.test_grams(read_table(spark, data_dir, "benchmark")))
+    items = F.array_sort(F.col("items").cast("array<string>"))
+    return hits.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
