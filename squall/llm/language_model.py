@@ -29,6 +29,10 @@ from squall.llm.components import stored
 from squall.llm.exchange import key_ranges, pack, unpack
 
 CHUNK_BYTES = 5 << 20
+
+# Tasks that add up what the chunks ask for: so many at least, and one for every so many chunks of a large corpus, as
+# many as fit in memory, since every chunk writes a row to each of them.
+OWNERS, CHUNKS_PER_OWNER = 64, 8
 END = np.uint64(0x5DEECE66D)  # the token that ends every text; it is also the context of a first word
 
 # How a document is used: only scored, counted, or counted and used to learn the mixture.
@@ -199,7 +203,7 @@ def score_texts(docs: DataFrame, counted: Column, tuning: Column, id_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), use.alias("use"))
     kind = "chunk long, ids array<long>, uses array<int>, lengths array<int>, vocabulary binary, tokens binary"
     chunks = stored(texts.where(F.col("use") == TUNING).mapInArrow(_chunks, kind).unionAll(texts.where(F.col("use") != TUNING).mapInArrow(_chunks, kind)), "chunks")
-    owners = max(8, chunks.count() // 2)
+    owners = max(OWNERS, chunks.count() // CHUNKS_PER_OWNER)
     asked = chunks.select("chunk", "uses", "lengths", "vocabulary", "tokens").mapInArrow(_ask(owners), "chunk long, owner long, keys binary, counted binary, tuning binary")
     answers = stored(asked.repartition(owners, "owner").groupBy("owner").applyInArrow(
         _answer, "chunk long, owner long, counted binary, tuning binary, words long, words_without_tuning long"), "counts")

@@ -27,6 +27,10 @@ WINDOW = 200
 ANCHOR = 50
 CHUNK_BYTES = 4 << 20
 
+# Tasks that add up what the chunks ask for: so many at least, and one for every so many chunks of a large corpus, as
+# many as fit in memory, since every chunk writes a row to each of them.
+OWNERS, CHUNKS_PER_OWNER = 64, 32
+
 _ASKED = "chunk long, owner long, keys binary, counts binary"
 _ANSWERED = "chunk long, owner long, counts binary"
 
@@ -127,7 +131,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     prepare(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     chunks = stored(texts.mapInArrow(_chunks, "chunk long, ids array<long>, offsets array<long>, data binary"), "text-chunks")
-    owners = max(8, chunks.count() // 2)
+    owners = max(OWNERS, chunks.count() // CHUNKS_PER_OWNER)
 
     def counted(asked: DataFrame) -> DataFrame:
         return stored(asked.repartition(owners, "owner").groupBy("owner").applyInArrow(repeated_keys, _ANSWERED), "repeats")
