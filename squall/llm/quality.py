@@ -112,7 +112,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     """Learn weights from the labelled documents; a label of 1 marks a good text.
 
     At most `max_rows` labelled rows are used, picked by a hash of the id, so
-    that the labels can be sent to every task and no text is shuffled.  Rows
+    that the labels can be sent to every task and few texts are shuffled.  Rows
     with a null label or id are left out.
     """
     prepare(docs.sparkSession)
@@ -120,8 +120,10 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
               .select(id_column, F.col(label_column).cast("int").alias("label"))
               .orderBy(F.xxhash64(id_column), id_column, "label").limit(max_rows))
     texts = (docs.select(id_column, F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-             .join(F.broadcast(chosen), id_column).select("text", "label"))
-    learned = texts.coalesce(LEARNERS).mapInArrow(_learn, "feature long, weight double, rows long").toArrow()
+             .join(F.broadcast(chosen), id_column))
+    # Only the chosen rows are shuffled; sorted, they give the same weights every time.
+    texts = texts.repartition(LEARNERS).sortWithinPartitions(id_column, "label", "text").select("text", "label")
+    learned = texts.mapInArrow(_learn, "feature long, weight double, rows long").toArrow()
     weights = np.zeros((1 << FEATURE_BITS) + 1)
     if learned.num_rows:
         at, w, rows = (column.to_numpy() for column in learned.columns)
