@@ -27,6 +27,24 @@ BANDS = 40
 _CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
                      "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 
+_BSD = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission."]
+
+
+def _bsd(clauses: int, numbered: bool) -> str:
+    """The BSD conditions up to the disclaimer, whose first words tell how many clauses there are."""
+    rules = [f"{n}. {text}" if numbered else text for n, text in enumerate(_BSD[1:clauses + 1], 1)]
+    return " ".join([_BSD[0], *rules, "THIS SOFTWARE IS PROVIDED BY"])
+
+
+def _gnu(name: str, version: str, comma: str) -> str:
+    return f"under the terms of the GNU {name} General Public License as published by the Free Software Foundation{comma} either version {version} of the License"
+
+
 # Notices by which works declare public licenses, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License"),
@@ -38,7 +56,18 @@ NOTICES = [
     ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    *[(f"BSD-{n}-Clause", _bsd(n, numbered)) for n in (2, 3) for numbered in (True, False)],
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("LGPL-2.1", _gnu("Lesser", "2.1", ";")),
+    ("LGPL-3.0", _gnu("Lesser", "3", ",")),
+    ("AGPL-3.0", _gnu("Affero", "3", ",")),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+            "the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "Licensed under the ISC License"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     *[(f"CC-{k}-4.0", f"Licensed under CC {k} 4.0") for k in _CREATIVE_COMMONS],
     *[(f"CC-{k}-4.0", f"This work is licensed under a Creative Commons {v} 4.0 International License") for k, v in _CREATIVE_COMMONS.items()],

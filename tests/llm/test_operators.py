@@ -208,6 +208,44 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license_id) for r in rows} == {(3, "Apache-2.0"), (4, "Apache-2.0"), (5, "MIT"), (6, "GPL-3.0")}
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    # Texts in the usual wording of each license, between made-up words.
+    bsd = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+           "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+           "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+           "documentation and/or other materials provided with the distribution.",
+           "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+           "software without specific prior written permission."]
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+    gnu = "it under the terms of the GNU{} General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."
+    texts = {"BSD-2-Clause": "\n".join([*bsd[:3], end]), "BSD-3-Clause": "\n".join([*bsd, end]), "GPL-3.0": gnu.format(""), "LGPL-3.0": gnu.format(" Lesser"), "AGPL-3.0": gnu.format(" Affero"),
+             "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+                    "copyright notice and this permission notice appear in all copies."}
+    numbered = {name: " ".join([bsd[0], *[f"{k}. {text}" for k, text in enumerate(bsd[1:n + 1], 1)], end]) for name, n in (("BSD-2-Clause", 2), ("BSD-3-Clause", 3))}
+    rows = [(f"{name} {k}", f"{prose(80, k)} {text} {prose(300, k + 1)}") for k, (name, text) in enumerate([*texts.items(), *numbered.items()])]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == sorted((name, name.split()[0]) for name, _ in rows)
+
+
+def test_benchmark_items_of_every_length(spark):
+    items = [(n, prose(n, 700 + n)) for n in (1, 2, 3, 5, 9, 10, 14)]
+    texts = [(n, f"{prose(6, 800 + n)} zz {text} zz {prose(30, 900 + n)}") for n, text in items] + [(0, "zz"), (99, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    hits = {r.doc_id: (r.n_hit, set(r["items"])) for r in decontamination.find_hits(docs, decontamination.test_grams(spark.createDataFrame(items, "item_id long, text string"))).collect()}
+    expected = {}
+    for n, text in texts:
+        words, hit, found = (text or "").split(), set(), set()
+        for item, gram in ((i, t.split()) for i, t in items):
+            size = min(10, len(gram))
+            for k in range(len(gram) - size + 1):
+                at = [j for j in range(len(words) - size + 1) if words[j:j + size] == gram[k:k + size]]
+                hit |= {x for j in at for x in range(j, j + size)}
+                found |= {item} if at else set()
+        if hit:
+            expected[n] = (len(hit), found)
+    assert hits == expected
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
