@@ -21,9 +21,6 @@ from squall.sources.tables import read_table
 # Dropped ids are sent to every task up to this many (8 bytes each); beyond it, documents are shuffled to them.
 BROADCAST_IDS = 2_000_000
 
-# A benchmark item shorter than this, such as a numeric answer, is no evidence that a document repeats it.
-MIN_ITEM_WORDS = 5
-
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose doc_id is not in `dropped`."""
@@ -51,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that repeat ten words in a row (or all, if fewer) of a benchmark item."""
-    grams = decontamination.test_grams(read_table(spark, data_dir, "benchmark"), min_words=MIN_ITEM_WORDS)
+    grams = decontamination.test_grams(read_table(spark, data_dir, "benchmark"))
     return without(docs, decontamination.find_hits(docs, grams))
 
 
