@@ -61,5 +61,9 @@ def nearest_places(points: DataFrame, places: DataFrame, group: str, k: int, val
     offered = located.join(sizes, group).select(group, F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), *values, *_cubes(F.col("_size")))
     km = distance_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"))
     place = F.struct(F.round(km, 6).alias("_mm"), F.col("_lat").alias("lat"), F.col("_lon").alias("lon"), km.alias("km"), *values)
-    found = searched.join(offered, [group, *CUBE]).groupBy(group, "lat", "lon").agg(F.slice(F.array_sort(F.collect_list(place)), 1, k).alias("nearest"))
+    # The places of the smaller cube lie within its diagonal, so the nearest ones do too.
+    diagonal = F.lit(3 ** 0.5 / 2) * F.pow(F.lit(2.0), F.col("_level"))
+    reach = F.lit(2 * EARTH_KM * (1 + 1e-9)) * F.asin(F.least(F.lit(1.0), diagonal / (2 * EARTH_KM)))
+    close = (F.col("_level") == SIZES - 1) | (km <= reach)
+    found = searched.join(offered, [group, *CUBE]).where(close).groupBy(group, "lat", "lon").agg(F.slice(F.array_sort(F.collect_list(place)), 1, k).alias("nearest"))
     return points.join(found, ["lat", "lon"])
