@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from squall.functions.columns import pseudonym
 from squall.operators.classify import enrich_alerts
+from squall.operators.components import stored
 from squall.operators.parsing import parse_alerts, parse_enriched, parse_readings, pseudonymize
 from squall.operators.ranking import first_per_group
 from squall.plans.classification import lexicon
@@ -84,33 +85,41 @@ def switch_table(spark: SparkSession, table: str, new_path: str) -> None:
 IDENTITY = ("sensor_id_hash", "event_time", "alert")
 
 
+def _extended(spark: SparkSession, data_dir: str, added: DataFrame, name: str, table: str | None) -> DataFrame:
+    """The stored predictions and the added rows, which get a new folder of their own; then `table`, if named, shows both."""
+    path = run_folder(spark, name)
+    added.write.parquet(path)
+    if table:
+        register_table(spark, table, table_path(data_dir, "predictions"), path)
+    return read_table(spark, data_dir, "predictions").select(*PREDICTION_COLUMNS).unionAll(spark.read.schema(PREDICTION).parquet(path).select(*PREDICTION_COLUMNS))
+
+
 def merge_enriched(spark: SparkSession, data_dir: str, table: str | None = None, set_aside: str | None = None) -> DataFrame:
     """The predictions table after loading the classifier's output, without adding anything twice.
 
     A message adds a row when no stored row has its sensor, event time and
     alert; of several such messages the first to arrive counts.  Stored rows
-    stay as they are.  Messages that lack one of the three are written with
-    their payload to `set_aside`, or a fresh folder under the work root.  The
-    result is a new folder, complete before the catalog table `table`, if
-    named, is switched to it, so readers see the old table or the new one.
+    stay where they are, and only those from the time that the messages cover
+    are compared.  Messages that lack one of the three are written with their
+    payload to `set_aside`, or a fresh folder under the work root.  New rows
+    get a new folder, complete before the catalog table `table`, if named,
+    shows it beside the stored ones, so readers see the old table or the new
+    one.
     """
     use_utc(spark)
-    stored = read_table(spark, data_dir, "predictions").select(*PREDICTION_COLUMNS)
     messages = read_table(spark, data_dir, "enriched_messages").withColumn("payload", F.col("value"))
-    parsed = parse_enriched(messages)
-    incomplete = F.lit(False)
-    for column in IDENTITY:
-        incomplete = incomplete | F.col(column).isNull()
+    incomplete = " OR ".join(f"{c} IS NULL" for c in IDENTITY)
+    # Decoded once; payloads are kept only where they are needed.
+    parsed = stored(parse_enriched(messages).withColumn("payload", F.when(F.expr(incomplete), F.col("payload"))), "decoded-enriched")
     append_run(parsed.where(incomplete).select("kafka_partition", "kafka_offset", "kafka_ts", "payload"), set_aside or run_folder(spark, "incomplete-enriched"))
+    complete = parsed.where(f"NOT ({incomplete})")
     values = [c for c in PREDICTION_COLUMNS if c not in IDENTITY]
     arrival = [F.col(c) for c in ("kafka_ts", "kafka_partition", "kafka_offset")]
-    first = first_per_group(parsed.where(~incomplete), IDENTITY, arrival, values)
-    added = first.join(stored.select(*IDENTITY), list(IDENTITY), "left_anti").select(*PREDICTION_COLUMNS)
-    path = run_folder(spark, "merged-predictions")
-    stored.unionAll(added).write.parquet(path)
-    if table:
-        switch_table(spark, table, path)
-    return spark.read.schema(PREDICTION).parquet(path).select(*PREDICTION_COLUMNS)
+    # As text, which no time zone changes on its way through Python.
+    start, end = complete.agg(F.min("event_time").cast("string"), F.max("event_time").cast("string")).first()
+    known = read_table(spark, data_dir, "predictions").where(F.col("event_time").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
+    added = first_per_group(complete, IDENTITY, arrival, values).join(known.select(*IDENTITY), list(IDENTITY), "left_anti")
+    return _extended(spark, data_dir, added.select(*PREDICTION_COLUMNS), "merged-predictions", table)
 
 
 def recover_lost_alerts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -118,21 +127,17 @@ def recover_lost_alerts(spark: SparkSession, data_dir: str, table: str | None =
 
     An alert is known by its sensor, event time and text; of several readings
     with the same three the first to arrive counts.  Stored rows stay as they
-    are, so a second run adds nothing.  The result is a new folder, complete
-    before the catalog table `table`, if named, is switched to it.
+    are, so a second run adds nothing.  New rows get a new folder, complete
+    before the catalog table `table`, if named, shows it beside the stored ones.
     """
     use_utc(spark)
-    stored = read_table(spark, data_dir, "predictions").select(*PREDICTION_COLUMNS)
+    known = read_table(spark, data_dir, "predictions").select(*IDENTITY)
     readings = pseudonymize(parse_readings(read_table(spark, data_dir, "reading_messages"))).where(" AND ".join(f"{c} IS NOT NULL" for c in IDENTITY))
-    lost = readings.join(stored.select(*IDENTITY), list(IDENTITY), "left_anti")
+    lost = readings.join(known, list(IDENTITY), "left_anti")
     arrival = [F.col(c) for c in ("kafka_ts", "kafka_partition", "kafka_offset")]
     first = first_per_group(lost, IDENTITY, arrival, ["temperature", "humidity", "wind_speed", "lat", "lon"])
     added = enrich_alerts(first, lexicon(spark, data_dir)).select(*PREDICTION_COLUMNS)
-    path = run_folder(spark, "recovered-predictions")
-    stored.unionAll(added).write.parquet(path)
-    if table:
-        switch_table(spark, table, path)
-    return spark.read.schema(PREDICTION).parquet(path).select(*PREDICTION_COLUMNS)
+    return _extended(spark, data_dir, added, "recovered-predictions", table)
 
 
 def erase_sensors(
@@ -145,15 +150,22 @@ def erase_sensors(
     written to `target`, a data folder of the same layout, or a fresh one
     under the work root.  `tables` names the catalog table of each store that
     has one; once a store's new copy is complete, its table is switched to it.
-    The old files are left for their owner to delete.  Ids reach the tasks as rows, not as part of the plan, so that plan
-    texts in logs do not repeat them.  Returns rows_before, erased and kept
-    per store.
+    The old files are left for their owner to delete.  Ids reach the tasks as
+    rows, not as part of the plan, so that plan texts in logs do not repeat
+    them; the plan has only 32-bit codes, which many names share.  They pick
+    out the messages to compare with the list, so its length costs the others
+    nothing.  Returns rows_before, erased and kept per store.
     """
     use_utc(spark)
     out = target or run_folder(spark, "erased")
     ids = spark.createDataFrame([(i,) for i in sensor_ids], "id string").select("id", pseudonym(F.col("id")).alias("hash"))
-    # One row that holds the whole list, set beside every message or prediction.
-    listed = ids.agg(F.collect_set("id").alias("_ids"), F.collect_set("hash").alias("_hashes"))
+    # One row that holds the whole list.
+    listed = F.broadcast(ids.agg(F.collect_set("id").alias("_ids"), F.collect_set("hash").alias("_hashes")))
+    # An id that holds quotes itself is found by its text up to the first one.
+    spelled = F.explode(F.array("id", F.substring_index("id", '"', 1), "hash")).alias("name")
+    codes = [r.code for r in ids.select(spelled).select(F.hash("name").alias("code")).distinct().collect()]
+    coded = lambda name: F.hash(name).isin(codes)
+    coded_payload = F.exists(F.split(F.col("_payload").cast("string"), '"'), coded)
     quoted = F.exists(F.concat("_ids", "_hashes"), lambda name: F.contains("_payload", F.encode(F.concat(F.lit('"'), name, F.lit('"')), "UTF-8")))
 
     report = None
@@ -162,12 +174,12 @@ def erase_sensors(
         rows = read_table(spark, data_dir, store)
         if store in topics:
             parse, key, names = topics[store]
-            checked = parse(rows.withColumn("_payload", F.col("value")), keys=(key,)).crossJoin(listed)
-            gone = F.coalesce(F.array_contains(names, F.col(key)), F.lit(False)) | F.coalesce(quoted, F.lit(False))
+            checked = parse(rows.withColumn("_payload", F.col("value")), keys=(key,))
+            gone = (coded(F.col(key)) | coded_payload) & (F.array_contains(names, F.col(key)) | quoted)
         else:
-            checked = rows.crossJoin(listed)
-            gone = F.coalesce(F.array_contains("_hashes", F.col("sensor_id_hash")), F.lit(False))
-        kept = checked.where(~gone).select(*[F.col("_payload" if c == "value" and store in topics else c).alias(c) for c in rows.columns])
+            checked = rows
+            gone = coded(F.col("sensor_id_hash")) & F.array_contains("_hashes", F.col("sensor_id_hash"))
+        kept = checked.join(listed, gone, "left_anti").select(*[F.col("_payload" if c == "value" and store in topics else c).alias(c) for c in rows.columns])
         kept.write.parquet(table_path(out, store))
         if tables and store in tables:
             switch_table(spark, tables[store], table_path(out, store))

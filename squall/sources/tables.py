@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +34,12 @@ def append_run(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _backing(spark: SparkSession, table: str) -> str | None:
-    """The external table that a registered name shows at the moment; None if the name is not a view of this kind."""
+def _backing(spark: SparkSession, table: str) -> list[str]:
+    """The external tables that a registered name shows at the moment; none if the name is not a view of this kind."""
     if not spark.catalog.tableExists(table):
-        return None
+        return []
     text = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'View Text'").first()
-    return text["data_type"].removeprefix("SELECT * FROM ") if text else None
+    return re.findall(r" FROM (\S+)", text["data_type"]) if text else []
 
 
 def add_partitions(spark: SparkSession, table: str) -> None:
@@ -48,27 +49,33 @@ def add_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def register_table(spark: SparkSession, table: str, path: str) -> None:
-    """Give a Parquet folder a name in the catalog, or point that name at another folder (nothing is copied or deleted).
+def register_table(spark: SparkSession, table: str, *paths: str) -> None:
+    """Give a Parquet folder, or several together, a name in the catalog, or point that name at others (nothing is copied or deleted).
 
-    The name is a view of an external table; each folder gets an external
-    table of its own.  A new one is complete, partitions included, before the
-    view changes, and the view changes in one catalog update, so readers find
-    either all of the old rows or all of the new ones.  A plain table of that
-    name is replaced by a view the first time, which is not one update.
+    The name is a view of external tables; each folder gets one of its own.
+    A new one is complete, partitions included, before the view changes, and
+    the view changes in one catalog update, so readers find either all of the
+    old rows or all of the new ones.  Several folders show the columns that
+    they have in common.  A plain table of that name is replaced by a view the
+    first time, which is not one update.
     """
-    backing = f"{table}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {backing} USING parquet LOCATION '{path}'")
-    add_partitions(spark, backing)
+    backing = [f"{table}_{hashlib.sha256(path.encode()).hexdigest()[:16]}" for path in paths]
+    for name, path in zip(backing, paths):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+        add_partitions(spark, name)
     known = _backing(spark, table)
     if known == backing:
         return
-    if known is None and spark.catalog.tableExists(table):
+    if not known and spark.catalog.tableExists(table):
         spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"{'CREATE' if known is None else 'ALTER'} VIEW {table} AS SELECT * FROM {backing}")
+    columns = [spark.table(name).columns for name in backing]
+    shown = "*" if len(backing) == 1 else ", ".join(f"`{c}`" for c in columns[0] if all(c in other for other in columns))
+    rows = " UNION ALL ".join(f"SELECT {shown} FROM {name}" for name in backing)
+    spark.sql(f"{'ALTER' if known else 'CREATE'} VIEW {table} AS {rows}")
 
 
 def refresh_table(spark: SparkSession, table: str) -> None:
     """Include the files and partitions that a registered table has gained since it was last read."""
-    add_partitions(spark, _backing(spark, table) or table)
+    for name in _backing(spark, table) or [table]:
+        add_partitions(spark, name)
     spark.catalog.refreshTable(table)

@@ -4,7 +4,7 @@ import collections
 import math
 import os
 import statistics
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -12,6 +12,8 @@ import pytest
 from squall.plans import alerts as A
 from squall.plans import readings as R
 from squall.plans import tables as T
+from squall.schemas import MESSAGE
+from squall.sources.tables import read_table
 from tests import brute
 from tests.frames import assert_same
 
@@ -235,3 +237,19 @@ def test_erase_sensors(spark, folder, readings, tmp_path):
     assert {r.store: tuple(r)[1:] for r in T.erase_sensors(spark, folder, sensors, out).collect()} == expected
     assert all(r.erased == 0 for r in T.erase_sensors(spark, out, sensors).collect())
     assert all(r.erased == 0 for r in T.erase_sensors(spark, folder, []).collect())
+
+
+def test_erase_sensors_finds_names_in_any_payload(spark, sf0001, tmp_path):
+    # Made up for the test: ids with quotes and escapes, payloads that are no JSON or no UTF-8.
+    gone = [b'{"sensor_id": "a\\u0062"}', b'\xe2"ab" broken', b'x "q"r" y', b'{"alert": "' + brute.sha("ab").encode() + b'"}', b'{"sensor_id": "q\\"r"}']
+    kept = [b'{"sensor_id": "AB"}', b'"ab', b'ab"', b'"q" r"', b'{"sensor_id": "abc", "alert": "ab "}', b"", None]
+    at = datetime(2026, 1, 1)
+    messages = spark.createDataFrame([(0, n, at, v) for n, v in enumerate(gone + kept)], MESSAGE)
+    for store in ("reading_messages", "alert_messages", "enriched_messages"):
+        messages.write.parquet(str(tmp_path / "in" / f"{store}.parquet"))
+    read_table(spark, sf0001, "predictions").limit(0).write.parquet(str(tmp_path / "in" / "predictions.parquet"))
+    out = str(tmp_path / "out")
+    report = {r.store: r.erased for r in T.erase_sensors(spark, str(tmp_path / "in"), ["ab", 'q"r'], out).collect()}
+    assert report["reading_messages"] == len(gone) and report["predictions"] == 0
+    left = [r.value and bytes(r.value) for r in read_table(spark, out, "reading_messages").orderBy("kafka_offset").collect()]
+    assert left == kept
