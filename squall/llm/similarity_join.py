@@ -87,8 +87,11 @@ def runs_for(recall: float) -> int:
 
 def _divide(buckets: DataFrame, runs: int) -> DataFrame:
     """Divide buckets (parent, whole, id, sketch) by several runs: (parent, whole, path, id, n) of the parts with n > 1 documents."""
-    rows = buckets.withColumn("path", F.explode(F.array(*[F.xxhash64("parent", F.lit(r)) for r in range(runs)])))
-    for _ in range(DEPTH):
+    rows = buckets.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
+    # Runs begin at different places of the sketch; two that shared one would lose the same pairs.
+    start = F.element_at("sketch", (F.pmod(F.pmod(F.xxhash64("parent"), F.lit(SKETCH)) + F.col("run"), F.lit(SKETCH)) + 1).cast("int"))
+    rows = rows.withColumn("path", F.xxhash64("parent", "run", start))
+    for _ in range(DEPTH - 1):
         rows = rows.withColumn("path", _split(F.col("path"), F.col("sketch")))
     rows = rows.select("parent", "whole", "path", "id")
     return stored(rows.join(rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "path"), "buckets")

@@ -271,3 +271,14 @@ def test_repeated_passages(spark, monkeypatch):
         spans = sum(k not in gone and k + 1 in gone for k in range(-1, len(text)))
         assert (rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans) == (len(text), len(gone), spans)
         assert bytes(rows[i].kept) == bytes(b for k, b in enumerate(text) if k not in gone)
+
+
+def test_pairs_at_the_bound_are_found(spark):
+    # 90 shingles each, 80 of them shared: a similarity of exactly 0.8, where most pairs get lost if any do.
+    def pair(n):
+        words = [f"w{n}x{k}" for k in range(94)]
+        return [(2 * n, " ".join(words)), (2 * n + 1, " ".join(words[:84] + [f"v{n}x{k}" for k in range(10)]))]
+
+    docs = spark.createDataFrame([row for n in range(3000) for row in pair(n)], "doc_id long, text string")
+    found = similarity_join.similar_documents(docs).where("n_links = 1 AND class_id = doc_id - doc_id % 2").count()
+    assert found >= 2 * 3000 * similarity_join.RECALL
