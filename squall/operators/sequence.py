@@ -12,6 +12,10 @@ one task.  These operators avoid that:
   together from a table with one row per (slice, key) - at most `partitions`
   rows per key.  Slices are a pure function of the time value, so every
   branch of a plan, and every retry of a task, agrees on them.
+* `latest_before` and `greatest_shift` join that table back to the rows.  With
+  many keys it is about as large as the rows, and Spark estimates decoded
+  payloads at a fraction of their size, so both ask for a merge join; else
+  Spark may broadcast one side whole.
 """
 
 from __future__ import annotations
@@ -306,7 +310,7 @@ def latest_before(
         F.lead(F.lit(True)).over(in_slice).isNull().alias("_ends"))
     earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = windowed.where("_ends").select("_slice", "_key", F.last("_latest", ignorenulls=True).over(earlier).alias("_carried"))
-    answered = windowed.where("_kind = 0").join(carried, ["_slice", "_key"]).select("_row", F.coalesce("_latest", "_carried").alias("_latest"))
+    answered = windowed.where("_kind = 0").join(carried.hint("merge"), ["_slice", "_key"]).select("_row", F.coalesce("_latest", "_carried").alias("_latest"))
     rest = asked.where(~matchable).select("_row", F.lit(None).cast(answered.schema["_latest"].dataType).alias("_latest"))
     return answered.unionAll(rest).select("_row.*", *[F.col(f"_latest._v{n}").alias(f"{prefix}{v}") for n, v in enumerate(values)])
 
@@ -349,7 +353,7 @@ def greatest_shift(
     squares = F.col("_k") * (F.col("_variance") + F.pow(F.col("_sum") / F.col("_k") - F.col("_mean"), 2))
     slices = slices.withColumn("_spread", F.sqrt(F.sum(squares).over(all_slices) / F.col("n"))).drop("_k", "_sum", "_variance")
     k, total = F.col("_k") + F.col("_k_before"), F.col("_sum") + F.col("_sum_before")
-    splits = running.select(key, "_slice", "_k", "_sum", "_next").join(slices, ["_slice", key]).select(
+    splits = running.select(key, "_slice", "_k", "_sum", "_next").join(slices.hint("merge"), ["_slice", key]).select(
         key, "n", "_mean", "_spread", k.alias("_k"), total.alias("_sum"), F.coalesce("_next", "_next_first").alias("split_time"),
         F.abs(total - k * F.col("_mean")).alias("_distance")).where("_k < n")
     best = splits.groupBy(key).agg(F.max(F.struct(F.round("_distance", 9).alias("_rounded"), (-F.col("_k")).alias("_first_k"), "_distance", "_k", "_sum", "split_time", "n", "_mean", "_spread")).alias("_best"))

@@ -104,6 +104,16 @@ def test_planted_shift_is_found_whatever_the_slices(spark, slices):
     assert found == {f"s{s}": (300, 60 * (100 + 10 * s) + s, 3.0) for s in range(5)}
 
 
+def test_rows_are_never_broadcast(spark, tmp_path, capsys):
+    # Stored rows, since Spark broadcasts only what it estimates to be small.
+    spark.createDataFrame([("a", 1, 1.0), ("a", 2, 3.0), ("b", 1, 2.0)], "k string, t long, v double").withColumn("at", F.timestamp_seconds("t")).write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    for found in (greatest_shift(df, "k", ["at", "v"], "v", partitions=2), latest_before(df, df, "k", "at", ["v"], ["v"], partitions=2)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def panels(folder):
     found = collections.defaultdict(list)
     for raw in brute.read_messages(folder, "enriched_messages").value:
