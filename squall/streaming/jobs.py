@@ -8,7 +8,9 @@ committed micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -278,7 +280,7 @@ def throttled_readings(messages: DataFrame) -> DataFrame:
 
 
 def start_throttled_ingest(
-    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str = "throttled_ingest"
 ) -> StreamingQuery:
     """Parse a topic's backlog into a Parquet folder, one bounded micro-batch at a time."""
     writer = (
@@ -286,7 +288,27 @@ def start_throttled_ingest(
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .queryName("throttled_ingest")
+        .queryName(name)
         .trigger(**(trigger or {"availableNow": True}))
     )
     return writer.start(path)
+
+
+def drain_lanes(spark: SparkSession, lanes: list[str], path: str, checkpoint: str) -> list[str]:
+    """Drain several folder-backed topics side by side, one file per micro-batch; returns the folders written below `path`.
+
+    Each topic has its own checkpoint, so a repeated call continues every one
+    where it stopped.  If one fails, the others are stopped too.
+    """
+    run, started = uuid.uuid4().hex, []
+    names = [lane.rstrip("/").rsplit("/", 1)[-1] for lane in lanes]
+    try:
+        for lane, name in zip(lanes, names):
+            source = topics.read_topic(spark, lane, max_files_per_trigger=1)
+            started.append(start_throttled_ingest(source, f"{path}/{name}", f"{checkpoint}/{name}", name=f"throttled_ingest {name} {run}"))
+        for query in started:
+            query.awaitTermination()
+    finally:
+        for query in started:
+            query.stop()
+    return [f"{path}/{name}" for name in names]
